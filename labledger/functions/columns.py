@@ -36,8 +36,8 @@ def is_blank(c: ColumnOrName) -> Column:
 def parse_date(c: ColumnOrName) -> Column:
     """Trimmed yyyy-mm-dd or m/d/yyyy text to a date; null if not a real day."""
     t = blank_to_null(c)
-    return (F.when(t.rlike(ISO_DATE_RE), F.try_to_date(t, F.lit("yyyy-MM-dd")))
-             .when(t.rlike(US_DATE_RE), F.try_to_date(t, F.lit("M/d/yyyy"))))
+    return (F.when(t.rlike(ISO_DATE_RE), F.try_to_date(t, "yyyy-MM-dd"))
+             .when(t.rlike(US_DATE_RE), F.try_to_date(t, "M/d/yyyy")))
 
 
 def parse_long(c: ColumnOrName) -> Column:

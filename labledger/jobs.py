@@ -11,8 +11,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from labledger.plans import lookups, queues
+from labledger.plans import lookups, posts, queues, workflows, writes
+from labledger.schemas import SCHEMAS
+from labledger.session import new_run_dir
+from labledger.sources.store import Store, open_store
 from labledger.sources.tables import load_tables
 
 # Report parameters used by the dashboards.
@@ -22,6 +26,14 @@ CERTIFICATION_TERMS = ["HazardousMaterials", "Safety1"]
 APPROVER_LAST_NAME = "Vantor"
 ENTITY_ID = 1
 SUMMARY_TERMS = ["Freezer", "leaking"]
+# Audit user and date recorded for extended laboratory registrations.
+AUDIT_USER = "compliance_app"
+AUDIT_DATE = dt.date(2026, 7, 1)
+
+# Tables a write store starts from.
+STORE_TABLES = ["administrator", "facilitator", "inspector", "bioagent", "researchentity",
+                "laboratory", "laboratory_with_array", "experiment", "experiment_bioagent",
+                "laboratoryinspection", "incident", "form_posts"]
 
 
 def approval_queue(spark: SparkSession, root: str) -> DataFrame:
@@ -120,3 +132,145 @@ def incident_summary_search(spark: SparkSession, root: str) -> DataFrame:
 
 def retried_form_posts(spark: SparkSession, root: str) -> DataFrame:
     return lookups.retried_form_posts(load_tables(spark, root))
+
+
+def typed_form_posts(spark: SparkSession, root: str) -> DataFrame:
+    return posts.typed_form_posts(load_tables(spark, root)["form_posts"])
+
+
+# ------------------------------------------------------------------ writes
+
+def _new_store(spark: SparkSession, root: str) -> Store:
+    """A fresh store under the shared folder, starting from ``root``'s tables."""
+    return open_store(spark, new_run_dir(spark, "store"), root, STORE_TABLES)
+
+
+def _publish_insert(spark: SparkSession, root: str, table: str,
+                    result: writes.ChangeResult) -> DataFrame:
+    store = _new_store(spark, root)
+    store.publish(1, {
+        table: ("append", result.accepted.select(*SCHEMAS[table].names)),
+        "rejected_posts": ("append", result.rejected),
+    })
+    return result.accepted
+
+
+def _publish_update(spark: SparkSession, root: str, table: str,
+                    result: writes.ChangeResult) -> DataFrame:
+    store = _new_store(spark, root)
+    store.publish(1, {
+        table: ("snapshot", result.table.select(*SCHEMAS[table].names)),
+        "rejected_posts": ("append", result.rejected),
+    })
+    return store.read(table)
+
+
+def add_experiments(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return _publish_insert(spark, root, "experiment", writes.add_experiments(t))
+
+
+def update_experiments(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return _publish_update(spark, root, "experiment", writes.update_experiments(t))
+
+
+def decide_experiments(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return _publish_update(spark, root, "experiment", writes.decide_experiments(t))
+
+
+def decide_experiments_strict(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return _publish_update(spark, root, "experiment", writes.decide_experiments_strict(t))
+
+
+def add_labs(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return _publish_insert(spark, root, "laboratory", writes.add_labs(t))
+
+
+def update_labs(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return _publish_update(spark, root, "laboratory", writes.update_labs(t))
+
+
+def add_inspections(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return _publish_insert(spark, root, "laboratoryinspection", writes.add_inspections(t))
+
+
+def add_incidents(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return _publish_insert(spark, root, "incident", writes.add_incidents(t))
+
+
+def review_inspections(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return _publish_update(spark, root, "laboratoryinspection", writes.review_inspections(t))
+
+
+def assign_investigations(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return _publish_update(spark, root, "incident", writes.assign_investigations(t))
+
+
+def close_investigations(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return _publish_update(spark, root, "incident", writes.close_investigations(t))
+
+
+def audit_inserts(spark: SparkSession, root: str) -> DataFrame:
+    """Insert extended registrations; the audit rows publish with the insert."""
+    t = load_tables(spark, root)
+    result = writes.audit_inserts(t, AUDIT_USER, AUDIT_DATE)
+    store = _new_store(spark, root)
+    store.publish(1, {
+        "laboratory_with_array": ("append", result.accepted.select(
+            *SCHEMAS["laboratory_with_array"].names)),
+        "laboratory_audit": ("append", result.accepted.select(
+            *SCHEMAS["laboratory_audit"].names)),
+        "rejected_posts": ("append", result.rejected),
+    })
+    return store.read("laboratory_audit")
+
+
+def approval_queue_after_decisions(spark: SparkSession, root: str) -> DataFrame:
+    return workflows.approval_queue_after_decisions(load_tables(spark, root))
+
+
+def review_queue_after_posts(spark: SparkSession, root: str) -> DataFrame:
+    return workflows.review_queue_after_posts(load_tables(spark, root))
+
+
+def incident_queue_after_posts(spark: SparkSession, root: str) -> DataFrame:
+    return workflows.incident_queue_after_posts(load_tables(spark, root))
+
+
+def labs_due_inspection_after_posts(spark: SparkSession, root: str) -> DataFrame:
+    return workflows.labs_due_inspection_after_posts(load_tables(spark, root), AS_OF)
+
+
+def apply_form_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every route's posts and publish the results as one batch.
+
+    Returns what was published: per table, the kind of write and its rows.
+    """
+    store = _new_store(spark, root)
+    batch = workflows.apply_posts(store.tables(), AUDIT_USER, AUDIT_DATE)
+    workflows.publish_posts(store, batch, 1)
+    return published_summary(store, 1)
+
+
+def published_summary(store: Store, batch_id: int) -> DataFrame:
+    parts = []
+    for b, name, kind, path in store.manifest():
+        if b != batch_id:
+            continue
+        parts.append(store.spark.read.parquet(path).groupBy().count().select(
+            F.lit(name).alias("table_name"), F.lit(kind).alias("kind"),
+            F.col("count").alias("rows")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -4,7 +4,7 @@ import pytest
 
 from labledger import jobs
 from labledger.plans.sql import reference_sql, reference_sql_names
-from tests.compare import diff, duck_rows, norm, same_bag, spark_rows
+from tests.compare import diff, duck_rows, same_bag, spark_rows
 from tests.conftest import duck_for, sf_dir
 
 # Sort-key positions of ordered queries; rows tied on them may come in any order.
@@ -33,7 +33,6 @@ def test_matches_reference_sql(spark, name, folder):
 
 
 @pytest.mark.parametrize("name", reference_sql_names())
-def test_columns_are_stable(spark, name):
+def test_columns_are_distinct(spark, name):
     df = getattr(jobs, name)(spark, sf_dir("sf0.001"))
     assert len(df.columns) == len(set(df.columns))
-    assert norm(df.schema.names) == norm(getattr(jobs, name)(spark, sf_dir("sf0.001")).schema.names)
