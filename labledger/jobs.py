@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labledger.plans import lookups, posts, queues, workflows, writes
+from labledger.plans import checks, lookups, posts, queues, workflows, writes
 from labledger.schemas import SCHEMAS
 from labledger.session import new_run_dir
 from labledger.sources.store import Store, open_store
@@ -274,3 +274,49 @@ def published_summary(store: Store, batch_id: int) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------------ quality
+
+def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
+    return checks.not_null_violations(load_tables(spark, root))
+
+
+def domain_violations(spark: SparkSession, root: str) -> DataFrame:
+    return checks.domain_violations(load_tables(spark, root))
+
+
+def range_violations(spark: SparkSession, root: str) -> DataFrame:
+    return checks.range_violations(load_tables(spark, root))
+
+
+def date_order_violations(spark: SparkSession, root: str) -> DataFrame:
+    return checks.date_order_violations(load_tables(spark, root))
+
+
+def duplicate_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    return checks.duplicate_key_violations(load_tables(spark, root))
+
+
+def orphan_reference_violations(spark: SparkSession, root: str) -> DataFrame:
+    return checks.orphan_reference_violations(load_tables(spark, root))
+
+
+def length_bound_violations(spark: SparkSession, root: str) -> DataFrame:
+    return checks.length_bound_violations(load_tables(spark, root))
+
+
+def constraint_adoption(spark: SparkSession, root: str) -> DataFrame:
+    """Check the date rules over all rows and record the adopted ones in a store."""
+    store = _new_store(spark, root)
+    adoption = checks.constraint_adoption(store.tables()).checkpoint(eager=True)
+    checks.record_adopted_rules(store, adoption, 1)
+    return adoption
+
+
+def validate_and_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Write clean tables and a quarantine of bad rows; return rows per rule."""
+    store = _new_store(spark, root)
+    result = checks.quarantine_tables(store.tables())
+    checks.publish_quarantine(store, result, 1)
+    return checks.quarantine_summary(store)
