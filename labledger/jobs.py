@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labledger.plans import checks, lookups, posts, queues, workflows, writes
+from labledger.operators.sampling import sample_rows
+from labledger.plans import checks, lookups, posts, queues, synth, workflows, writes
 from labledger.schemas import SCHEMAS
 from labledger.session import new_run_dir
 from labledger.sources.store import Store, open_store
@@ -30,6 +31,11 @@ SUMMARY_TERMS = ["Freezer", "leaking"]
 AUDIT_USER = "compliance_app"
 AUDIT_DATE = dt.date(2026, 7, 1)
 
+# Seeds and sizes of the generation jobs.
+GENERATION_DATE = dt.date(2026, 7, 1)
+EXTENDED_CERTIFICATIONS = "Safety1 Safety2 HazardousMaterials"
+SAMPLE_SIZE, SAMPLE_SEED = 1000, 7
+
 # Tables a write store starts from.
 STORE_TABLES = ["administrator", "facilitator", "inspector", "bioagent", "researchentity",
                 "laboratory", "laboratory_with_array", "experiment", "experiment_bioagent",
@@ -320,3 +326,73 @@ def validate_and_quarantine(spark: SparkSession, root: str) -> DataFrame:
     result = checks.quarantine_tables(store.tables())
     checks.publish_quarantine(store, result, 1)
     return checks.quarantine_summary(store)
+
+
+# ------------------------------------------------------------------ generation
+
+def sample_inspections(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return sample_rows(t["laboratoryinspection"], SAMPLE_SIZE, SAMPLE_SEED)
+
+
+def generate_experiments(spark: SparkSession, root: str) -> DataFrame:
+    return synth.generate_experiments(spark, load_tables(spark, root), 11, GENERATION_DATE)
+
+
+def generate_links(spark: SparkSession, root: str) -> DataFrame:
+    return synth.generate_links(spark, load_tables(spark, root), 12)
+
+
+def generate_labs(spark: SparkSession, root: str) -> DataFrame:
+    return synth.generate_labs(load_tables(spark, root), 13, GENERATION_DATE, extended=True,
+                               certifications=EXTENDED_CERTIFICATIONS)
+
+
+def generate_inspections(spark: SparkSession, root: str) -> DataFrame:
+    return synth.generate_inspections(spark, load_tables(spark, root), 14, GENERATION_DATE)
+
+
+def derive_incidents(spark: SparkSession, root: str) -> DataFrame:
+    return synth.derive_incidents(load_tables(spark, root), 15)
+
+
+def randomize_columns(spark: SparkSession, root: str) -> DataFrame:
+    return synth.randomize_columns(load_tables(spark, root), 16)
+
+
+def seed_store(spark: SparkSession, root: str) -> DataFrame:
+    """Publish a related, rule-abiding store grown from the given tables.
+
+    People, entities and materials are the given rows that pass every rule
+    (entities only with a kept approver); everything else is generated.
+    Returns each published table with its rows and its rule violations.
+    """
+    given = load_tables(spark, root)
+    clean = checks.quarantine_tables(given).clean
+    admins = clean["administrator"]
+    entities = clean["researchentity"].join(
+        admins.select(F.col("administratorid").alias("approvedbyadministratorid")),
+        "approvedbyadministratorid", "left_semi")
+    base = dict(clean, researchentity=entities)
+    tables = synth.seed_store_tables(spark, base, 1, GENERATION_DATE)
+    store = Store(spark, new_run_dir(spark, "seed-store"))
+    store.publish(0, {name: ("snapshot", df) for name, df in tables.items()})
+    stored = store.tables()
+    report = [checks.not_null_violations(stored), checks.domain_violations(stored).drop("bad_values"),
+              checks.range_violations(stored).drop("min_bad", "max_bad"),
+              checks.date_order_violations(stored).drop("distinct_ids", "rule")
+              .withColumn("column_name", F.lit(None).cast("string")),
+              checks.orphan_reference_violations(stored).drop("missing_ids"),
+              checks.duplicate_key_violations(stored).drop("keys_repeated")
+              .withColumnRenamed("key_columns", "column_name")]
+    bad = report[0].select("table_name", "violations")
+    for r in report[1:]:
+        bad = bad.unionByName(r.select("table_name", "violations"))
+    bad = bad.groupBy("table_name").agg(F.sum("violations").cast("long").alias("violations"))
+    rows = None
+    for name in tables:
+        part = stored[name].groupBy().count().select(F.lit(name).alias("table_name"),
+                                                     F.col("count").alias("rows"))
+        rows = part if rows is None else rows.unionByName(part)
+    return rows.join(bad, "table_name", "left").select(
+        "table_name", "rows", F.coalesce("violations", F.lit(0)).alias("violations"))
