@@ -19,6 +19,7 @@ from labledger.schemas import SCHEMAS
 from labledger.session import new_run_dir
 from labledger.sources.store import Store, open_store
 from labledger.sources.tables import load_tables
+from labledger.streaming import incident_queue, posts as post_streams
 
 # Report parameters used by the dashboards.
 AS_OF = dt.datetime(2026, 7, 1, 12, 0, 0)
@@ -396,3 +397,47 @@ def seed_store(spark: SparkSession, root: str) -> DataFrame:
         rows = part if rows is None else rows.unionByName(part)
     return rows.join(bad, "table_name", "left").select(
         "table_name", "rows", F.coalesce("violations", F.lit(0)).alias("violations"))
+
+
+# ------------------------------------------------------------------ streaming
+
+def audit_insert_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the posts, inserting and auditing extended registrations per batch."""
+    store = _new_store(spark, root)
+    query = post_streams.run_post_stream(
+        spark, root, store, new_run_dir(spark, "audit-stream-checkpoint"),
+        post_streams.audit_batch_handler(store, AUDIT_USER, AUDIT_DATE),
+        file_glob="form_posts.parquet")
+    query.awaitTermination()
+    return store.read("laboratory_audit")
+
+
+def form_post_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the posts through the whole write job; return the store's tables' sizes."""
+    store = _new_store(spark, root)
+    query = post_streams.run_post_stream(
+        spark, root, store, new_run_dir(spark, "post-stream-checkpoint"),
+        post_streams.form_post_batch_handler(store, AUDIT_USER, AUDIT_DATE),
+        file_glob="form_posts.parquet")
+    query.awaitTermination()
+    return store_summary(store)
+
+
+def store_summary(store: Store) -> DataFrame:
+    """table_name, rows for every table in a store's current state."""
+    out = None
+    for name in sorted({n for _, n, *_ in store.manifest()}):
+        part = store.read(name).groupBy().count().select(
+            F.lit(name).alias("table_name"), F.col("count").alias("rows"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def open_incident_queue_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream incident rows into the open-incident queue; return the queue."""
+    sink = new_run_dir(spark, "incident-queue")
+    query = incident_queue.run_open_incident_queue(
+        spark, root, load_tables(spark, root), sink,
+        new_run_dir(spark, "incident-queue-checkpoint"), file_glob="incident.parquet")
+    query.awaitTermination()
+    return spark.read.parquet(sink)
