@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labledger.operators.sampling import sample_rows
-from labledger.plans import checks, lookups, posts, queues, synth, workflows, writes
+from labledger.plans import checks, lookups, posts, queues, summaries, synth, workflows, writes
 from labledger.schemas import SCHEMAS
-from labledger.session import new_run_dir
+from labledger.session import materialize, new_run_dir
 from labledger.sources.store import Store, open_store
 from labledger.sources.tables import load_tables
 from labledger.streaming import incident_queue, posts as post_streams
@@ -149,7 +149,7 @@ def typed_form_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def _new_store(spark: SparkSession, root: str) -> Store:
     """A fresh store under the shared folder, starting from ``root``'s tables."""
-    return open_store(spark, new_run_dir(spark, "store"), root, STORE_TABLES)
+    return open_store(spark, new_run_dir(spark, "store"), root, STORE_TABLES, fresh=True)
 
 
 def _publish_insert(spark: SparkSession, root: str, table: str,
@@ -316,7 +316,7 @@ def length_bound_violations(spark: SparkSession, root: str) -> DataFrame:
 def constraint_adoption(spark: SparkSession, root: str) -> DataFrame:
     """Check the date rules over all rows and record the adopted ones in a store."""
     store = _new_store(spark, root)
-    adoption = checks.constraint_adoption(store.tables()).checkpoint(eager=True)
+    adoption = materialize(checks.constraint_adoption(store.tables()), "constraint-adoption")
     checks.record_adopted_rules(store, adoption, 1)
     return adoption
 
@@ -376,7 +376,7 @@ def seed_store(spark: SparkSession, root: str) -> DataFrame:
         "approvedbyadministratorid", "left_semi")
     base = dict(clean, researchentity=entities)
     tables = synth.seed_store_tables(spark, base, 1, GENERATION_DATE)
-    store = Store(spark, new_run_dir(spark, "seed-store"))
+    store = Store(spark, new_run_dir(spark, "seed-store"), fresh=True)
     store.publish(0, {name: ("snapshot", df) for name, df in tables.items()})
     stored = store.tables()
     report = [checks.not_null_violations(stored), checks.domain_violations(stored).drop("bad_values"),
@@ -441,3 +441,17 @@ def open_incident_queue_stream(spark: SparkSession, root: str) -> DataFrame:
         new_run_dir(spark, "incident-queue-checkpoint"), file_glob="incident.parquet")
     query.awaitTermination()
     return spark.read.parquet(sink)
+
+
+# ------------------------------------------------------------------ summaries
+
+def entity_compliance_summary(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.entity_compliance_summary(load_tables(spark, root), AS_OF)
+
+
+def facilitator_workload(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.facilitator_workload(load_tables(spark, root))
+
+
+def post_rejection_summary(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.post_rejection_summary(load_tables(spark, root), AUDIT_USER, AUDIT_DATE)

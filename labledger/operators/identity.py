@@ -2,8 +2,7 @@
 
 A global ``row_number()`` window runs in a single task, and
 ``monotonically_increasing_id`` is neither dense nor small.  Instead rows are
-range-partitioned on the order, numbered within each partition, materialized
-once (so the numbering cannot change on recomputation), and shifted by the
+range-partitioned on the order, numbered within each partition, written once (so the numbering cannot change on recomputation), and shifted by the
 row counts of the partitions before them.  The offset table has one row per
 partition, so broadcasting it is safe at any data size.
 """
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labledger.session import shared_root
+from labledger.session import materialize
 
 _PART, _POS, _TIE, _OFFSET = "_id_part", "_id_pos", "_id_tie", "_id_offset"
 
@@ -27,15 +26,13 @@ def assign_identity(df: DataFrame, id_col: str, order: list[str | Column],
     range partitions instead of one.
     """
     spark = df.sparkSession
-    shared_root(spark)  # makes sure a reliable checkpoint folder is set
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (df.withColumn(_TIE, F.rand(17))
-                .repartitionByRange(n, *keys, F.col(_TIE))
-                .sortWithinPartitions(*keys, F.col(_TIE))
-                .withColumn(_PART, F.spark_partition_id())
-                .withColumn(_POS, F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    ranged = materialize(df.withColumn(_TIE, F.rand(17))
+                         .repartitionByRange(n, *keys, F.col(_TIE))
+                         .sortWithinPartitions(*keys, F.col(_TIE))
+                         .withColumn(_PART, F.spark_partition_id())
+                         .withColumn(_POS, F.monotonically_increasing_id()), "identity")
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
                .select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET)))

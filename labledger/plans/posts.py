@@ -23,21 +23,51 @@ DATE_FIELDS = ["startdate", "enddate", "msdate", "scheddate", "reportdate", "occ
 TEXT_FIELDS = ["exstatus", "insptype", "inspoutcome", "inspnotes", "inctype", "incsummary"]
 HEADER = ["post_id", "posted_at", "route", "actor_role", "actor_id"]
 
+# Form fields each route sends; the others are null.
+ROUTE_FIELDS = {
+    "add_experiment": ["exstatus", "startdate", "enddate"],
+    "update_experiment": ["expid", "exstatus", "enddate"],
+    "approve_exp": ["expid", "exstatus"],
+    "add_lab": ["safetylevel", "msdate"],
+    "update_lab": ["labid", "safetylevel", "msdate"],
+    "add_inspection": ["labid", "scheddate", "insptype", "inspoutcome", "inspnotes"],
+    "add_incident": ["labid", "reportdate", "occurdate", "threatlevel", "inctype", "incsummary"],
+    "review_inspection": ["labid", "inspectorid", "scheddate"],
+    "assign_investigation": ["incid", "opendate"],
+    "close_investigation": ["incid", "closedate"],
+    "add_lab_extended": ["safetylevel", "msdate", "schedule", "certifications"],
+}
 
-def _parsed_fields() -> dict:
-    out = {}
-    for f in ID_FIELDS:
-        out[f] = parse_long(F.col("form")[f])
-    for f in LEVEL_FIELDS:
-        out[f] = parse_int(F.col("form")[f])
-    for f in DATE_FIELDS:
-        out[f] = parse_date(F.col("form")[f])
-    return out
+
+def _parse(field: str):
+    raw = F.col("form")[field]
+    if field in ID_FIELDS:
+        return parse_long(raw)
+    if field in LEVEL_FIELDS:
+        return parse_int(raw)
+    if field in DATE_FIELDS:
+        return parse_date(raw)
+    return raw
+
+
+def _parsed_fields(fields: list[str] | None = None) -> dict:
+    wanted = fields or (ID_FIELDS + LEVEL_FIELDS + DATE_FIELDS)
+    return {f: _parse(f) for f in wanted if f in ID_FIELDS + LEVEL_FIELDS + DATE_FIELDS}
+
+
+def once_per_post(posts: DataFrame) -> DataFrame:
+    """One row per post_id.
+
+    Retried copies of a post are identical rows, so a plain ``distinct``
+    keeps one per post_id; unlike keeping the first row per id it needs no
+    aggregation buffer, so it runs as a map-side-combined hash aggregate.
+    """
+    return posts.distinct()
 
 
 def typed_form_posts(posts: DataFrame) -> DataFrame:
     """One row per post_id with typed fields and the names of unreadable ones."""
-    once = posts.dropDuplicates(["post_id"])
+    once = once_per_post(posts)
     parsed = _parsed_fields()
     bad = F.array_compact(F.array(*[
         F.when(unparsable(F.col("form")[f], parsed[f]), F.lit(f)) for f in sorted(parsed)]))
@@ -49,17 +79,12 @@ def typed_form_posts(posts: DataFrame) -> DataFrame:
 
 
 def route_posts(t: Tables, route: str) -> DataFrame:
-    """Typed posts of one route, plus the raw values some rules need.
+    """Typed posts of one route: only the fields that route sends are parsed.
 
     The route filter is applied before de-duplication so it reaches the scan.
     """
+    fields = ROUTE_FIELDS[route]
     posts = t["form_posts"].where(F.col("route") == F.lit(route))
-    once = posts.dropDuplicates(["post_id"])
-    parsed = _parsed_fields()
-    return once.select(
-        *HEADER,
-        *[v.alias(k) for k, v in parsed.items()],
-        *[F.col("form")[f].alias(f) for f in TEXT_FIELDS],
-        is_blank(F.col("form")["enddate"]).alias("enddate_blank"),
-        F.col("form")["schedule"].alias("schedule"),
-        F.col("form")["certifications"].alias("certifications"))
+    once = once_per_post(posts)
+    extra = [is_blank(F.col("form")["enddate"]).alias("enddate_blank")] if "enddate" in fields else []
+    return once.select(*HEADER, *[_parse(f).alias(f) for f in fields], *extra)

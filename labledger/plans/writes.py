@@ -28,6 +28,7 @@ from labledger.functions.columns import first_failure
 from labledger.functions.text import brace_list_items, lexemes
 from labledger.operators.identity import assign_identity
 from labledger.plans.posts import route_posts
+from labledger.session import materialize
 from labledger.schemas import (
     EXPERIMENT_STATUSES, INCIDENT_TYPES, INSPECTION_OUTCOMES, INSPECTION_TYPES, SCHEMAS,
 )
@@ -82,7 +83,12 @@ def _rows_by_id(df: DataFrame, id_col: str, as_col: str, since_col: str,
 
 
 def _split(validated: DataFrame, rule: Column) -> tuple[DataFrame, DataFrame]:
-    checked = validated.withColumn("rule", rule)
+    """Accepted and rejected posts of a validated batch.
+
+    The batch is written once to the shared folder and read back, so the accepted rows, the rejects and any later key checks all
+    read the same rows instead of re-running the validation joins.
+    """
+    checked = materialize(validated.withColumn("rule", rule), "validated-posts")
     ok = checked.where(F.col("rule").isNull()).drop("rule")
     bad = checked.where(F.col("rule").isNotNull()).select(*REJECT_COLUMNS)
     return ok, bad

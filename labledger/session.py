@@ -67,3 +67,16 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A not-yet-existing path under the shared root for one run's output."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str = "materialized"):
+    """Write ``df`` as Parquet under the shared root and read it back.
+
+    This cuts the lineage in one job (a checkpoint computes the plan twice
+    unless it is cached first), and the written table survives the loss of
+    any executor, which cached or locally checkpointed blocks do not.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -19,7 +19,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from labledger.schemas import SCHEMAS
@@ -35,9 +34,11 @@ MANIFEST_SCHEMA = StructType([
 
 
 class Store:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
+        """``fresh``: ``root`` is a new, empty folder, so there is nothing to read."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self._manifest: list[tuple] | None = [] if fresh else None
 
     @property
     def manifest_path(self) -> str:
@@ -47,8 +48,18 @@ class Store:
         """Published (batch_id, name, kind, path) rows, in batch order.
 
         The manifest holds one small row per table per batch, so reading it
-        on the driver is cheap however large the tables are.
+        on the driver is cheap however large the tables are.  It is read
+        once per ``Store`` and then kept up to date by this (single) writer.
         """
+        if self._manifest is None:
+            self._manifest = self._read_manifest()
+        return list(self._manifest)
+
+    def refresh(self) -> None:
+        """Forget the cached manifest, to see batches published elsewhere."""
+        self._manifest = None
+
+    def _read_manifest(self) -> list[tuple]:
         try:
             df = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
             rows = df.select("batch_id", "name", "kind", "path").collect()
@@ -85,6 +96,8 @@ class Store:
         rows = [(batch_id, n, k, p, now) for n, k, p in entries]
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.manifest_path))
+        if self._manifest is not None:
+            self._manifest = sorted(self._manifest + [r[:4] for r in rows])
 
     def paths(self, name: str) -> list[str]:
         """Folders making up the current state of ``name``."""
@@ -111,13 +124,10 @@ class Store:
 
 
 def open_store(spark: SparkSession, root: str, source_root: str | None = None,
-               names: list[str] | None = None) -> Store:
+               names: list[str] | None = None, fresh: bool = False) -> Store:
     """Open a store, seeding it from ``source_root`` when it is new."""
-    store = Store(spark, root)
+    store = Store(spark, root, fresh=fresh)
     if source_root is not None and not store.manifest():
         store.seed_from(source_root, names or [n for n in SCHEMAS if n != "laboratory_audit"])
     return store
 
-
-def lit_batch(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumn("batch_id", F.lit(batch_id).cast("long"))

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from labledger.plans import workflows, writes
 from labledger.schemas import SCHEMAS
+from labledger.session import materialize
 from labledger.sources.store import Store
 
 PROCESSED = "processed_posts"
@@ -64,7 +65,7 @@ def audit_batch_handler(store: Store, username: str, addedtime) -> Callable[[Dat
         if store.is_published(batch_id):
             return
         posts = unseen_posts(store, batch.where(F.col("route") == "add_lab_extended"))
-        posts = posts.checkpoint(eager=True)
+        posts = materialize(posts, "stream-posts")
         t = store.tables().with_tables(form_posts=posts)
         result = writes.audit_inserts(t, username, addedtime)
         store.publish(batch_id, {
@@ -88,11 +89,10 @@ def form_post_batch_handler(store: Store, username: str,
         batch_id = micro_batch_id + 1
         if store.is_published(batch_id):
             return
-        posts = unseen_posts(store, batch).checkpoint(eager=True)
+        posts = materialize(unseen_posts(store, batch), "stream-posts")
         t = store.tables().with_tables(form_posts=posts)
         applied = workflows.apply_posts(t, username, addedtime)
-        frames = {name: ("snapshot", df.checkpoint(eager=True))
-                  for name, df in applied.tables.items()}
+        frames = {name: ("snapshot", df) for name, df in applied.tables.items()}
         frames.update({name: ("append", df) for name, df in applied.appended.items()})
         frames["laboratory_audit"] = ("append", applied.audit)
         frames["rejected_posts"] = ("append", applied.rejected.withColumn(
