@@ -82,3 +82,18 @@ def first_failure(rules: list[tuple[str, Column]]) -> Column:
         failed = ~F.coalesce(ok, F.lit(False))
         out = F.when(failed, F.lit(name)) if out is None else out.when(failed, F.lit(name))
     return out if out is not None else F.lit(None).cast("string")
+
+
+def stamp_context(df, as_of=None, user: str | None = None):
+    """Add the statement's time, date and user as columns.
+
+    Given values are literals, so the plan is reproducible; otherwise the
+    session's ``current_timestamp()``, ``current_date()`` and
+    ``current_user()`` are used, each fixed once per query.
+    """
+    now = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
+    return df.withColumns({
+        "stamped_at": now,
+        "stamped_on": now.cast("date"),
+        "stamped_by": F.lit(user) if user is not None else F.current_user(),
+    })
