@@ -10,6 +10,7 @@ merged before the last-post-wins reduction.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -82,41 +83,56 @@ def apply_posts(t: Tables, username: str, addedtime) -> PostBatch:
     Laboratories added by earlier posts can receive updates, inspections and
     incidents from later posts; experiments, inspections and incidents added
     by posts can be updated, reviewed, assigned or closed by later ones.
+
+    The route chains that do not depend on each other (laboratories,
+    extended registrations, experiments) are validated as concurrent Spark
+    jobs; inspections and incidents follow once the laboratories are known.
     """
-    rejects = []
-
-    new_labs = writes.add_labs(t)
-    rejects.append(new_labs.rejected)
-    t1 = replace(t, laboratory=new_labs.table)
-    labs = writes.update_labs(t1)
-    rejects.append(labs.rejected)
-
-    extended = writes.audit_inserts(t, username, addedtime)
-    rejects.append(extended.rejected)
-
-    new_exps = writes.add_experiments(t)
-    rejects.append(new_exps.rejected)
-    t2 = replace(t, experiment=new_exps.table)
-    updates, bad_updates = writes.experiment_update_changes(t2)
-    decisions, bad_decisions = writes.experiment_decision_changes(t2)
-    rejects += [bad_updates, bad_decisions]
-    experiments = writes.apply_experiment_changes(new_exps.table,
-                                                  updates.unionByName(decisions))
-
-    t3 = replace(t, laboratory=labs.table)
-    new_insp = writes.add_inspections(t3)
-    rejects.append(new_insp.rejected)
-    reviews = writes.review_inspections(replace(t3, laboratoryinspection=new_insp.table))
-    rejects.append(reviews.rejected)
-
-    new_inc = writes.add_incidents(t3)
-    rejects.append(new_inc.rejected)
-    t4 = replace(t3, incident=new_inc.table)
-    assignments, bad_assign = writes.incident_assignment_changes(t4)
-    closures, bad_close = writes.incident_closure_changes(t4)
-    rejects += [bad_assign, bad_close]
-    incidents = writes.apply_incident_changes(new_inc.table, assignments, closures)
 
+    def lab_chain():
+        new_labs = writes.add_labs(t)
+        labs = writes.update_labs(replace(t, laboratory=new_labs.table))
+        return labs.table, [new_labs.rejected, labs.rejected]
+
+    def extended_chain():
+        extended = writes.audit_inserts(t, username, addedtime)
+        return extended, [extended.rejected]
+
+    def experiment_chain():
+        new_exps = writes.add_experiments(t)
+        t2 = replace(t, experiment=new_exps.table)
+        updates, bad_updates = writes.experiment_update_changes(t2)
+        decisions, bad_decisions = writes.experiment_decision_changes(t2)
+        table = writes.apply_experiment_changes(new_exps.table, updates.unionByName(decisions))
+        return table, [new_exps.rejected, bad_updates, bad_decisions]
+
+    def inspection_chain(t3):
+        new_insp = writes.add_inspections(t3)
+        reviews = writes.review_inspections(replace(t3, laboratoryinspection=new_insp.table))
+        return reviews.table, [new_insp.rejected, reviews.rejected]
+
+    def incident_chain(t3):
+        new_inc = writes.add_incidents(t3)
+        t4 = replace(t3, incident=new_inc.table)
+        assignments, bad_assign = writes.incident_assignment_changes(t4)
+        closures, bad_close = writes.incident_closure_changes(t4)
+        table = writes.apply_incident_changes(new_inc.table, assignments, closures)
+        return table, [new_inc.rejected, bad_assign, bad_close]
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        labs_f = pool.submit(lab_chain)
+        ext_f = pool.submit(extended_chain)
+        exp_f = pool.submit(experiment_chain)
+        labs, lab_rejects = labs_f.result()
+        t3 = replace(t, laboratory=labs)
+        insp_f = pool.submit(inspection_chain, t3)
+        inc_f = pool.submit(incident_chain, t3)
+        extended, ext_rejects = ext_f.result()
+        experiments, exp_rejects = exp_f.result()
+        inspections, insp_rejects = insp_f.result()
+        incidents, inc_rejects = inc_f.result()
+
+    rejects = lab_rejects + ext_rejects + exp_rejects + insp_rejects + inc_rejects
     rejected = rejects[0]
     for r in rejects[1:]:
         rejected = rejected.unionByName(r)
@@ -126,9 +142,9 @@ def apply_posts(t: Tables, username: str, addedtime) -> PostBatch:
 
     return PostBatch(
         tables={
-            "laboratory": declared("laboratory", labs.table),
+            "laboratory": declared("laboratory", labs),
             "experiment": declared("experiment", experiments),
-            "laboratoryinspection": declared("laboratoryinspection", reviews.table),
+            "laboratoryinspection": declared("laboratoryinspection", inspections),
             "incident": declared("incident", incidents),
         },
         appended={

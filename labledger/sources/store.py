@@ -17,6 +17,7 @@ source folder's files without copying them.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -81,14 +82,22 @@ class Store:
         self._record(0, [(n, "snapshot", table_path(source_root, n)) for n in names])
 
     def publish(self, batch_id: int, frames: dict[str, tuple[str, DataFrame]]) -> None:
-        """Write each (kind, DataFrame) under the batch, then record them all."""
+        """Write each (kind, DataFrame) under the batch, then record them all.
+
+        The folders are written as concurrent Spark jobs; the manifest rows
+        are written only after every folder is complete.
+        """
         if self.is_published(batch_id):
             return
-        entries = []
-        for name, (kind, df) in frames.items():
-            path = f"{self.root}/{name}/batch={batch_id}"
+        entries = [(name, kind, f"{self.root}/{name}/batch={batch_id}")
+                   for name, (kind, _) in frames.items()]
+
+        def write(item):
+            (_, df), (_, _, path) = item
             df.write.mode("overwrite").parquet(path)
-            entries.append((name, kind, path))
+
+        with ThreadPoolExecutor(max_workers=max(1, min(8, len(frames)))) as pool:
+            list(pool.map(write, zip(frames.values(), entries)))
         self._record(batch_id, entries)
 
     def _record(self, batch_id: int, entries: list[tuple[str, str, str]]) -> None:
