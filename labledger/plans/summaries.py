@@ -24,10 +24,12 @@ def entity_compliance_summary(t: Tables, as_of) -> DataFrame:
     lab_counts = labs.groupBy("managingentityid").agg(F.count(F.lit(1)).alias("laboratories"))
     due = (labs.join(queues.recently_passed_ids(t, as_of), "laboratoryid", "left_anti")
            .groupBy("managingentityid").agg(F.count(F.lit(1)).alias("labs_due_inspection")))
+    # Rows sharing an incident id are copies, so after this distinct each
+    # incident appears once and a plain count needs no second shuffle.
     open_ids = (t["incident"].where(queues.is_open()).select("incidentid", "laboratoryid")
                 .distinct())
     incidents = (open_ids.join(labs, "laboratoryid", "inner").groupBy("managingentityid")
-                 .agg(F.count_distinct("incidentid").alias("open_incidents")))
+                 .agg(F.count(F.lit(1)).alias("open_incidents")))
     awaiting = (t["experiment"].where(F.col("experimentstatus") == "initiated")
                 .groupBy(F.col("entityid").alias("managingentityid"))
                 .agg(F.count(F.lit(1)).alias("experiments_awaiting_approval")))

@@ -70,11 +70,26 @@ def labs_due_inspection_after_posts(t: Tables, as_of) -> DataFrame:
 
 @dataclass
 class PostBatch:
-    """Everything one application of posts publishes together."""
+    """Everything one application of posts publishes together.
+
+    ``tables``: each changed table in full; ``inserted``: only its rows added
+    by insert routes; ``routes``: the routes present among the posts.
+    """
     tables: dict[str, DataFrame]
+    inserted: dict[str, DataFrame]
     appended: dict[str, DataFrame]
     audit: DataFrame
     rejected: DataFrame
+    routes: set[str]
+
+
+# Per table: the routes that insert rows and the routes that change rows.
+TABLE_ROUTES = {
+    "laboratory": (["add_lab"], ["update_lab"]),
+    "experiment": (["add_experiment"], ["update_experiment", "approve_exp"]),
+    "laboratoryinspection": (["add_inspection"], ["review_inspection"]),
+    "incident": (["add_incident"], ["assign_investigation", "close_investigation"]),
+}
 
 
 def apply_posts(t: Tables, username: str, addedtime) -> PostBatch:
@@ -140,13 +155,14 @@ def apply_posts(t: Tables, username: str, addedtime) -> PostBatch:
     def declared(name: str, df: DataFrame) -> DataFrame:
         return df.select(*SCHEMAS[name].names)
 
+    full = {"laboratory": labs, "experiment": experiments,
+            "laboratoryinspection": inspections, "incident": incidents}
+    routes = {r.route for r in t["form_posts"].select("route").distinct().collect()}
     return PostBatch(
-        tables={
-            "laboratory": declared("laboratory", labs),
-            "experiment": declared("experiment", experiments),
-            "laboratoryinspection": declared("laboratoryinspection", inspections),
-            "incident": declared("incident", incidents),
-        },
+        tables={name: declared(name, df) for name, df in full.items()},
+        inserted={name: declared(name, df.where(F.col(writes.SINCE) != F.lit(writes.STORED)))
+                  for name, df in full.items()},
+        routes=routes,
         appended={
             "laboratory_with_array": declared("laboratory_with_array", extended.table.where(
                 F.col(writes.SINCE) != F.lit(writes.STORED))),
@@ -155,11 +171,29 @@ def apply_posts(t: Tables, username: str, addedtime) -> PostBatch:
         rejected=rejected)
 
 
-def publish_posts(store: Store, batch: PostBatch, batch_id: int) -> None:
+def table_frames(batch: PostBatch) -> dict[str, tuple[str, DataFrame]]:
+    """What to write per changed table, by the routes the posts used.
+
+    A table no route touched is not rewritten; one that only received
+    inserts gets its new rows appended; only a table that received updates
+    is written in full.
+    """
+    frames = {}
+    for name, (inserts, updates) in TABLE_ROUTES.items():
+        if batch.routes & set(updates):
+            frames[name] = ("snapshot", batch.tables[name])
+        elif batch.routes & set(inserts):
+            frames[name] = ("append", batch.inserted[name])
+    return frames
+
+
+def publish_posts(store: Store, batch: PostBatch, batch_id: int,
+                  extra: dict[str, tuple[str, DataFrame]] | None = None) -> None:
     """Publish new tables, appended rows, audit rows and rejects together."""
-    frames = {name: ("snapshot", df) for name, df in batch.tables.items()}
+    frames = table_frames(batch)
     frames.update({name: ("append", df) for name, df in batch.appended.items()})
     frames["laboratory_audit"] = ("append", batch.audit)
     frames["rejected_posts"] = ("append", batch.rejected.withColumn(
         "batch_id", F.lit(batch_id).cast("long")))
+    frames.update(extra or {})
     store.publish(batch_id, frames)

@@ -92,13 +92,8 @@ def form_post_batch_handler(store: Store, username: str,
         posts = materialize(unseen_posts(store, batch), "stream-posts")
         t = store.tables().with_tables(form_posts=posts)
         applied = workflows.apply_posts(t, username, addedtime)
-        frames = {name: ("snapshot", df) for name, df in applied.tables.items()}
-        frames.update({name: ("append", df) for name, df in applied.appended.items()})
-        frames["laboratory_audit"] = ("append", applied.audit)
-        frames["rejected_posts"] = ("append", applied.rejected.withColumn(
-            "batch_id", F.lit(batch_id).cast("long")))
-        frames[PROCESSED] = ("append", _handled_ids(posts, batch_id))
-        store.publish(batch_id, frames)
+        workflows.publish_posts(store, applied, batch_id,
+                                extra={PROCESSED: ("append", _handled_ids(posts, batch_id))})
 
     return handle
 
