@@ -133,6 +133,19 @@ def certification_index(t: Tables) -> DataFrame:
         F.explode(lex).alias("lexeme"), "laboratoryid")
 
 
+def labs_with_all_lexemes(index: DataFrame, terms: list[str]) -> DataFrame:
+    """Laboratory ids holding every lower-cased term, found through the index.
+
+    Only the index rows of the wanted lexemes are read and counted per
+    laboratory, so the search costs the size of its answer, not of the
+    registrations.  An empty term list matches nothing.
+    """
+    wanted = sorted({t.lower() for t in terms})
+    hits = index.where(F.col("lexeme").isin(*wanted)) if wanted else index.limit(0)
+    return (hits.groupBy("laboratoryid").agg(F.count_distinct("lexeme").alias("_n"))
+            .where(F.col("_n") == len(wanted)).select("laboratoryid"))
+
+
 def incident_summary_search(t: Tables, terms: list[str]) -> DataFrame:
     """Incidents whose summary holds every search word as a whole word."""
     hits = t["incident"].where(contains_all_words(F.col("incidentsummary"), terms))
