@@ -6,7 +6,9 @@ like a multi-row SQL statement they fail as a whole by default
 (``on_violation="fail"``), or split off the bad rows with the rules they
 break (``"reject"``).  Checked rules: required columns, value lists, ranges,
 lengths, date orders, primary keys against the stored rows and within the
-batch, and references to parent tables when those are given.
+batch, and references to parent tables when those are given.  Once a
+store has recorded which date-order rules were adopted (``plans.checks``),
+inserts into it enforce only those; before that, all of them.
 """
 
 from __future__ import annotations
@@ -44,8 +46,20 @@ class RuleViolation(ValueError):
         super().__init__(f"{table}: rows break rules {counts}")
 
 
-def row_checks(table: str) -> list[tuple[str, Column]]:
-    """(rule, broken) for every rule decidable from the row alone."""
+def adopted_date_rules(store: Store, table: str) -> set[str] | None:
+    """Date rules recorded as adopted for ``table``; None if none were ever recorded."""
+    if not store.paths("table_rules"):
+        return None
+    rows = store.read("table_rules").where(F.col("table_name") == table).select("rule").collect()
+    return {r.rule for r in rows}
+
+
+def row_checks(table: str, date_rules: set[str] | None = None) -> list[tuple[str, Column]]:
+    """(rule, broken) for every rule decidable from the row alone.
+
+    ``date_rules`` limits the date-order rules to those adopted for the
+    table; None applies them all.
+    """
     cols = set(SCHEMAS[table].names)
     checks = [(f"not_null:{c}", F.col(c).isNull()) for c in required_columns(table)]
     for t, c, values in DOMAINS:
@@ -58,13 +72,14 @@ def row_checks(table: str) -> list[tuple[str, Column]]:
     for c, n in LENGTHS.get(table, {}).items():
         checks.append((f"length:{c}", text_length(c) > F.lit(n)))
     for rule, t, _, earlier, later in DATE_ORDERS:
-        if t == table and {earlier, later} <= cols:
+        if t == table and {earlier, later} <= cols and (date_rules is None or rule in date_rules):
             checks.append((rule, order_broken(earlier, later)))
     return checks
 
 
 def check_rows(table: str, rows: DataFrame, stored: DataFrame | None = None,
-               parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
+               parents: Mapping[str, DataFrame] | None = None,
+               date_rules: set[str] | None = None) -> DataFrame:
     """``rows`` with an array column ``_rules`` naming every rule each row breaks."""
     flags = []
     checked = rows
@@ -88,7 +103,7 @@ def check_rows(table: str, rows: DataFrame, stored: DataFrame | None = None,
         missing = values.join(parents[parent].select(F.col(key).alias(col)), col, "left_anti")
         checked = checked.join(missing.withColumn(flag, F.lit(True)), col, "left")
         flags.append((f"orphan:{col}", F.col(flag)))
-    out = checked.withColumn(RULES, row_failures(row_checks(table) + flags))
+    out = checked.withColumn(RULES, row_failures(row_checks(table, date_rules) + flags))
     return out.select(*rows.columns, RULES)
 
 
@@ -138,7 +153,8 @@ def insert_select(store: Store, table: str, query: DataFrame, columns: list[str]
         named = assign_identity(named, id_col, order_by or columns, start=start)
     rows = apply_defaults(named, table, as_of)
     parents = {p: store.read(p) for _, _, p, _ in FOREIGN_KEYS if store.paths(p)}
-    good, bad = _settle(table, check_rows(table, rows, stored, parents), on_violation)
+    checked = check_rows(table, rows, stored, parents, adopted_date_rules(store, table))
+    good, bad = _settle(table, checked, on_violation)
     store.publish(batch_id, {table: ("append", good), f"rejected_{table}": ("append", bad)})
     return bad
 
@@ -154,7 +170,8 @@ def insert_values(spark: SparkSession, store: Store, table: str, columns: list[s
 
 
 def update_where(table: str, df: DataFrame, predicate: Column | None,
-                 assignments: Mapping[str, Column], on_violation: str = "fail") -> tuple[DataFrame, DataFrame]:
+                 assignments: Mapping[str, Column], on_violation: str = "fail",
+                 date_rules: set[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Recompute columns on rows where ``predicate`` is true (all rows if None).
 
     All assignments read the old values, as in one SQL ``UPDATE``.  Returns
@@ -166,7 +183,8 @@ def update_where(table: str, df: DataFrame, predicate: Column | None,
     new_cols = [F.when(F.col("_hit"), assignments[c]).otherwise(F.col(c)).alias(c)
                 if c in assignments else F.col(c) for c in df.columns]
     updated = marked.select(*new_cols, "_hit", *[F.col(c).alias(f"_old_{c}") for c in assignments])
-    checked = updated.withColumn(RULES, F.when(F.col("_hit"), row_failures(row_checks(table)))
+    checked = updated.withColumn(RULES, F.when(F.col("_hit"),
+                                               row_failures(row_checks(table, date_rules)))
                                  .otherwise(F.array().cast("array<string>")))
     bad = checked.where(F.size(RULES) > 0)
     if on_violation == "fail":
@@ -178,9 +196,10 @@ def update_where(table: str, df: DataFrame, predicate: Column | None,
 
 
 def update_all(table: str, df: DataFrame, assignments: Mapping[str, Column],
-               on_violation: str = "fail") -> tuple[DataFrame, DataFrame]:
+               on_violation: str = "fail",
+               date_rules: set[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Recompute columns for every row."""
-    return update_where(table, df, None, assignments, on_violation)
+    return update_where(table, df, None, assignments, on_violation, date_rules)
 
 
 def create_table(spark: SparkSession, store: Store, table: str, batch_id: int,

@@ -99,3 +99,26 @@ def test_reset_keeps_history_and_stamp(spark, store):
     assert store.read("researchentity").count() == 0
     stamped = stamp_context(spark.range(1), dt.datetime(2026, 7, 1, 9), "auditor").first()
     assert (stamped.stamped_on, stamped.stamped_by) == (TODAY, "auditor")
+
+
+def test_inserts_follow_recorded_rule_adoption(spark, store):
+    from labledger.plans import checks
+    changes.insert_values(spark, store, "researchentity", ["entityname", "approvedbyadministratorid"],
+                          [("Lab A", 1)], 10, TODAY)
+    changes.insert_values(spark, store, "laboratory", ["safetylevel", "managingentityid"],
+                          [(1, 1)], 11, TODAY)
+    adoption = spark.createDataFrame(
+        [("incident_occurred_before_reported", "incident", 0, True),
+         ("incident_opened_after_reported", "incident", 4, False)],
+        "rule string, table_name string, violations long, adopted boolean")
+    checks.record_adopted_rules(store, adoption, 12)
+    cols = ["laboratoryid", "incidentreporteddate", "incidentoccurreddate", "threatlevel",
+            "incidenttype", "incidentsummary"]
+    # Reported today breaks only the rule that was not adopted, so it is accepted.
+    changes.insert_values(spark, store, "incident", cols,
+                          [(1, TODAY, TODAY - dt.timedelta(days=1), 2, "spill", "s")], 13, TODAY)
+    assert store.read("incident").count() == 1
+    with pytest.raises(changes.RuleViolation) as err:
+        changes.insert_values(spark, store, "incident", cols,
+                              [(1, TODAY, TODAY, 2, "spill", "s")], 14, TODAY)
+    assert err.value.counts == {"incident_occurred_before_reported": 1}
