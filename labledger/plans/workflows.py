@@ -73,16 +73,28 @@ class PostBatch:
     """Everything one application of posts publishes together.
 
     ``tables``: each changed table in full; ``inserted``: only its rows added
-    by insert routes; ``routes``: the routes present among the posts.
+    by insert routes; ``touched``: its rows whose key a valid post inserted or
+    changed; ``routes``: the routes present among the posts.
     """
     tables: dict[str, DataFrame]
     inserted: dict[str, DataFrame]
+    touched: dict[str, DataFrame]
     appended: dict[str, DataFrame]
     audit: DataFrame
     rejected: DataFrame
     routes: set[str]
 
 
+# Key columns by which changed rows replace stored rows.
+TABLE_KEYS = {
+    "laboratory": ["laboratoryid"],
+    "experiment": ["experimentid"],
+    "laboratoryinspection": ["laboratoryid", "inspectorid", "scheduleddate"],
+    "incident": ["incidentid"],
+}
+# Deltas a table may collect before a batch writes it whole again.
+MAX_DELTAS = 16
+
 # Per table: the routes that insert rows and the routes that change rows.
 TABLE_ROUTES = {
     "laboratory": (["add_lab"], ["update_lab"]),
@@ -104,10 +116,18 @@ def apply_posts(t: Tables, username: str, addedtime) -> PostBatch:
     jobs; inspections and incidents follow once the laboratories are known.
     """
 
+    def keys_of(*frames):
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out.distinct()
+
     def lab_chain():
         new_labs = writes.add_labs(t)
         labs = writes.update_labs(replace(t, laboratory=new_labs.table))
-        return labs.table, [new_labs.rejected, labs.rejected]
+        touched = keys_of(new_labs.accepted.select("laboratoryid"),
+                          labs.accepted.select(F.col("labid").alias("laboratoryid")))
+        return labs.table, touched, [new_labs.rejected, labs.rejected]
 
     def extended_chain():
         extended = writes.audit_inserts(t, username, addedtime)
@@ -118,13 +138,18 @@ def apply_posts(t: Tables, username: str, addedtime) -> PostBatch:
         t2 = replace(t, experiment=new_exps.table)
         updates, bad_updates = writes.experiment_update_changes(t2)
         decisions, bad_decisions = writes.experiment_decision_changes(t2)
-        table = writes.apply_experiment_changes(new_exps.table, updates.unionByName(decisions))
-        return table, [new_exps.rejected, bad_updates, bad_decisions]
+        changes = updates.unionByName(decisions)
+        table = writes.apply_experiment_changes(new_exps.table, changes)
+        touched = keys_of(new_exps.accepted.select("experimentid"),
+                          changes.select(F.col("expid").alias("experimentid")))
+        return table, touched, [new_exps.rejected, bad_updates, bad_decisions]
 
     def inspection_chain(t3):
         new_insp = writes.add_inspections(t3)
         reviews = writes.review_inspections(replace(t3, laboratoryinspection=new_insp.table))
-        return reviews.table, [new_insp.rejected, reviews.rejected]
+        key = TABLE_KEYS["laboratoryinspection"]
+        touched = keys_of(new_insp.accepted.select(*key), reviews.accepted.select(*key))
+        return reviews.table, touched, [new_insp.rejected, reviews.rejected]
 
     def incident_chain(t3):
         new_inc = writes.add_incidents(t3)
@@ -132,20 +157,23 @@ def apply_posts(t: Tables, username: str, addedtime) -> PostBatch:
         assignments, bad_assign = writes.incident_assignment_changes(t4)
         closures, bad_close = writes.incident_closure_changes(t4)
         table = writes.apply_incident_changes(new_inc.table, assignments, closures)
-        return table, [new_inc.rejected, bad_assign, bad_close]
+        touched = keys_of(new_inc.accepted.select("incidentid"),
+                          assignments.select(F.col("incid").alias("incidentid")),
+                          closures.select(F.col("incid").alias("incidentid")))
+        return table, touched, [new_inc.rejected, bad_assign, bad_close]
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         labs_f = pool.submit(lab_chain)
         ext_f = pool.submit(extended_chain)
         exp_f = pool.submit(experiment_chain)
-        labs, lab_rejects = labs_f.result()
+        labs, lab_keys, lab_rejects = labs_f.result()
         t3 = replace(t, laboratory=labs)
         insp_f = pool.submit(inspection_chain, t3)
         inc_f = pool.submit(incident_chain, t3)
         extended, ext_rejects = ext_f.result()
-        experiments, exp_rejects = exp_f.result()
-        inspections, insp_rejects = insp_f.result()
-        incidents, inc_rejects = inc_f.result()
+        experiments, exp_keys, exp_rejects = exp_f.result()
+        inspections, insp_keys, insp_rejects = insp_f.result()
+        incidents, inc_keys, inc_rejects = inc_f.result()
 
     rejects = lab_rejects + ext_rejects + exp_rejects + insp_rejects + inc_rejects
     rejected = rejects[0]
@@ -157,11 +185,15 @@ def apply_posts(t: Tables, username: str, addedtime) -> PostBatch:
 
     full = {"laboratory": labs, "experiment": experiments,
             "laboratoryinspection": inspections, "incident": incidents}
+    keys = {"laboratory": lab_keys, "experiment": exp_keys,
+            "laboratoryinspection": insp_keys, "incident": inc_keys}
     routes = {r.route for r in t["form_posts"].select("route").distinct().collect()}
     return PostBatch(
         tables={name: declared(name, df) for name, df in full.items()},
         inserted={name: declared(name, df.where(F.col(writes.SINCE) != F.lit(writes.STORED)))
                   for name, df in full.items()},
+        touched={name: declared(name, df.join(keys[name], TABLE_KEYS[name], "left_semi"))
+                 for name, df in full.items()},
         routes=routes,
         appended={
             "laboratory_with_array": declared("laboratory_with_array", extended.table.where(
@@ -171,26 +203,34 @@ def apply_posts(t: Tables, username: str, addedtime) -> PostBatch:
         rejected=rejected)
 
 
-def table_frames(batch: PostBatch) -> dict[str, tuple[str, DataFrame]]:
+def table_frames(batch: PostBatch, store: Store | None = None,
+                 max_deltas: int = MAX_DELTAS) -> dict[str, tuple[str, DataFrame]]:
     """What to write per changed table, by the routes the posts used.
 
-    A table no route touched is not rewritten; one that only received
-    inserts gets its new rows appended; only a table that received updates
-    is written in full.
+    A table no route touched is not written; one that only received inserts
+    gets its new rows appended; one that received updates gets the rows of
+    the keys the posts touched as an upsert.  Once a table has collected
+    ``max_deltas`` upserts (or with no store to count them) it is written
+    whole, which compacts it.
     """
     frames = {}
     for name, (inserts, updates) in TABLE_ROUTES.items():
         if batch.routes & set(updates):
-            frames[name] = ("snapshot", batch.tables[name])
+            if store is None or store.deltas_since_snapshot(name) >= max_deltas:
+                frames[name] = ("snapshot", batch.tables[name])
+            else:
+                kind = "upsert:" + ",".join(TABLE_KEYS[name])
+                frames[name] = (kind, batch.touched[name])
         elif batch.routes & set(inserts):
             frames[name] = ("append", batch.inserted[name])
     return frames
 
 
 def publish_posts(store: Store, batch: PostBatch, batch_id: int,
-                  extra: dict[str, tuple[str, DataFrame]] | None = None) -> None:
+                  extra: dict[str, tuple[str, DataFrame]] | None = None,
+                  max_deltas: int = MAX_DELTAS) -> None:
     """Publish new tables, appended rows, audit rows and rejects together."""
-    frames = table_frames(batch)
+    frames = table_frames(batch, store, max_deltas)
     frames.update({name: ("append", df) for name, df in batch.appended.items()})
     frames["laboratory_audit"] = ("append", batch.audit)
     frames["rejected_posts"] = ("append", batch.rejected.withColumn(

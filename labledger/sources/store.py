@@ -7,8 +7,12 @@ rows are missing was never published, and readers never see it.  The new
 tables, their audit rows and the rejected posts of one batch are recorded
 in the same manifest write, so they appear together.
 
-* ``snapshot``: the folder holds the whole table (after an update);
-* ``append``: the folder holds rows added to the previous state.
+* ``snapshot``: the folder holds the whole table;
+* ``append``: the folder holds rows added to the previous state;
+* ``upsert:<key columns>``: the folder holds every row of the keys it
+  touches; on read those keys' earlier rows are replaced by it.  Only the
+  changed keys are written, so an update batch costs the size of its
+  changes, and ``compact`` folds the deltas back into one snapshot.
 
 A single writer per store is assumed.  The initial state points at the
 source folder's files without copying them.
@@ -108,24 +112,62 @@ class Store:
         if self._manifest is not None:
             self._manifest = sorted(self._manifest + [r[:4] for r in rows])
 
-    def paths(self, name: str) -> list[str]:
-        """Folders making up the current state of ``name``."""
-        out: list[str] = []
+    def entries(self, name: str) -> list[tuple[str, str]]:
+        """(kind, folder) entries making up the current state of ``name``."""
+        out: list[tuple[str, str]] = []
         for _, n, kind, path in self.manifest():
             if n != name:
                 continue
-            out = [path] if kind == "snapshot" else out + [path]
+            out = [(kind, path)] if kind == "snapshot" else out + [(kind, path)]
         return out
 
-    def read(self, name: str) -> DataFrame:
-        paths = self.paths(name)
-        if not paths:
-            raise KeyError(f"{name} is not in the store at {self.root}")
+    def paths(self, name: str) -> list[str]:
+        return [path for _, path in self.entries(name)]
+
+    def deltas_since_snapshot(self, name: str) -> int:
+        return sum(1 for kind, _ in self.entries(name) if kind.startswith("upsert:"))
+
+    def _scan(self, name: str, paths: list[str]) -> DataFrame:
         reader = self.spark.read
         if name in SCHEMAS:
             reader = reader.schema(SCHEMAS[name])
         return reader.parquet(*paths)
 
+    def read(self, name: str) -> DataFrame:
+        """The current state: the snapshot, then appends and upserts in order.
+
+        Consecutive appends are read in one scan.  An upsert removes the rows
+        of its keys with an anti join whose other side is just the delta's
+        distinct keys, then adds the delta's rows.
+        """
+        entries = self.entries(name)
+        if not entries:
+            raise KeyError(f"{name} is not in the store at {self.root}")
+        state, pending = None, []
+        for kind, path in entries:
+            if not kind.startswith("upsert:"):
+                pending.append(path)
+                continue
+            if pending:
+                part = self._scan(name, pending)
+                state = part if state is None else state.unionByName(part)
+                pending = []
+            keys = kind.split(":", 1)[1].split(",")
+            delta = self._scan(name, [path])
+            if state is not None:
+                state = (state.join(delta.select(*keys).distinct(), keys, "left_anti")
+                         .select(*delta.columns).unionByName(delta))
+            else:
+                state = delta
+        if pending:
+            part = self._scan(name, pending)
+            state = part if state is None else state.unionByName(part)
+        return state
+
+    def compact(self, name: str, batch_id: int) -> None:
+        """Publish the current state of ``name`` as one snapshot."""
+        self.publish(batch_id, {name: ("snapshot", self.read(name))})
+
     def tables(self) -> Tables:
         """The current state of every table in the store."""
         names = {n for _, n, *_ in self.manifest()}
