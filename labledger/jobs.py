@@ -37,6 +37,9 @@ GENERATION_DATE = dt.date(2026, 7, 1)
 EXTENDED_CERTIFICATIONS = "Safety1 Safety2 HazardousMaterials"
 SAMPLE_SIZE, SAMPLE_SEED = 1000, 7
 
+# Inspection keys carry the same names in the change rows.
+INSPECTION_KEY_FROM = {k: k for k in writes.INSPECTION_KEY}
+
 # Tables a write store starts from.
 STORE_TABLES = ["administrator", "facilitator", "inspector", "bioagent", "researchentity",
                 "laboratory", "laboratory_with_array", "experiment", "experiment_bioagent",
@@ -163,10 +166,18 @@ def _publish_insert(spark: SparkSession, root: str, table: str,
 
 
 def _publish_update(spark: SparkSession, root: str, table: str,
-                    result: writes.ChangeResult) -> DataFrame:
+                    result: writes.ChangeResult, key_from: dict[str, str]) -> DataFrame:
+    """Publish the rows of the keys the valid posts changed as an upsert.
+
+    ``key_from`` maps the table's key columns to the change rows' columns.
+    Returns the table as read back from the store.
+    """
+    key = workflows.TABLE_KEYS[table]
+    changed = result.accepted.select(*[F.col(key_from[k]).alias(k) for k in key]).distinct()
+    touched = result.table.select(*SCHEMAS[table].names).join(changed, key, "left_semi")
     store = _new_store(spark, root)
     store.publish(1, {
-        table: ("snapshot", result.table.select(*SCHEMAS[table].names)),
+        table: ("upsert:" + ",".join(key), touched),
         "rejected_posts": ("append", result.rejected),
     })
     return store.read(table)
@@ -179,17 +190,20 @@ def add_experiments(spark: SparkSession, root: str) -> DataFrame:
 
 def update_experiments(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
-    return _publish_update(spark, root, "experiment", writes.update_experiments(t))
+    return _publish_update(spark, root, "experiment", writes.update_experiments(t),
+                           {"experimentid": "expid"})
 
 
 def decide_experiments(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
-    return _publish_update(spark, root, "experiment", writes.decide_experiments(t))
+    return _publish_update(spark, root, "experiment", writes.decide_experiments(t),
+                           {"experimentid": "expid"})
 
 
 def decide_experiments_strict(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
-    return _publish_update(spark, root, "experiment", writes.decide_experiments_strict(t))
+    return _publish_update(spark, root, "experiment", writes.decide_experiments_strict(t),
+                           {"experimentid": "expid"})
 
 
 def add_labs(spark: SparkSession, root: str) -> DataFrame:
@@ -199,7 +213,8 @@ def add_labs(spark: SparkSession, root: str) -> DataFrame:
 
 def update_labs(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
-    return _publish_update(spark, root, "laboratory", writes.update_labs(t))
+    return _publish_update(spark, root, "laboratory", writes.update_labs(t),
+                           {"laboratoryid": "labid"})
 
 
 def add_inspections(spark: SparkSession, root: str) -> DataFrame:
@@ -214,17 +229,20 @@ def add_incidents(spark: SparkSession, root: str) -> DataFrame:
 
 def review_inspections(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
-    return _publish_update(spark, root, "laboratoryinspection", writes.review_inspections(t))
+    return _publish_update(spark, root, "laboratoryinspection", writes.review_inspections(t),
+                           INSPECTION_KEY_FROM)
 
 
 def assign_investigations(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
-    return _publish_update(spark, root, "incident", writes.assign_investigations(t))
+    return _publish_update(spark, root, "incident", writes.assign_investigations(t),
+                           {"incidentid": "incid"})
 
 
 def close_investigations(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
-    return _publish_update(spark, root, "incident", writes.close_investigations(t))
+    return _publish_update(spark, root, "incident", writes.close_investigations(t),
+                           {"incidentid": "incid"})
 
 
 def audit_inserts(spark: SparkSession, root: str) -> DataFrame:

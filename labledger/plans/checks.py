@@ -164,13 +164,13 @@ def quarantine_tables(t: Tables) -> Quarantine:
             rows = rows.join(shared, keys, "left")
             flags.append((f"duplicate_key:{','.join(keys)}", F.col(flag)))
         failures = quality.row_failures(_row_checks(name) + flags)
-        judged = rows.withColumn("_rules", failures)
-        clean[name] = judged.where(F.size("_rules") == 0).select(*cols)
+        assessed = rows.withColumn("_rules", failures)
+        clean[name] = assessed.where(F.size("_rules") == 0).select(*cols)
         row_json = F.to_json(F.struct(*cols))
-        bad = judged.where(F.size("_rules") > 0).select(
+        bad = assessed.where(F.size("_rules") > 0).select(
             F.lit(name).alias("table_name"), F.col("_rules").alias("rules"),
             F.col("_copies").cast("long").alias("copies"), row_json.alias("row"))
-        extra = judged.where((F.size("_rules") == 0) & (F.col("_copies") > 1)).select(
+        extra = assessed.where((F.size("_rules") == 0) & (F.col("_copies") > 1)).select(
             F.lit(name).alias("table_name"), F.array(F.lit("duplicate_row")).alias("rules"),
             (F.col("_copies") - 1).cast("long").alias("copies"), row_json.alias("row"))
         bad_parts += [bad, extra]

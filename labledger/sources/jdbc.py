@@ -4,7 +4,7 @@ The database is read in parallel: ``numPartitions`` range queries over a
 numeric column between its minimum and maximum, so each executor pulls one
 slice.  Writes go through ``numPartitions`` concurrent connections in
 batches.  The JDBC driver of the database must be on the cluster's class
-path; no driver is bundled here.
+path; none is bundled here.
 """
 
 from __future__ import annotations
