@@ -28,6 +28,8 @@ CERTIFICATION_TERMS = ["HazardousMaterials", "Safety1"]
 APPROVER_LAST_NAME = "Vantor"
 ENTITY_ID = 1
 SUMMARY_TERMS = ["Freezer", "leaking"]
+# Days after which an open investigation is escalated.
+OVERDUE_DAYS = 30
 # Audit user and date recorded for extended laboratory registrations.
 AUDIT_USER = "compliance_app"
 AUDIT_DATE = dt.date(2026, 7, 1)
@@ -473,3 +475,11 @@ def facilitator_workload(spark: SparkSession, root: str) -> DataFrame:
 
 def post_rejection_summary(spark: SparkSession, root: str) -> DataFrame:
     return summaries.post_rejection_summary(load_tables(spark, root), AUDIT_USER, AUDIT_DATE)
+
+
+def overdue_investigations(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.overdue_investigations(load_tables(spark, root), AS_OF, OVERDUE_DAYS)
+
+
+def inspector_activity(spark: SparkSession, root: str) -> DataFrame:
+    return summaries.inspector_activity(load_tables(spark, root))

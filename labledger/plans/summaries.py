@@ -6,6 +6,7 @@ small per-key results are joined, so no fact table is joined row by row.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -68,3 +69,41 @@ def post_rejection_summary(t: Tables, username: str, addedtime) -> DataFrame:
     """Rejected posts of the whole write job per route and failed rule."""
     rejected = workflows.apply_posts(t, username, addedtime).rejected
     return rejected.groupBy("route", "rule").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def overdue_investigations(t: Tables, as_of, days: int = 30) -> DataFrame:
+    """Open or unstatused incidents whose investigation opened more than
+    ``days`` days before ``as_of``, once per incident, oldest first.
+
+    The date test is a literal bound, so it reaches the Parquet scan.
+    """
+    today = queues.as_timestamp(as_of).date()
+    cutoff = today - dt.timedelta(days=days)
+    late = (t["incident"].where(queues.is_open()
+                                & (F.col("investigationopendate") < F.lit(cutoff)))
+            .dropDuplicates(["incidentid"]))
+    owners = queues.labs_with_owner(
+        t["laboratory"].select("laboratoryid", "managingentityid"), t).select(
+        "laboratoryid", "entityname")
+    return (late.join(owners, "laboratoryid", "inner")
+            .select("incidentid", "laboratoryid", "entityname", "investigationopendate",
+                    "threatlevel", "investigatedbyfacilitatorid",
+                    F.datediff(F.lit(today), F.col("investigationopendate")).alias("days_open"))
+            .orderBy(F.col("investigationopendate").asc(), F.col("incidentid").asc()))
+
+
+def inspector_activity(t: Tables) -> DataFrame:
+    """Per inspector: inspections, completed ones, passing ones and the latest date."""
+    insp = t["laboratoryinspection"]
+    per = insp.groupBy("inspectorid").agg(
+        F.count(F.lit(1)).alias("inspections"),
+        F.count_if(F.col("inspectionoutcome").isNotNull()).alias("completed"),
+        F.count_if(queues.is_passing(insp)).alias("passing"),
+        F.max("scheduleddate").alias("latest_scheduled"))
+    people = t["inspector"].select(
+        "inspectorid", full_name("inspectorfirstname", "inspectorlastname").alias("name"))
+    return (people.join(per, "inspectorid", "left")
+            .select("inspectorid", "name",
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                      for c in ["inspections", "completed", "passing"]],
+                    "latest_scheduled"))

@@ -8,7 +8,8 @@ from tests.compare import diff, duck_rows, same_bag, spark_rows
 from tests.conftest import duck_for, sf_dir
 
 # Sort-key positions of ordered queries; rows tied on them may come in any order.
-ORDERED = {"approval_queue": (0, 1, 2), "approval_queue_after_decisions": (0, 1, 2)}
+ORDERED = {"approval_queue": (0, 1, 2), "approval_queue_after_decisions": (0, 1, 2),
+           "overdue_investigations": (3, 0)}
 # Ordered by start date only; ties may come in any order.
 ORDERED_BY_FIRST = {"experiments_by_approver": 3}
 

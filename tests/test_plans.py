@@ -23,6 +23,7 @@ READ_QUERIES = [
     "not_null_violations", "domain_violations", "range_violations", "date_order_violations",
     "duplicate_key_violations", "orphan_reference_violations", "length_bound_violations",
     "entity_compliance_summary", "facilitator_workload", "sample_inspections",
+    "overdue_investigations", "inspector_activity",
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
              "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"]
