@@ -97,3 +97,9 @@ def stamp_context(df, as_of=None, user: str | None = None):
         "stamped_on": now.cast("date"),
         "stamped_by": F.lit(user) if user is not None else F.current_user(),
     })
+
+
+def utc_date(ts: ColumnOrName) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    days = F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(days)

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labledger.functions.columns import first_failure
+from labledger.functions.columns import first_failure, utc_date
 from labledger.functions.text import brace_list_items, lexemes
 from labledger.operators.identity import assign_identity
 from labledger.plans.posts import route_posts
@@ -394,7 +394,7 @@ def add_incidents(t: Tables) -> ChangeResult:
     posts = route_posts(t, "add_incident")
     labs = _rows_by_id(t["laboratory"], "laboratoryid", "labid", "_lab_since")
     checked = (posts.join(labs, "labid", "left")
-               .withColumn("_today", F.to_date("posted_at")))
+               .withColumn("_today", utc_date("posted_at")))
     rule = first_failure([
         ("unknown_laboratory", _exists_before("_lab_since")),
         ("bad_reported_date", F.col("reportdate").isNotNull()),

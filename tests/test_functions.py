@@ -95,3 +95,14 @@ def test_identity_is_dense_and_ordered(spark):
     by_id = sorted(out, key=lambda r: r.id)
     keys = [r.k for r in by_id]
     assert keys[:3] == [None] * 3 and keys[3:] == sorted(keys[3:])
+
+
+def test_utc_date_ignores_session_zone(spark):
+    from labledger.functions.columns import utc_date
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 23, 30),)], "ts timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        assert df.select(utc_date("ts").alias("d")).first().d == dt.date(2026, 3, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
