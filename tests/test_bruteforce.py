@@ -122,3 +122,72 @@ def test_add_inspections_matches_sequential_model(spark, posts):
     assert got == want
     rejected = {r.post_id for r in result.rejected.collect()}
     assert rejected == {pid for pid, *_ in rows} - {w[0] for w in want}
+
+
+FACILITATORS = [(20, "Fay", "Cole")]
+STORED_INCIDENTS = [(1, 1, dt.date(2026, 5, 1), dt.date(2026, 4, 28), 2, "spill", "s", None, "open",
+                     dt.date(2026, 5, 3), None),
+                    (2, 9, dt.date(2026, 5, 2), dt.date(2026, 5, 1), 3, "loss", "t", None, None,
+                     dt.date(2026, 5, 4), None)]
+INCIDENT_TYPES = ["theft", "spill", "loss", "other"]
+
+
+def incident_post(draw):
+    route = draw(st.sampled_from(["add_incident", "assign_investigation", "close_investigation"]))
+    actor = draw(st.sampled_from([20, 21, None]))
+    if route == "add_incident":
+        fields = {"labid": draw(st.sampled_from(["1", "2", "9", ""])),
+                  "reportdate": draw(st.sampled_from(["2026-05-20", "5/31/2026", "2026-06-01", ""])),
+                  "occurdate": draw(st.sampled_from(["2026-05-19", "2026-05-20", "bad"])),
+                  "threatlevel": draw(st.sampled_from(["1", " 5 ", "6", ""])),
+                  "inctype": draw(st.sampled_from(["spill", "Spill", "other"])),
+                  "incsummary": draw(st.sampled_from(["leak", "", None]))}
+    else:
+        fields = {"incid": draw(st.sampled_from(["1", "2", "3", "4", "x"])),
+                  "opendate": draw(st.sampled_from(["2026-05-25", "5/1/2026", ""])),
+                  "closedate": draw(st.sampled_from(["2026-05-30", "2026-02-30", ""]))}
+    return route, actor, fields
+
+
+@st.composite
+def incident_posts(draw):
+    return [incident_post(draw) for _ in range(draw(st.integers(1, 8)))]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(incident_posts())
+def test_incident_chain_matches_sequential_model(spark, posts):
+    from labledger.plans import workflows
+
+    today = dt.date(2026, 6, 1)
+    data = [(i + 1, dt.datetime(2026, 6, 1, 12), route, "facilitator", actor, form(**f))
+            for i, (route, actor, f) in enumerate(posts)]
+    data += [d for i, d in enumerate(data) if i % 2 == 0]  # retried deliveries
+    t = {"laboratory": spark.createDataFrame(LABS, SCHEMAS["laboratory"]),
+         "facilitator": spark.createDataFrame(FACILITATORS, SCHEMAS["facilitator"]),
+         "incident": spark.createDataFrame(STORED_INCIDENTS, SCHEMAS["incident"]),
+         "form_posts": spark.createDataFrame(data, SCHEMAS["form_posts"])}
+    cols = SCHEMAS["incident"].names
+    got = sorted(tuple(r) for r in workflows.incidents_after_posts(t).select(*cols).collect())
+
+    state = {row[0]: list(row) for row in STORED_INCIDENTS}
+    labs = {lab for lab, *_ in LABS}
+    for route, actor, f in posts:
+        if route == "add_incident":
+            lab, rep, occ = as_int(f["labid"]), as_date(f["reportdate"]), as_date(f["occurdate"])
+            lvl = as_int(f["threatlevel"])
+            if lab in labs and rep and occ and lvl is not None and 1 <= lvl <= 5 \
+                    and f["inctype"] in INCIDENT_TYPES and f["incsummary"] is not None \
+                    and occ < rep < today:
+                new_id = max(state) + 1
+                state[new_id] = [new_id, lab, rep, occ, lvl, f["inctype"], f["incsummary"],
+                                 None, "open", today, None]
+        elif route == "assign_investigation":
+            inc, opened = as_int(f["incid"]), as_date(f["opendate"])
+            if actor == 20 and inc in state and opened and opened > state[inc][2]:
+                state[inc][7], state[inc][9] = actor, opened
+        else:
+            inc, closed = as_int(f["incid"]), as_date(f["closedate"])
+            if inc in state and closed:
+                state[inc][8], state[inc][10] = "closed", closed
+    assert got == sorted(tuple(v) for v in state.values())
