@@ -191,3 +191,70 @@ def test_incident_chain_matches_sequential_model(spark, posts):
             if inc in state and closed:
                 state[inc][8], state[inc][10] = "closed", closed
     assert got == sorted(tuple(v) for v in state.values())
+
+
+ENTITIES = [(10, "Lab A", None, None, None, None, 1, dt.date(2020, 1, 1)),
+            (11, "Lab B", None, None, None, None, 1, dt.date(2020, 1, 1))]
+STORED_EXPERIMENTS = [(1, 10, "initiated", dt.date(2026, 1, 1), None),
+                      (2, 11, "design", None, None)]
+STATUSES = ["design", "initiated", "in-progress", "closed", "cancelled", "on-hold"]
+
+
+@st.composite
+def experiment_posts(draw):
+    out = []
+    for _ in range(draw(st.integers(1, 8))):
+        route = draw(st.sampled_from(["add_experiment", "update_experiment", "approve_exp"]))
+        actor = draw(st.sampled_from([10, 11, 99]))
+        fields = {"exstatus": draw(st.sampled_from(["closed", "in-progress", "Closed", "", "design"]))}
+        if route == "add_experiment":
+            fields["startdate"] = draw(st.sampled_from(["2026-02-01", "", "2/1/2026"]))
+            fields["enddate"] = draw(st.sampled_from(["", "2026-03-01", "2026-01-15", "bad"]))
+        else:
+            fields["expid"] = draw(st.sampled_from(["1", " 2", "3", "4", "z"]))
+            if route == "update_experiment":
+                fields["enddate"] = draw(st.sampled_from(["", "2026-03-01", "2025-12-01", None]))
+        out.append((route, actor, fields))
+    return out
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(experiment_posts())
+def test_experiment_routes_match_sequential_model(spark, posts):
+    from labledger.plans import workflows
+
+    data = [(i + 1, dt.datetime(2026, 6, 1, 12), route, "entity", actor, form(**f))
+            for i, (route, actor, f) in enumerate(posts)]
+    empty = {n: spark.createDataFrame([], SCHEMAS[n]) for n in
+             ["laboratory_with_array", "laboratoryinspection", "inspector", "facilitator",
+              "incident", "laboratory"]}
+    t = dict(empty,
+             researchentity=spark.createDataFrame(ENTITIES, SCHEMAS["researchentity"]),
+             experiment=spark.createDataFrame(STORED_EXPERIMENTS, SCHEMAS["experiment"]),
+             form_posts=spark.createDataFrame(data, SCHEMAS["form_posts"]))
+    got = sorted(tuple(r) for r in workflows.apply_posts(t, "u", "2026-07-01")
+                 .tables["experiment"].collect())
+
+    state = {row[0]: list(row) for row in STORED_EXPERIMENTS}
+    entities = {e for e, *_ in ENTITIES}
+    for route, actor, f in posts:
+        status = f["exstatus"]
+        if route == "add_experiment":
+            start, blank = as_date(f["startdate"]), trimmed(f["enddate"]) is None
+            end = as_date(f["enddate"])
+            if actor in entities and status in STATUSES and start and (blank or (end and end > start)):
+                new_id = max(state) + 1
+                state[new_id] = [new_id, actor, status, start, None if blank else end]
+            continue
+        exp = as_int(f["expid"])
+        if exp not in state or status not in STATUSES:
+            continue
+        if route == "approve_exp":
+            state[exp][2] = status
+            continue
+        blank, end, start = trimmed(f["enddate"]) is None, as_date(f["enddate"]), state[exp][3]
+        if state[exp][1] == actor and (blank or (end and (start is None or end > start))):
+            state[exp][2] = status
+            if not blank:
+                state[exp][4] = end
+    assert got == sorted(tuple(v) for v in state.values())
