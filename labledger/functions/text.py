@@ -84,3 +84,41 @@ def brace_list_items(c: Column) -> Column:
     """Items of a ``{"a", "b"}`` text as a string array; null if malformed."""
     return F.when(c.rlike(BRACE_LIST_RE),
                   F.regexp_extract_all(c, F.lit(r'"([^"]*)"'), 1))
+
+
+# ------------------------------------------------------------------ english
+
+def stem_terms(terms: list[str]) -> list[str]:
+    """Search terms as English lexemes: words, stop words dropped, stemmed."""
+    from labledger.functions.stemming import ENGLISH_STOP_WORDS, porter_stem
+    out: list[str] = []
+    for w in term_words(terms):
+        if w not in ENGLISH_STOP_WORDS and porter_stem(w) not in out:
+            out.append(porter_stem(w))
+    return out
+
+
+def _stem_udf():
+    from labledger.functions.stem_udf import stem_words
+    return stem_words
+
+
+def english_lexemes(df, text_col: str, key_cols: list[str], out_col: str = "lexemes"):
+    """Add sorted distinct English lexemes of ``text_col`` to every row.
+
+    Words are split out on the JVM, stop words dropped, and only the distinct
+    vocabulary goes through Python (a vectorized pandas UDF) to be stemmed;
+    the stems are joined back and regrouped per row.  ``key_cols`` must
+    identify a row.  A null text gives null lexemes.
+    """
+    from labledger.functions.stemming import ENGLISH_STOP_WORDS
+    tokens = (df.select(*key_cols, F.explode(words(F.col(text_col))).alias("_word"))
+              .where(~F.col("_word").isin(*ENGLISH_STOP_WORDS)))
+    vocabulary = tokens.select("_word").distinct()
+    stems = vocabulary.select("_word", _stem_udf()("_word").alias("_stem"))
+    per_row = (tokens.join(stems, "_word", "inner").groupBy(*key_cols)
+               .agg(F.array_sort(F.collect_set("_stem")).alias("_lex")))
+    out = df.join(per_row, key_cols, "left")
+    lex = (F.when(F.col(text_col).isNull(), F.lit(None).cast("array<string>"))
+            .otherwise(F.coalesce(F.col("_lex"), F.array().cast("array<string>"))))
+    return out.withColumn(out_col, lex).drop("_lex")

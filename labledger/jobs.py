@@ -28,6 +28,7 @@ CERTIFICATION_TERMS = ["HazardousMaterials", "Safety1"]
 APPROVER_LAST_NAME = "Vantor"
 ENTITY_ID = 1
 SUMMARY_TERMS = ["Freezer", "leaking"]
+STEMMED_SUMMARY_TERMS = ["freezers", "leaks"]
 # Days after which an open investigation is escalated.
 OVERDUE_DAYS = 30
 # Audit user and date recorded for extended laboratory registrations.
@@ -483,3 +484,9 @@ def overdue_investigations(spark: SparkSession, root: str) -> DataFrame:
 
 def inspector_activity(spark: SparkSession, root: str) -> DataFrame:
     return summaries.inspector_activity(load_tables(spark, root))
+
+
+def incident_summary_search_stemmed(spark: SparkSession, root: str) -> DataFrame:
+    """The summary search with English stop words and stems ("leaks" finds "leaking")."""
+    return lookups.incident_summary_search(load_tables(spark, root), STEMMED_SUMMARY_TERMS,
+                                           config="english")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labledger.functions.columns import full_name, struct_build
-from labledger.functions.text import contains_all_words
+from labledger.functions.text import contains_all_words, english_lexemes, stem_terms
 from labledger.plans.queues import latest_passing_dates
 
 Tables = Mapping[str, DataFrame]
@@ -146,8 +146,24 @@ def labs_with_all_lexemes(index: DataFrame, terms: list[str]) -> DataFrame:
             .where(F.col("_n") == len(wanted)).select("laboratoryid"))
 
 
-def incident_summary_search(t: Tables, terms: list[str]) -> DataFrame:
-    """Incidents whose summary holds every search word as a whole word."""
+def incident_summary_search(t: Tables, terms: list[str], config: str = "simple") -> DataFrame:
+    """Incidents whose summary holds every search word as a whole word.
+
+    ``config="simple"`` compares lower-cased words exactly; ``"english"``
+    also drops stop words and compares Porter stems, so "leaks" finds
+    "leaking".
+    """
+    if config == "english":
+        wanted = stem_terms(terms)
+        incidents = t["incident"].dropDuplicates(["incidentid"])
+        with_lex = english_lexemes(incidents, "incidentsummary", ["incidentid"])
+        hits = with_lex.where(F.lit(bool(wanted)) & F.forall(
+            F.array(*[F.lit(w) for w in wanted] or [F.lit("")]),
+            lambda w: F.array_contains("lexemes", w)))
+        return hits.select("incidentid", "laboratoryid", "incidentreporteddate",
+                           "incidenttype", "investigationstatus")
+    if config != "simple":
+        raise ValueError("config must be 'simple' or 'english'")
     hits = t["incident"].where(contains_all_words(F.col("incidentsummary"), terms))
     return (hits.dropDuplicates(["incidentid"])
             .select("incidentid", "laboratoryid", "incidentreporteddate",

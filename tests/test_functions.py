@@ -106,3 +106,58 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(utc_date("ts").alias("d")).first().d == dt.date(2026, 3, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_porter_stems():
+    from labledger.functions.stemming import porter_stem
+    examples = {"caresses": "caress", "ponies": "poni", "agreed": "agre", "motoring": "motor",
+                "hopping": "hop", "filing": "file", "happy": "happi", "relational": "relat",
+                "hopefulness": "hope", "adjustment": "adjust", "effective": "effect",
+                "controll": "control", "leaking": "leak", "generalizations": "gener", "ox": "ox"}
+    assert {w: porter_stem(w) for w in examples} == examples
+
+
+def test_english_search_matches_stems(spark):
+    from labledger.plans import lookups
+    from labledger.schemas import SCHEMAS
+    # Made-up incident summaries for the test.
+    rows = [(1, 5, dt.date(2026, 1, 1), dt.date(2026, 1, 1), 1, "spill", "The freezers were leaking.",
+             None, "open", dt.date(2026, 1, 2), None),
+            (2, 5, dt.date(2026, 1, 1), dt.date(2026, 1, 1), 1, "spill", "Freezer door open",
+             None, "open", dt.date(2026, 1, 2), None),
+            (3, 5, dt.date(2026, 1, 1), dt.date(2026, 1, 1), 1, "spill", None,
+             None, "open", dt.date(2026, 1, 2), None)]
+    t = {"incident": spark.createDataFrame(rows, SCHEMAS["incident"])}
+    found = lambda terms, cfg: sorted(r.incidentid for r in
+                                      lookups.incident_summary_search(t, terms, cfg).collect())
+    assert found(["freezer", "leaks"], "english") == [1]
+    assert found(["the", "freezer"], "english") == [1, 2]
+    assert found(["freezer", "leaks"], "simple") == []
+    assert found([], "english") == []
+
+
+def test_stemmed_search_equals_brute_force(spark):
+    import os
+
+    import pyarrow.parquet as pq
+    import regex
+
+    from labledger import jobs
+    from labledger.functions.stemming import ENGLISH_STOP_WORDS, porter_stem
+    from tests.conftest import sf_dir
+
+    root = sf_dir("sf0.01")
+    table = pq.read_table(os.path.join(root, "incident.parquet"),
+                          columns=["incidentid", "incidentsummary"]).to_pylist()
+    wanted = {porter_stem(w) for w in ["freezers", "leaks"]}
+    expected = set()
+    for row in table:
+        text = row["incidentsummary"]
+        if text is None:
+            continue
+        stems = {porter_stem(w) for w in regex.findall(r"[\p{L}\p{Nd}]+", text.lower())
+                 if w not in ENGLISH_STOP_WORDS}
+        if wanted <= stems:
+            expected.add(row["incidentid"])
+    got = {r.incidentid for r in jobs.incident_summary_search_stemmed(spark, root).collect()}
+    assert got == expected and expected
