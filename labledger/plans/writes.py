@@ -68,16 +68,32 @@ def _exists_before(since_col: str) -> Column:
     return F.col(since_col).isNotNull() & (F.col("post_id") > F.col(since_col))
 
 
-def _flag_ids(df: DataFrame, id_col: str, as_col: str, flag: str) -> DataFrame:
-    """Distinct non-null ids of a reference table, renamed and flagged."""
-    return (df.select(F.col(id_col).alias(as_col)).where(F.col(as_col).isNotNull())
-            .distinct().withColumn(flag, F.lit(True)))
+def _posted(posts: DataFrame, as_col: str, id_col: str) -> DataFrame:
+    """Distinct ids the posts name, under the reference table's column name."""
+    return (posts.select(F.col(as_col).alias(id_col)).where(F.col(id_col).isNotNull())
+            .distinct())
 
 
-def _rows_by_id(df: DataFrame, id_col: str, as_col: str, since_col: str,
+def _flag_ids(posts: DataFrame, df: DataFrame, id_col: str, as_col: str,
+              flag: str) -> DataFrame:
+    """The posted ids present in a reference table, renamed and flagged.
+
+    The table is first cut down to the posted ids (a semi join whose small
+    side is the posts), so a large table is never aggregated whole.
+    """
+    present = df.select(id_col).join(_posted(posts, as_col, id_col), id_col, "left_semi")
+    return (present.select(F.col(id_col).alias(as_col)).distinct()
+            .withColumn(flag, F.lit(True)))
+
+
+def _rows_by_id(posts: DataFrame, df: DataFrame, id_col: str, as_col: str, since_col: str,
                 **carry: str) -> DataFrame:
-    """One row per id: when it first exists and some of its (equal) values."""
-    return (with_since(df).groupBy(F.col(id_col).alias(as_col))
+    """Per posted id: when it first exists and some of its (equal) values.
+
+    Only the rows of ids the posts name are aggregated.
+    """
+    rows = with_since(df).join(_posted(posts, as_col, id_col), id_col, "left_semi")
+    return (rows.groupBy(F.col(id_col).alias(as_col))
             .agg(F.min(SINCE).alias(since_col),
                  *[F.any_value(src).alias(dst) for dst, src in carry.items()]))
 
@@ -111,7 +127,7 @@ def _append(table: str, stored: DataFrame, new_rows: DataFrame) -> DataFrame:
 def add_experiments(t: Tables) -> ChangeResult:
     """Register experiments posted by research entities, with new ids."""
     posts = route_posts(t, "add_experiment")
-    entities = _flag_ids(t["researchentity"], "entityid", "actor_id", "_entity_ok")
+    entities = _flag_ids(posts, t["researchentity"], "entityid", "actor_id", "_entity_ok")
     checked = posts.join(entities, "actor_id", "left")
     rule = first_failure([
         ("unknown_entity", F.col("_entity_ok")),
@@ -135,7 +151,7 @@ def add_experiments(t: Tables) -> ChangeResult:
 def experiment_update_changes(t: Tables) -> tuple[DataFrame, DataFrame]:
     """Valid owner updates (expid, post_id, status, end date) and rejects."""
     posts = route_posts(t, "update_experiment")
-    exps = _rows_by_id(t["experiment"], "experimentid", "expid", "_exp_since",
+    exps = _rows_by_id(posts, t["experiment"], "experimentid", "expid", "_exp_since",
                        _owner="entityid", _start="experimentstartdate")
     checked = posts.join(exps, "expid", "left")
     rule = first_failure([
@@ -155,7 +171,7 @@ def experiment_update_changes(t: Tables) -> tuple[DataFrame, DataFrame]:
 def experiment_decision_changes(t: Tables) -> tuple[DataFrame, DataFrame]:
     """Valid approve/decline posts, by id alone, as the approval handler takes them."""
     posts = route_posts(t, "approve_exp")
-    exps = _rows_by_id(t["experiment"], "experimentid", "expid", "_exp_since")
+    exps = _rows_by_id(posts, t["experiment"], "experimentid", "expid", "_exp_since")
     checked = posts.join(exps, "expid", "left")
     rule = first_failure([
         ("unknown_experiment", _exists_before("_exp_since")),
@@ -200,8 +216,8 @@ def decide_experiments_strict(t: Tables) -> ChangeResult:
     initiated, so later decisions on it are rejected as ``not_initiated``.
     """
     posts = route_posts(t, "approve_exp")
-    admins = _flag_ids(t["administrator"], "administratorid", "actor_id", "_admin_ok")
-    exps = _rows_by_id(t["experiment"], "experimentid", "expid", "_exp_since",
+    admins = _flag_ids(posts, t["administrator"], "administratorid", "actor_id", "_admin_ok")
+    exps = _rows_by_id(posts, t["experiment"], "experimentid", "expid", "_exp_since",
                        _status="experimentstatus")
     checked = posts.join(admins, "actor_id", "left").join(exps, "expid", "left")
     rule = first_failure([
@@ -231,7 +247,7 @@ def _level_ok(c: str, lo: int, hi: int) -> Column:
 def add_labs(t: Tables) -> ChangeResult:
     """Register laboratories posted by research entities, with new ids."""
     posts = route_posts(t, "add_lab")
-    entities = _flag_ids(t["researchentity"], "entityid", "actor_id", "_entity_ok")
+    entities = _flag_ids(posts, t["researchentity"], "entityid", "actor_id", "_entity_ok")
     checked = posts.join(entities, "actor_id", "left")
     rule = first_failure([
         ("unknown_entity", F.col("_entity_ok")),
@@ -250,7 +266,7 @@ def add_labs(t: Tables) -> ChangeResult:
 def update_labs(t: Tables) -> ChangeResult:
     """Apply owners' safety-level and managed-since changes where id and owner match."""
     posts = route_posts(t, "update_lab")
-    labs = _rows_by_id(t["laboratory"], "laboratoryid", "labid", "_lab_since",
+    labs = _rows_by_id(posts, t["laboratory"], "laboratoryid", "labid", "_lab_since",
                        _owner="managingentityid")
     checked = posts.join(labs, "labid", "left")
     rule = first_failure([
@@ -281,7 +297,7 @@ def audit_inserts(t: Tables, username: str, addedtime) -> ChangeResult:
     this route are audited.
     """
     posts = route_posts(t, "add_lab_extended")
-    entities = _flag_ids(t["researchentity"], "entityid", "actor_id", "_entity_ok")
+    entities = _flag_ids(posts, t["researchentity"], "entityid", "actor_id", "_entity_ok")
     checked = (posts.join(entities, "actor_id", "left")
                .withColumn("_schedule", brace_list_items(F.col("schedule"))))
     rule = first_failure([
@@ -330,8 +346,8 @@ def _existing_keys(inspections: DataFrame, wanted: DataFrame) -> DataFrame:
 def add_inspections(t: Tables) -> ChangeResult:
     """Append inspectors' reports unreviewed, so they enter the review queue."""
     posts = route_posts(t, "add_inspection")
-    labs = _rows_by_id(t["laboratory"], "laboratoryid", "labid", "_lab_since")
-    inspectors = _flag_ids(t["inspector"], "inspectorid", "actor_id", "_inspector_ok")
+    labs = _rows_by_id(posts, t["laboratory"], "laboratoryid", "labid", "_lab_since")
+    inspectors = _flag_ids(posts, t["inspector"], "inspectorid", "actor_id", "_inspector_ok")
     checked = posts.join(labs, "labid", "left").join(inspectors, "actor_id", "left")
     rule = first_failure([
         ("unknown_laboratory", _exists_before("_lab_since")),
@@ -363,7 +379,7 @@ def add_inspections(t: Tables) -> ChangeResult:
 def review_inspections(t: Tables) -> ChangeResult:
     """Record facilitator reviews; every row of a reviewed key takes the last reviewer."""
     posts = route_posts(t, "review_inspection")
-    facilitators = _flag_ids(t["facilitator"], "facilitatorid", "actor_id", "_fac_ok")
+    facilitators = _flag_ids(posts, t["facilitator"], "facilitatorid", "actor_id", "_fac_ok")
     keyed = _inspection_key_from_posts(posts, "inspectorid")
     existing = _existing_keys(t["laboratoryinspection"], keyed)
     checked = keyed.join(facilitators, "actor_id", "left").join(existing, INSPECTION_KEY, "left")
@@ -392,7 +408,7 @@ def add_incidents(t: Tables) -> ChangeResult:
     rejected.  The owner of the laboratory is not checked.
     """
     posts = route_posts(t, "add_incident")
-    labs = _rows_by_id(t["laboratory"], "laboratoryid", "labid", "_lab_since")
+    labs = _rows_by_id(posts, t["laboratory"], "laboratoryid", "labid", "_lab_since")
     checked = (posts.join(labs, "labid", "left")
                .withColumn("_today", utc_date("posted_at")))
     rule = first_failure([
@@ -423,8 +439,8 @@ def add_incidents(t: Tables) -> ChangeResult:
 
 def incident_assignment_changes(t: Tables) -> tuple[DataFrame, DataFrame]:
     posts = route_posts(t, "assign_investigation")
-    facilitators = _flag_ids(t["facilitator"], "facilitatorid", "actor_id", "_fac_ok")
-    incidents = _rows_by_id(t["incident"], "incidentid", "incid", "_inc_since",
+    facilitators = _flag_ids(posts, t["facilitator"], "facilitatorid", "actor_id", "_fac_ok")
+    incidents = _rows_by_id(posts, t["incident"], "incidentid", "incid", "_inc_since",
                             _reported="incidentreporteddate")
     checked = posts.join(facilitators, "actor_id", "left").join(incidents, "incid", "left")
     rule = first_failure([
@@ -439,7 +455,7 @@ def incident_assignment_changes(t: Tables) -> tuple[DataFrame, DataFrame]:
 
 def incident_closure_changes(t: Tables) -> tuple[DataFrame, DataFrame]:
     posts = route_posts(t, "close_investigation")
-    incidents = _rows_by_id(t["incident"], "incidentid", "incid", "_inc_since")
+    incidents = _rows_by_id(posts, t["incident"], "incidentid", "incid", "_inc_since")
     checked = posts.join(incidents, "incid", "left")
     rule = first_failure([
         ("unknown_incident", _exists_before("_inc_since")),
