@@ -2,8 +2,9 @@
 
 A global ``row_number()`` window runs in a single task, and
 ``monotonically_increasing_id`` is neither dense nor small.  Instead rows are
-range-partitioned on the order, numbered within each partition, written once (so the numbering cannot change on recomputation), and shifted by the
-row counts of the partitions before them.  The offset table has one row per
+range-partitioned on the order, numbered within each partition, written once
+(so the numbering cannot change on recomputation), and shifted by the row
+counts of the partitions before them.  The offset table has one row per
 partition, so broadcasting it is safe at any data size.
 """
 

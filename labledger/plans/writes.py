@@ -101,8 +101,9 @@ def _rows_by_id(posts: DataFrame, df: DataFrame, id_col: str, as_col: str, since
 def _split(validated: DataFrame, rule: Column) -> tuple[DataFrame, DataFrame]:
     """Accepted and rejected posts of a validated batch.
 
-    The batch is written once to the shared folder and read back, so the accepted rows, the rejects and any later key checks all
-    read the same rows instead of re-running the validation joins.
+    The batch is written once to the shared folder and read back, so the
+    accepted rows, the rejects and any later key checks all read the same
+    rows instead of re-running the validation joins.
     """
     checked = materialize(validated.withColumn("rule", rule), "validated-posts")
     ok = checked.where(F.col("rule").isNull()).drop("rule")
