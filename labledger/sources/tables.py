@@ -44,11 +44,16 @@ class Tables(Mapping[str, DataFrame]):
             self._frames[name] = scan_table(self.spark, self.root, name)
         return self._frames[name]
 
+    def _names(self) -> list[str]:
+        if self.root is None:
+            return list(self._frames)
+        return list(dict.fromkeys([*SCHEMAS, *self._frames]))
+
     def __iter__(self) -> Iterator[str]:
-        return iter(SCHEMAS)
+        return iter(self._names())
 
     def __len__(self) -> int:
-        return len(SCHEMAS)
+        return len(self._names())
 
     def with_tables(self, **frames: DataFrame) -> "Tables":
         merged = dict(self._frames)
