@@ -258,3 +258,28 @@ def test_experiment_routes_match_sequential_model(spark, posts):
             if not blank:
                 state[exp][4] = end
     assert got == sorted(tuple(v) for v in state.values())
+
+
+def test_date_and_number_parsing_grid(spark):
+    from labledger.functions.columns import parse_date, parse_int
+    years = ["2026", "2024", "2023", "0999", "12026", "26"]
+    months = ["1", "01", "2", "02", "12", "13", "0", "00", "001"]
+    days = ["1", "01", "28", "29", "30", "31", "32", "0"]
+    texts = []
+    for y in years:
+        for m in months:
+            for d in days:
+                texts += [f"{y}-{m}-{d}", f"{m}/{d}/{y}", f" {m}/{d}/{y} ", f"{y}/{m}/{d}"]
+    texts += ["", " ", None, "2026-01-05T00:00", "+2026-01-05"]
+    numbers = ["0", "-0", "+7", " 12 ", "1e3", "0x10", "2147483647", "2147483648", "-2147483648",
+               "", None, "٣"]
+    df = spark.createDataFrame([(v,) for v in texts], "v string")
+    got = {r.v: r.d for r in df.select("v", parse_date("v").alias("d")).collect()}
+    assert got == {v: as_date(v) for v in texts}
+    df = spark.createDataFrame([(v,) for v in numbers], "v string")
+    got = {r.v: r.i for r in df.select("v", parse_int("v").alias("i")).collect()}
+    want = {}
+    for v in numbers:
+        n = as_int(v)
+        want[v] = n if n is not None and -2 ** 31 <= n < 2 ** 31 else None
+    assert got == want
