@@ -31,6 +31,8 @@ GENERATED_STATUSES = ["closed", "design", "in-progress", "initiated"]
 GENERATED_SCHEDULE = ["January", "March", "June", "September"]
 INVESTIGATION_OUTCOMES = ["open", "closed"]
 ATTEMPTS_PER_BLOCK = 8
+# Blocks of redraws after which a row still without valid dates is an error.
+MAX_REDRAW_BLOCKS = 64
 
 
 def _date(d) -> Column:
@@ -88,6 +90,9 @@ def generate_experiments(spark: SparkSession, t: Tables, seed: int, as_of) -> Da
     dated = kept.withColumn("_dates", _first_valid_dates(kept, seed, as_of, block))
     while not dated.where(F.col("_dates").isNull()).isEmpty():
         block += 1
+        if block >= MAX_REDRAW_BLOCKS:
+            raise RuntimeError("no valid start and closing dates after "
+                               f"{block * ATTEMPTS_PER_BLOCK} draws")
         done = dated.where(F.col("_dates").isNotNull())
         redo = dated.where(F.col("_dates").isNull()).drop("_dates")
         dated = done.unionByName(
