@@ -27,6 +27,9 @@ SKEW_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    # Small scan splits give many map tasks, the boundaries a hot partition splits on.
+    "spark.sql.files.maxPartitionBytes": "32k",
+    "spark.sql.files.openCostInBytes": "1k",
 }
 
 
@@ -42,7 +45,7 @@ def skewed_folder():
             extra = extra.set_column(extra.schema.get_field_index("laboratoryid"), "laboratoryid",
                                      pa.array([hot.as_py()] * extra.num_rows, pa.int64()))
             table = pa.concat_tables([table, extra])
-        pq.write_table(table, os.path.join(folder, name))
+        pq.write_table(table, os.path.join(folder, name), row_group_size=500)
     return folder
 
 
