@@ -15,6 +15,7 @@ as a group:
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -88,9 +89,14 @@ def sample_distinct_pairs(spark: SparkSession, left: DataFrame, left_col: str,
     joined or sorted over the whole product: the pair numbers map back to
     ids by two equi-joins on dense indexes.
     """
-    lidx = dense_index(left, left_col, "_li")
-    ridx = dense_index(right, right_col, "_ri")
-    nl, nr = lidx.count(), ridx.count()
+    def indexed(df, col, name):
+        idx = dense_index(df, col, name)
+        return idx, idx.count()
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        lf = pool.submit(indexed, left, left_col, "_li")
+        rf = pool.submit(indexed, right, right_col, "_ri")
+        (lidx, nl), (ridx, nr) = lf.result(), rf.result()
     total = nl * nr
     want = min(n, total)
     if want <= 0:

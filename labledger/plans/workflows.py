@@ -53,8 +53,10 @@ def incidents_after_posts(t: Tables) -> DataFrame:
     """Incidents after posted reports, assignments and closures, in arrival order."""
     added = writes.add_incidents(t)
     t2 = replace(t, incident=added.table)
-    assignments, _ = writes.incident_assignment_changes(t2)
-    closures, _ = writes.incident_closure_changes(t2)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        assign_f = pool.submit(writes.incident_assignment_changes, t2)
+        close_f = pool.submit(writes.incident_closure_changes, t2)
+        (assignments, _), (closures, _) = assign_f.result(), close_f.result()
     return writes.apply_incident_changes(added.table, assignments, closures)
 
 
