@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labledger.llm import tokens, warc
+from labledger.llm import decontaminate, embeddings, language_model, minhash, tokens, warc
 from labledger.session import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -25,6 +25,24 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
         "record_type", "refers_to")
 
 
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Find benchmark items in all documents."""
+    return decontaminate.benchmark_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark")) \
+        .withColumnRenamed("id", "doc_id")
+
+
+def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Link all embeddings of nearly the same direction and group them."""
+    return embeddings.near_vectors(_table(spark, root, "embeddings")).select(
+        F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), "kept")
+
+
+def near_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents that share most of their word pairs."""
+    return minhash.near_documents(_table(spark, root, "documents"), size=2).select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")
+
+
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token ids and sum up each as read back from the files."""
     files = tokens.write_token_files(_table(spark, root, "documents"), new_run_dir(spark, "token-ids"),
@@ -32,3 +50,11 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     return tokens.read_token_files(files).select(
         F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents by a language model of nine tenths of them."""
+    train = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
+    return language_model.score_texts(_table(spark, root, "documents"), train).select(
+        F.col("id").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens", "n_known",
+        "train_tokens", "base_score", "score")
