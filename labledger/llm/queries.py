@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labledger.llm import decontaminate, embeddings, language_model, minhash, tokens, warc
+from labledger.llm import (decontaminate, embeddings, hilbert, language_model, minhash, mixing,
+                           personal_data, tokens, warc)
 from labledger.session import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -58,3 +59,37 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     return language_model.score_texts(_table(spark, root, "documents"), train).select(
         F.col("id").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens", "n_known",
         "train_tokens", "base_score", "score")
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Mix all documents to the sources' default weights, and show what each contributes."""
+    return mixing.mix_sources(_table(spark, root, "documents")).select(
+        "doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"),
+        F.col("mix_target").alias("target"), (F.col("mix_size") * F.col("mix_copies")).alias("taken"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Cut all documents into 16 shards that suit filters on source, language and length."""
+    text = F.coalesce("text", F.lit(""))
+    placed = hilbert.hilbert_shards(_table(spark, root, "documents"), ["source", "lang", "n_chars"], 16,
+                                    ties=[F.xxhash64("text"), "doc_id"])
+    return placed.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+                         F.crc32(F.encode(text, "utf-8")).alias("text_crc32"), F.lit("rows").alias("law"),
+                         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _span_list(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Find personal data in all documents, and count each fixed form."""
+    found = personal_data.find_personal_data(_table(spark, root, "documents"))
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+    every = F.array_sort(F.concat("spans", "found"), lambda a, b: F.when(a["kind"] == b["kind"], a["start"] - b["start"])
+                         .otherwise(F.array_position(kinds, a["kind"]) - F.array_position(kinds, b["kind"])).cast("int"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *[F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}")
+          for k in personal_data.KINDS],
+        F.sha2(_span_list(F.col("spans")), 256).alias("base_sha256"), _span_list(every).alias("spans"))
