@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labledger.llm import (decontaminate, embeddings, hilbert, language_model, minhash, mixing,
-                           personal_data, tokens, warc)
+                           personal_data, quality, tokens, warc)
 from labledger.session import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -93,3 +93,12 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
         *[F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}")
           for k in personal_data.KINDS],
         F.sha2(_span_list(F.col("spans")), 256).alias("base_sha256"), _span_list(every).alias("spans"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents' quality, learning from labels outside a held-out quarter."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = _table(spark, root, "documents")
+    model = quality.fit(docs, _table(spark, root, "labels").where(~held_out))
+    return quality.score_quality(docs, model, ["doc_id"]).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.GOOD).cast("int").alias("predicted"))
