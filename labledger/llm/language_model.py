@@ -25,7 +25,7 @@ from labledger.llm.words import mix, slices, split_words
 from labledger.session import materialize
 
 #: Text of a block, and texts in it.
-BLOCK_BYTES, BLOCK_DOCS = 8 << 20, 20_000
+BLOCK_BYTES, BLOCK_DOCS = 5 << 20, 20_000
 #: Added to each word's count.
 ADDED = 0.1
 #: Weight of the shorter context, in observations of the longer one.
@@ -35,7 +35,7 @@ END = np.uint64(0x5DEECE66D1234567)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in batches:
         for i, j in slices(batch.column("text"), BLOCK_DOCS, BLOCK_BYTES):
             sink = pa.BufferOutputStream()
@@ -53,7 +53,8 @@ class Sequences:
     """
 
     def __init__(self, packed: bytes, order: int):
-        self.docs = pa.ipc.open_stream(packed).read_all().combine_chunks()
+        self.docs = pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)) \
+            .read_all().combine_chunks()
         n = self.docs.num_rows
         words = split_words(self.docs.column("text"))
         counts = np.bincount(words.doc, minlength=n)
@@ -91,8 +92,8 @@ class Sequences:
 def _count(batches: Iterator[pa.RecordBatch], order: int, shift: int) -> Iterator[pa.RecordBatch]:
     """Each block's n-grams with their training counts, cut into ranges of keys."""
     for batch in batches:
-        for block, texts in zip(batch.column("block").to_pylist(), batch.column("texts").to_pylist()):
-            found = Sequences(texts, order)
+        for block, texts in zip(batch.column("block").to_pylist(), batch.column("texts")):
+            found = Sequences(texts.as_py(), order)
             counts = found.training_counts()
             ranges = (found.keys >> np.uint64(shift)).astype(np.int64) if shift < 64 else np.zeros(len(counts), np.int64)
             cuts = np.flatnonzero(np.diff(ranges, prepend=-1))
@@ -103,24 +104,26 @@ def _count(batches: Iterator[pa.RecordBatch], order: int, shift: int) -> Iterato
                                   names=["block", "range", "keys", "counts"])
 
 
-def _total(table: pa.Table) -> pa.Table:
-    """Corpus counts for one range of keys, returned to every block that asked."""
-    raw = table.column("keys").to_pylist()
-    keys = np.frombuffer(b"".join(raw), np.uint64)
-    counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32)
-    unique, place = np.unique(keys, return_inverse=True)
-    totals = np.bincount(place, counts, len(unique)).astype(np.uint64)
-    single = (unique & np.uint64(3)) == 1
-    each = totals[place]
-    sizes = np.array([len(x) // 8 for x in raw])
-    ends = np.cumsum(sizes)
-    n = table.num_rows
-    first = np.arange(n) == 0
-    return pa.table({
-        "block": table.column("block"), "range": table.column("range"),
-        "totals": pa.array([each[a:b].tobytes() for a, b in zip(ends - sizes, ends)], pa.binary()),
-        "tokens": pa.array(np.where(first, int(totals[single].sum()), 0)),
-        "vocabulary": pa.array(np.where(first, int((totals[single] > 0).sum()), 0))})
+def _total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Corpus counts for each range of keys, returned to every block that asked."""
+    for batch in batches:
+        for number, asked in zip(batch.column("range").to_pylist(), batch.column("asked")):
+            asked = asked.as_py()
+            keys = np.frombuffer(b"".join(x["keys"] for x in asked), np.uint64)
+            counts = np.frombuffer(b"".join(x["counts"] for x in asked), np.uint32)
+            unique, place = np.unique(keys, return_inverse=True)
+            totals = np.bincount(place, counts, len(unique)).astype(np.uint64)
+            single = (unique & np.uint64(3)) == 1
+            each = totals[place]
+            sizes = np.array([len(x["keys"]) // 8 for x in asked])
+            ends = np.cumsum(sizes)
+            first = np.arange(len(asked)) == 0
+            yield pa.record_batch(
+                [pa.array([x["block"] for x in asked]), pa.array(np.full(len(asked), number)),
+                 pa.array([each[a:b].tobytes() for a, b in zip(ends - sizes, ends)], pa.binary()),
+                 pa.array(np.where(first, int(totals[single].sum()), 0)),
+                 pa.array(np.where(first, int((totals[single] > 0).sum()), 0))],
+                names=["block", "range", "totals", "tokens", "vocabulary"])
 
 
 def read_through(counts: list[np.ndarray], tokens: int, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,9 +147,12 @@ def read_through(counts: list[np.ndarray], tokens: int, vocabulary: int) -> tupl
 
 def _score(batches: Iterator[pa.RecordBatch], order: int, tokens: int, vocabulary: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for texts, parts in zip(batch.column("texts").to_pylist(), batch.column("parts").to_pylist()):
-            found = Sequences(texts, order)
-            totals = np.frombuffer(b"".join(x["totals"] for x in sorted(parts, key=lambda x: x["range"])), np.uint64)
+        # One block at a time is unpacked, however many a batch holds.
+        for texts, parts in zip(batch.column("texts"), batch.column("parts")):
+            found = Sequences(texts.as_py(), order)
+            parts = sorted(parts.as_py(), key=lambda x: x["range"])
+            totals = np.frombuffer(b"".join(x["totals"] for x in parts), np.uint64)
+            del parts
             counts = found.spread(totals.astype(np.float64))
             base, full = read_through(counts, tokens, vocabulary)
             n = found.docs.num_rows
@@ -182,7 +188,8 @@ def score_texts(docs: DataFrame, train: Column, order: int = 2,
     bits = max(0, blocks.count() - 1).bit_length()
     asked = blocks.select("block", "texts").mapInArrow(
         partial(_count, order=order, shift=64 - bits), "block long, range long, keys binary, counts binary")
-    totals = materialize(asked.groupBy("range").applyInArrow(
+    ranges = asked.groupBy("range").agg(F.collect_list(F.struct("block", "keys", "counts")).alias("asked"))
+    totals = materialize(ranges.mapInArrow(
         _total, "block long, range long, totals binary, tokens long, vocabulary long"), "automaton")
     seen = totals.agg(F.sum("tokens"), F.sum("vocabulary")).first()
     parts = totals.groupBy("block").agg(F.collect_list(F.struct("range", "totals")).alias("parts"))
