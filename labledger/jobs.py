@@ -18,7 +18,7 @@ from labledger.plans import checks, lookups, posts, queues, summaries, synth, wo
 from labledger.schemas import SCHEMAS
 from labledger.session import materialize, new_run_dir
 from labledger.sources.store import Store, open_store
-from labledger.sources.tables import load_tables
+from labledger.sources.tables import load_tables, stream_path
 from labledger.streaming import incident_queue, posts as post_streams
 
 # Report parameters used by the dashboards.
@@ -426,9 +426,8 @@ def audit_insert_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the posts, inserting and auditing extended registrations per batch."""
     store = _new_store(spark, root)
     query = post_streams.run_post_stream(
-        spark, root, store, new_run_dir(spark, "audit-stream-checkpoint"),
-        post_streams.audit_batch_handler(store, AUDIT_USER, AUDIT_DATE),
-        file_glob="form_posts.parquet")
+        spark, stream_path(root, "form_posts"), store, new_run_dir(spark, "audit-stream-checkpoint"),
+        post_streams.audit_batch_handler(store, AUDIT_USER, AUDIT_DATE))
     query.awaitTermination()
     return store.read("laboratory_audit")
 
@@ -437,9 +436,8 @@ def form_post_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the posts through the whole write job; return the store's tables' sizes."""
     store = _new_store(spark, root)
     query = post_streams.run_post_stream(
-        spark, root, store, new_run_dir(spark, "post-stream-checkpoint"),
-        post_streams.form_post_batch_handler(store, AUDIT_USER, AUDIT_DATE),
-        file_glob="form_posts.parquet")
+        spark, stream_path(root, "form_posts"), store, new_run_dir(spark, "post-stream-checkpoint"),
+        post_streams.form_post_batch_handler(store, AUDIT_USER, AUDIT_DATE))
     query.awaitTermination()
     return store_summary(store)
 
@@ -458,8 +456,8 @@ def open_incident_queue_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream incident rows into the open-incident queue; return the queue."""
     sink = new_run_dir(spark, "incident-queue")
     query = incident_queue.run_open_incident_queue(
-        spark, root, load_tables(spark, root), sink,
-        new_run_dir(spark, "incident-queue-checkpoint"), file_glob="incident.parquet")
+        spark, stream_path(root, "incident"), load_tables(spark, root), sink,
+        new_run_dir(spark, "incident-queue-checkpoint"))
     query.awaitTermination()
     return spark.read.parquet(sink)
 

@@ -230,7 +230,7 @@ def table_frames(batch: PostBatch, store: Store | None = None,
 
 def publish_posts(store: Store, batch: PostBatch, batch_id: int,
                   extra: dict[str, tuple[str, DataFrame]] | None = None,
-                  max_deltas: int = MAX_DELTAS) -> None:
+                  max_deltas: int = MAX_DELTAS, source: str | None = None) -> None:
     """Publish new tables, appended rows, audit rows and rejects together."""
     frames = table_frames(batch, store, max_deltas)
     frames.update({name: ("append", df) for name, df in batch.appended.items()})
@@ -238,4 +238,4 @@ def publish_posts(store: Store, batch: PostBatch, batch_id: int,
     frames["rejected_posts"] = ("append", batch.rejected.withColumn(
         "batch_id", F.lit(batch_id).cast("long")))
     frames.update(extra or {})
-    store.publish(batch_id, frames)
+    store.publish(batch_id, frames, source)

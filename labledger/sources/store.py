@@ -35,6 +35,7 @@ MANIFEST_SCHEMA = StructType([
     StructField("kind", StringType()),
     StructField("path", StringType()),
     StructField("published_at", TimestampType()),
+    StructField("source", StringType()),
 ])
 
 
@@ -44,6 +45,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._manifest: list[tuple] | None = [] if fresh else None
+        self._sources: set[str] = set()
 
     @property
     def manifest_path(self) -> str:
@@ -67,16 +69,22 @@ class Store:
     def _read_manifest(self) -> list[tuple]:
         try:
             df = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-            rows = df.select("batch_id", "name", "kind", "path").collect()
+            rows = df.select("batch_id", "name", "kind", "path", "source").collect()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return []
             raise
+        self._sources = {r.source for r in rows if r.source}
         return sorted((r.batch_id, r.name, r.kind, r.path) for r in rows)
 
     def is_published(self, batch_id: int) -> bool:
         return any(b == batch_id for b, *_ in self.manifest())
 
+    def is_handled(self, source: str) -> bool:
+        """Whether what ``source`` names, such as a stream's micro-batch, was published."""
+        self.manifest()
+        return source in self._sources
+
     def next_batch_id(self) -> int:
         ids = [b for b, *_ in self.manifest()]
         return (max(ids) + 1) if ids else 0
@@ -85,9 +93,12 @@ class Store:
         """Start the store from tables in ``source_root`` (read in place)."""
         self._record(0, [(n, "snapshot", table_path(source_root, n)) for n in names])
 
-    def publish(self, batch_id: int, frames: dict[str, tuple[str, DataFrame]]) -> None:
+    def publish(self, batch_id: int, frames: dict[str, tuple[str, DataFrame]],
+                source: str | None = None) -> None:
         """Write each (kind, DataFrame) under the batch, then record them all.
 
+        ``source`` names where the batch came from, for ``is_handled``.
+
         The folders are written as concurrent Spark jobs; the manifest rows
         are written only after every folder is complete.
         """
@@ -102,15 +113,16 @@ class Store:
 
         with ThreadPoolExecutor(max_workers=max(1, min(8, len(frames)))) as pool:
             list(pool.map(write, zip(frames.values(), entries)))
-        self._record(batch_id, entries)
+        self._record(batch_id, entries, source)
 
-    def _record(self, batch_id: int, entries: list[tuple[str, str, str]]) -> None:
+    def _record(self, batch_id: int, entries: list[tuple[str, str, str]], source: str | None = None) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(batch_id, n, k, p, now) for n, k, p in entries]
+        rows = [(batch_id, n, k, p, now, source) for n, k, p in entries]
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self.manifest_path))
         if self._manifest is not None:
             self._manifest = sorted(self._manifest + [r[:4] for r in rows])
+            self._sources |= {source} if source else set()
 
     def entries(self, name: str) -> list[tuple[str, str]]:
         """(kind, folder) entries making up the current state of ``name``."""

@@ -13,6 +13,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """A table's path for streaming reads.
+
+    A stream takes a folder of files or a pattern, but no single file; this
+    pattern matches the table alone, whichever of the two it is.
+    """
+    return table_path(root, name)[:-1] + "[t]"
+
+
 def scan_table(spark: SparkSession, root: str, name: str,
                columns: list[str] | None = None) -> DataFrame:
     """Read one table with its declared schema (no inference).

@@ -1,11 +1,12 @@
 """The open-incident queue kept current as incident rows arrive.
 
 Incident rows stream in as Parquet files; laboratories and owners are
-static.  Open or unstatused rows are de-duplicated by incident id in the
-streaming state store (rows sharing an id are copies, so the first one
-stands for all), joined to the static owner table and appended to a Parquet
-sink.  The sink's commit log and the query checkpoint make a restarted
-query continue where it stopped, with no row lost or written twice.
+static.  Each micro-batch keeps its open or unstatused rows once per incident
+id, drops those the queue already holds, joins the owners and appends the
+rest.  Rows sharing an id are copies with the same report date, so only the
+queue's rows of the batch's dates are looked at and no state is kept.  The
+checkpoint makes a restarted query continue where it stopped; a micro-batch
+that runs twice finds its own rows in the queue and adds none.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labledger.plans.queues import INCIDENT_QUEUE_COLUMNS, is_open, labs_with_owner
@@ -28,7 +30,7 @@ def incident_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.pa
 
 
 def open_incident_queue_updates(incidents: DataFrame, t: Mapping[str, DataFrame]) -> DataFrame:
-    """New queue rows from a stream of incident rows (static owners from ``t``)."""
+    """Queue rows of some incident rows, once per incident (owners from ``t``)."""
     owners = labs_with_owner(t["laboratory"].select("laboratoryid", "managingentityid"), t)
     fresh = incidents.where(is_open()).dropDuplicates(["incidentid"])
     return (fresh.join(owners.select("laboratoryid", "entityname"), "laboratoryid", "inner")
@@ -40,8 +42,19 @@ def run_open_incident_queue(spark: SparkSession, source_dir: str, t: Mapping[str
                             max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
     stream = incident_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    writer = (open_incident_queue_updates(stream, t).writeStream
-              .format("parquet").outputMode("append")
-              .option("path", sink).option("checkpointLocation", checkpoint))
+    empty = open_incident_queue_updates(spark.createDataFrame([], SCHEMAS["incident"]), t)
+    # An empty first file, so that the queue can be read before it has rows.
+    empty.write.mode("append").parquet(sink)
+
+    def add(batch: DataFrame, _: int) -> None:
+        span = batch.agg(F.min("incidentreporteddate"), F.max("incidentreporteddate")).first()
+        if span[0] is None:
+            return
+        queued = (spark.read.schema(empty.schema).parquet(sink)
+                  .where(F.col("incidentreporteddate").between(*span)).select("incidentid"))
+        fresh = open_incident_queue_updates(batch, t).join(queued, "incidentid", "left_anti")
+        fresh.write.mode("append").parquet(sink)
+
+    writer = stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

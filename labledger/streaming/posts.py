@@ -4,10 +4,11 @@ Posts are read with Structured Streaming and each micro-batch is handled in
 ``foreachBatch``: the batch's posts not seen before are validated and
 applied against the store's current tables, and the new tables, audit rows,
 rejects and the ids of the posts handled are published in one manifest
-entry under the micro-batch's id.  A restarted query resumes from its
-checkpoint; a micro-batch replayed after a failure finds its id already
-published and adds nothing, and a post delivered again in a later batch is
-dropped because its id is already recorded.
+entry that names the stream and micro-batch.  A restarted query resumes from
+its checkpoint; a micro-batch replayed after a failure finds itself published
+and adds nothing, whatever other batches the store has taken since.  A post
+delivered again in a later batch, or to a new stream, is dropped because its
+id is already recorded.
 
 Ids of inserted rows continue from the current maximum in arrival order;
 they equal a whole-table run when posts arrive in post_id order.
@@ -42,28 +43,30 @@ def post_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parque
 def unseen_posts(store: Store, batch: DataFrame) -> DataFrame:
     """The batch's posts whose ids were not handled by an earlier batch.
 
-    The recorded ids are first cut down to this batch's ids (the batch is the
-    small side), so the growing record is never shuffled whole.
+    A post keeps its time when it is delivered again, so only the record of the
+    batch's own span of time is read, cut down to the batch's ids.
     """
-    if not store.paths(PROCESSED):
+    span = batch.agg(F.min("posted_at"), F.max("posted_at")).first()
+    if not store.paths(PROCESSED) or span[0] is None:
         return batch
     ids = batch.select("post_id").distinct()
-    seen = store.read(PROCESSED).select("post_id").join(ids, "post_id", "left_semi").distinct()
+    seen = store.read(PROCESSED).where(F.col("posted_at").between(*span)).select("post_id").join(ids, "post_id", "left_semi").distinct()
     return batch.join(seen, "post_id", "left_anti")
 
 
 def _handled_ids(posts: DataFrame, batch_id: int) -> DataFrame:
-    return (posts.select("post_id").distinct()
+    return (posts.select("post_id", "posted_at").distinct()
             .withColumn("batch_id", F.lit(batch_id).cast("long")))
 
 
-def audit_batch_handler(store: Store, username: str, addedtime) -> Callable[[DataFrame, int], None]:
+def audit_batch_handler(store: Store, username: str, addedtime) -> Callable[..., None]:
     """foreachBatch function: insert and audit extended laboratory registrations."""
 
-    def handle(batch: DataFrame, micro_batch_id: int) -> None:
-        batch_id = micro_batch_id + 1  # batch 0 is the store's starting state
-        if store.is_published(batch_id):
+    def handle(batch: DataFrame, micro_batch_id: int, stream: str = "posts") -> None:
+        source = f"{stream}#{micro_batch_id}"
+        if store.is_handled(source):
             return
+        batch_id = store.next_batch_id()
         posts = unseen_posts(store, batch.where(F.col("route") == "add_lab_extended"))
         posts = materialize(posts, "stream-posts")
         t = store.tables().with_tables(form_posts=posts)
@@ -76,35 +79,37 @@ def audit_batch_handler(store: Store, username: str, addedtime) -> Callable[[Dat
             "rejected_posts": ("append", result.rejected.withColumn(
                 "batch_id", F.lit(batch_id).cast("long"))),
             PROCESSED: ("append", _handled_ids(posts, batch_id)),
-        })
+        }, source)
 
     return handle
 
 
 def form_post_batch_handler(store: Store, username: str,
-                            addedtime) -> Callable[[DataFrame, int], None]:
+                            addedtime) -> Callable[..., None]:
     """foreachBatch function: the whole write job over one batch of posts."""
 
-    def handle(batch: DataFrame, micro_batch_id: int) -> None:
-        batch_id = micro_batch_id + 1
-        if store.is_published(batch_id):
+    def handle(batch: DataFrame, micro_batch_id: int, stream: str = "posts") -> None:
+        source = f"{stream}#{micro_batch_id}"
+        if store.is_handled(source):
             return
+        batch_id = store.next_batch_id()
         posts = materialize(unseen_posts(store, batch), "stream-posts")
         t = store.tables().with_tables(form_posts=posts)
         applied = workflows.apply_posts(t, username, addedtime)
         workflows.publish_posts(store, applied, batch_id,
-                                extra={PROCESSED: ("append", _handled_ids(posts, batch_id))})
+                                extra={PROCESSED: ("append", _handled_ids(posts, batch_id))},
+                                source=source)
 
     return handle
 
 
 def run_post_stream(spark: SparkSession, source_dir: str, store: Store, checkpoint: str,
-                    handler: Callable[[DataFrame, int], None], file_glob: str = "*.parquet",
+                    handler: Callable[..., None], file_glob: str = "*.parquet",
                     max_files_per_trigger: int | None = None,
                     available_now: bool = True) -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops once caught up."""
     writer = (post_stream(spark, source_dir, file_glob, max_files_per_trigger)
-              .writeStream.foreachBatch(handler)
+              .writeStream.foreachBatch(lambda batch, number: handler(batch, number, checkpoint))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
