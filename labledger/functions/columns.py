@@ -9,9 +9,9 @@ ColumnOrName = Column | str
 
 # Accepted written date forms: ISO year-month-day with two-digit month and
 # day, or month/day/year with one- or two-digit month and day.
-ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-US_DATE_RE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-INTEGER_RE = r"^[+-]?[0-9]+$"
+ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+US_DATE_RE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: ColumnOrName) -> Column:

@@ -6,9 +6,9 @@ like a multi-row SQL statement they fail as a whole by default
 (``on_violation="fail"``), or split off the bad rows with the rules they
 break (``"reject"``).  Checked rules: required columns, value lists, ranges,
 lengths, date orders, primary keys against the stored rows and within the
-batch, and references to parent tables when those are given.  Once a
-store has recorded which date-order rules were adopted (``plans.checks``),
-inserts into it enforce only those; before that, all of them.
+batch, and references to parent tables when those are given.  All date orders
+bind every insert and update: checking stored rows against one of them
+(``plans.checks``) never takes it away.
 """
 
 from __future__ import annotations
@@ -46,20 +46,8 @@ class RuleViolation(ValueError):
         super().__init__(f"{table}: rows break rules {counts}")
 
 
-def adopted_date_rules(store: Store, table: str) -> set[str] | None:
-    """Date rules recorded as adopted for ``table``; None if none were ever recorded."""
-    if not store.paths("table_rules"):
-        return None
-    rows = store.read("table_rules").where(F.col("table_name") == table).select("rule").collect()
-    return {r.rule for r in rows}
-
-
-def row_checks(table: str, date_rules: set[str] | None = None) -> list[tuple[str, Column]]:
-    """(rule, broken) for every rule decidable from the row alone.
-
-    ``date_rules`` limits the date-order rules to those adopted for the
-    table; None applies them all.
-    """
+def row_checks(table: str) -> list[tuple[str, Column]]:
+    """(rule, broken) for every rule decidable from the row alone."""
     cols = set(SCHEMAS[table].names)
     checks = [(f"not_null:{c}", F.col(c).isNull()) for c in required_columns(table)]
     for t, c, values in DOMAINS:
@@ -72,19 +60,23 @@ def row_checks(table: str, date_rules: set[str] | None = None) -> list[tuple[str
     for c, n in LENGTHS.get(table, {}).items():
         checks.append((f"length:{c}", text_length(c) > F.lit(n)))
     for rule, t, _, earlier, later in DATE_ORDERS:
-        if t == table and {earlier, later} <= cols and (date_rules is None or rule in date_rules):
+        if t == table and {earlier, later} <= cols:
             checks.append((rule, order_broken(earlier, later)))
     return checks
 
 
 def check_rows(table: str, rows: DataFrame, stored: DataFrame | None = None,
                parents: Mapping[str, DataFrame] | None = None,
-               date_rules: set[str] | None = None) -> DataFrame:
-    """``rows`` with an array column ``_rules`` naming every rule each row breaks."""
+               changed: set[str] | None = None) -> DataFrame:
+    """``rows`` with an array column ``_rules`` naming every rule each row breaks.
+
+    Keys and references are checked only if they hold a column of ``changed``,
+    where that is given.
+    """
     flags = []
     checked = rows
     for t, keys in KEYS:
-        if t != table:
+        if t != table or (changed is not None and not changed & set(keys)):
             continue
         flag = "_key_" + "_".join(keys)
         complete = F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))
@@ -96,14 +88,15 @@ def check_rows(table: str, rows: DataFrame, stored: DataFrame | None = None,
         checked = checked.join(repeated.distinct().withColumn(flag, F.lit(True)), keys, "left")
         flags.append((f"duplicate_key:{','.join(keys)}", F.col(flag)))
     for child, col, parent, key in FOREIGN_KEYS:
-        if child != table or not parents or parent not in parents:
+        if child != table or not parents or parent not in parents \
+                or (changed is not None and col not in changed):
             continue
         flag = f"_orphan_{col}"
         values = rows.where(F.col(col).isNotNull()).select(col).distinct()
         missing = values.join(parents[parent].select(F.col(key).alias(col)), col, "left_anti")
         checked = checked.join(missing.withColumn(flag, F.lit(True)), col, "left")
         flags.append((f"orphan:{col}", F.col(flag)))
-    out = checked.withColumn(RULES, row_failures(row_checks(table, date_rules) + flags))
+    out = checked.withColumn(RULES, row_failures(row_checks(table) + flags))
     return out.select(*rows.columns, RULES)
 
 
@@ -153,7 +146,7 @@ def insert_select(store: Store, table: str, query: DataFrame, columns: list[str]
         named = assign_identity(named, id_col, order_by or columns, start=start)
     rows = apply_defaults(named, table, as_of)
     parents = {p: store.read(p) for _, _, p, _ in FOREIGN_KEYS if store.paths(p)}
-    checked = check_rows(table, rows, stored, parents, adopted_date_rules(store, table))
+    checked = check_rows(table, rows, stored, parents)
     good, bad = _settle(table, checked, on_violation)
     store.publish(batch_id, {table: ("append", good), f"rejected_{table}": ("append", bad)})
     return bad
@@ -171,35 +164,33 @@ def insert_values(spark: SparkSession, store: Store, table: str, columns: list[s
 
 def update_where(table: str, df: DataFrame, predicate: Column | None,
                  assignments: Mapping[str, Column], on_violation: str = "fail",
-                 date_rules: set[str] | None = None) -> tuple[DataFrame, DataFrame]:
+                 parents: Mapping[str, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Recompute columns on rows where ``predicate`` is true (all rows if None).
 
-    All assignments read the old values, as in one SQL ``UPDATE``.  Returns
-    the new table and the updated rows that break a rule (with ``"reject"``
-    those rows keep their old values).
+    All assignments read the old values, as in one SQL ``UPDATE``.  Updated
+    rows must keep every rule, unique keys included, and references to the
+    given ``parents``.  Returns the new table and the updated rows that break a
+    rule (with ``"reject"`` those rows keep their old values).
     """
     hit = F.lit(True) if predicate is None else F.coalesce(predicate, F.lit(False))
     marked = df.withColumn("_hit", hit)
-    new_cols = [F.when(F.col("_hit"), assignments[c]).otherwise(F.col(c)).alias(c)
-                if c in assignments else F.col(c) for c in df.columns]
-    updated = marked.select(*new_cols, "_hit", *[F.col(c).alias(f"_old_{c}") for c in assignments])
-    checked = updated.withColumn(RULES, F.when(F.col("_hit"),
-                                               row_failures(row_checks(table, date_rules)))
-                                 .otherwise(F.array().cast("array<string>")))
-    bad = checked.where(F.size(RULES) > 0)
+    updated = marked.where("_hit").select(
+        *[assignments[c].cast(df.schema[c].dataType).alias(c) if c in assignments else F.col(c) for c in df.columns],
+        *[F.col(c).alias(f"_old_{c}") for c in assignments])
+    others = marked.where("not _hit").select(*df.columns)
+    checked = check_rows(table, updated, others, parents, changed=set(assignments))
     if on_violation == "fail":
         _settle(table, checked.select(*df.columns, RULES), "fail")
     keep_old = F.size(RULES) > 0
-    table_out = checked.select(*[F.when(keep_old, F.col(f"_old_{c}")).otherwise(F.col(c)).alias(c)
-                                 if c in assignments else F.col(c) for c in df.columns])
-    return table_out, bad.select(*df.columns, RULES)
+    settled = checked.select(*[F.when(keep_old, F.col(f"_old_{c}")).otherwise(F.col(c)).alias(c)
+                               if c in assignments else F.col(c) for c in df.columns])
+    return others.unionByName(settled), checked.where(keep_old).select(*df.columns, RULES)
 
 
-def update_all(table: str, df: DataFrame, assignments: Mapping[str, Column],
-               on_violation: str = "fail",
-               date_rules: set[str] | None = None) -> tuple[DataFrame, DataFrame]:
+def update_all(table: str, df: DataFrame, assignments: Mapping[str, Column], on_violation: str = "fail",
+               parents: Mapping[str, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Recompute columns for every row."""
-    return update_where(table, df, None, assignments, on_violation, date_rules)
+    return update_where(table, df, None, assignments, on_violation, parents)
 
 
 def create_table(spark: SparkSession, store: Store, table: str, batch_id: int,

@@ -9,6 +9,8 @@ than a cold one.  ``row_failures`` gives the per-row form used to quarantine.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,15 +32,18 @@ def null_counts(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
 def domain_counts(df: DataFrame, table: str, lists: dict[str, list[str]]) -> DataFrame:
     """Values outside an allowed list: count, and the distinct offending values.
 
-    A null passes.  ``collect_set`` combines map-side, so each task ships
-    only its distinct bad values to the final merge.
+    A null passes.  Bad values are counted per value before they meet in one
+    row, so that row gathers only distinct values.
     """
-    aggs = []
+    parts = []
     for c, values in lists.items():
-        bad = F.col(c).isNotNull() & ~F.col(c).isin(*values)
-        aggs += [F.count_if(bad).alias(f"{c}__violations"),
-                 F.array_sort(F.collect_set(F.when(bad, F.col(c)))).alias(f"{c}__bad_values")]
-    return _stack(table, df.agg(*aggs), list(lists), {"violations": "long", "bad_values": "array"})
+        per_value = df.where(F.col(c).isNotNull() & ~F.col(c).isin(*values)).groupBy(c).agg(
+            F.count(F.lit(1)).alias("n"))
+        parts.append(per_value.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations"),
+                                   F.array_sort(F.collect_list(c)).alias("bad_values"))
+                     .select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+                             "violations", "bad_values"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def range_counts(df: DataFrame, table: str, ranges: dict[str, tuple]) -> DataFrame:

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labledger.operators import quality
+from labledger.operators.changes import row_checks
 from labledger.schemas import (
     COMPLIANCE_TABLES, DATE_ORDERS, DOMAINS, FOREIGN_KEYS, KEYS, LENGTHS, RANGES, SCHEMAS,
     required_columns,
 )
+from labledger.session import materialize
 from labledger.sources.store import Store
 
 Tables = Mapping[str, DataFrame]
@@ -106,21 +108,13 @@ def adopted_rules(store: Store) -> DataFrame:
 
 # ------------------------------------------------------------------ quarantine
 
-def _row_checks(name: str) -> list[tuple[str, object]]:
-    checks = [(f"not_null:{c}", F.col(c).isNull()) for c in required_columns(name)]
-    for table, c, values in DOMAINS:
-        if table == name:
-            checks.append((f"domain:{c}", F.col(c).isNotNull() & ~F.col(c).isin(*values)))
-    for table, c, lo, hi in RANGES:
-        if table == name:
-            v = F.col(c)
-            checks.append((f"range:{c}", v.isNotNull() & (v < lo if hi is None else ~v.between(lo, hi))))
-    for c, n in LENGTHS.get(name, {}).items():
-        checks.append((f"length:{c}", quality.text_length(c) > F.lit(n)))
-    for rule, table, _, earlier, later in DATE_ORDERS:
-        if table == name:
-            checks.append((rule, quality.order_broken(earlier, later)))
-    return checks
+def _parents_first() -> list[str]:
+    """The tables in an order in which every table follows those it refers to."""
+    order: list[str] = []
+    while len(order) < len(COMPLIANCE_TABLES):
+        order += [name for name in COMPLIANCE_TABLES if name not in order and all(
+            parent in order or parent == name for child, _, parent, _ in FOREIGN_KEYS if child == name)]
+    return order
 
 
 @dataclass
@@ -136,13 +130,15 @@ def quarantine_tables(t: Tables) -> Quarantine:
     A bad row is quarantined with all its copies; a clean row keeps one copy
     and its extra copies are quarantined as ``duplicate_row``, so clean plus
     quarantined copies always add up to the stored rows.  Distinct rows sharing
-    a key are all quarantined, since none can be preferred.  A reference is
-    checked against the stored parent keys; the missing values are found on
-    distinct values first, so the join back meets a small side.
+    a key are all quarantined, since none can be preferred.  Parents are
+    split before their children, and a reference must lead to a clean parent,
+    so the clean tables hold no orphans.  Missing values are found on distinct
+    values first, so the join back meets a small side.  Each table is assessed
+    once and written, then split.
     """
     clean: dict[str, DataFrame] = {}
     bad_parts = []
-    for name in COMPLIANCE_TABLES:
+    for name in _parents_first():
         cols = SCHEMAS[name].names
         rows = t[name].groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
         flags = []
@@ -150,7 +146,7 @@ def quarantine_tables(t: Tables) -> Quarantine:
             if child != name:
                 continue
             values = t[child].where(F.col(col).isNotNull()).select(col).distinct()
-            missing = (values.join(t[parent].select(F.col(key).alias(col)), col, "left_anti")
+            missing = (values.join(clean[parent].select(F.col(key).alias(col)), col, "left_anti")
                        .withColumn(f"_orphan_{col}", F.lit(True)))
             rows = rows.join(missing, col, "left")
             flags.append((f"orphan:{col}", F.col(f"_orphan_{col}")))
@@ -163,8 +159,8 @@ def quarantine_tables(t: Tables) -> Quarantine:
                       .where("_n > 1").select(*keys, F.lit(True).alias(flag)))
             rows = rows.join(shared, keys, "left")
             flags.append((f"duplicate_key:{','.join(keys)}", F.col(flag)))
-        failures = quality.row_failures(_row_checks(name) + flags)
-        assessed = rows.withColumn("_rules", failures)
+        failures = quality.row_failures(row_checks(name) + flags)
+        assessed = materialize(rows.select(*cols, "_copies", failures.alias("_rules")), "assessed")
         clean[name] = assessed.where(F.size("_rules") == 0).select(*cols)
         row_json = F.to_json(F.struct(*cols))
         bad = assessed.where(F.size("_rules") > 0).select(

@@ -18,7 +18,7 @@ def experiments_by_approver(t: Tables, last_name: str) -> DataFrame:
     """Experiments of entities approved by administrators with this surname.
 
     The surname is matched exactly on the composite name's ``lastname``;
-    rows are ordered by start date, nulls last.  The filtered administrators
+    rows are ordered by start date, nulls last, then by experiment id.  The filtered administrators
     are joined to entities first, so the experiment join meets a small side.
     """
     approvers = (t["administrator"]
@@ -29,9 +29,9 @@ def experiments_by_approver(t: Tables, last_name: str) -> DataFrame:
                                            "approvedbyadministratorid")
                 .join(approvers, "approvedbyadministratorid", "inner"))
     return (t["experiment"].join(entities, "entityid", "inner")
+            .orderBy(F.col("experimentstartdate").asc_nulls_last(), "experimentid")
             .select("entityname", "adminname", "experimentstatus",
-                    "experimentstartdate", "experimentcloseddate")
-            .orderBy(F.col("experimentstartdate").asc_nulls_last()))
+                    "experimentstartdate", "experimentcloseddate"))
 
 
 def experiment_approvers(t: Tables) -> DataFrame:

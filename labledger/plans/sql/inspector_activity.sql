@@ -4,5 +4,5 @@ SELECT p.inspectorid, p.inspectorfirstname || ' ' || p.inspectorlastname AS name
        count(i.inspectionoutcome) AS completed,
        count(*) FILTER (WHERE i.inspectionoutcome = 'successful' AND i.inspectiontype IN ('routine', 'ad-hoc')) AS passing,
        max(i.scheduleddate) AS latest_scheduled
-FROM inspector p LEFT JOIN laboratoryinspection i ON i.inspectorid = p.inspectorid
+FROM inspector p LEFT JOIN (SELECT DISTINCT * FROM laboratoryinspection) i ON i.inspectorid = p.inspectorid
 GROUP BY p.inspectorid, p.inspectorfirstname, p.inspectorlastname

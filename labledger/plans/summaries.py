@@ -51,6 +51,7 @@ def facilitator_workload(t: Tables) -> DataFrame:
                      .groupBy(F.col("investigatedbyfacilitatorid").alias("facilitatorid"))
                      .agg(F.count_distinct("incidentid").alias("open_incidents")))
     reviewed = (t["laboratoryinspection"].where(F.col("reviewedbyfacilitatorid").isNotNull())
+                .distinct()
                 .groupBy(F.col("reviewedbyfacilitatorid").alias("facilitatorid"))
                 .agg(F.count(F.lit(1)).alias("inspections_reviewed"),
                      F.max("scheduleddate").alias("latest_reviewed_date")))
@@ -94,7 +95,7 @@ def overdue_investigations(t: Tables, as_of, days: int = 30) -> DataFrame:
 
 def inspector_activity(t: Tables) -> DataFrame:
     """Per inspector: inspections, completed ones, passing ones and the latest date."""
-    insp = t["laboratoryinspection"]
+    insp = t["laboratoryinspection"].distinct()
     per = insp.groupBy("inspectorid").agg(
         F.count(F.lit(1)).alias("inspections"),
         F.count_if(F.col("inspectionoutcome").isNotNull()).alias("completed"),

@@ -30,38 +30,37 @@ GENERATED_STATUSES = ["closed", "design", "in-progress", "initiated"]
 # Months of planned inspections given to generated extended laboratories.
 GENERATED_SCHEDULE = ["January", "March", "June", "September"]
 INVESTIGATION_OUTCOMES = ["open", "closed"]
-ATTEMPTS_PER_BLOCK = 8
-# Blocks of redraws after which a row still without valid dates is an error.
-MAX_REDRAW_BLOCKS = 64
 
 
 def _date(d) -> Column:
     return F.lit(d).cast("date")
 
 
-def _draw_dates(status: Column, u_start: Column, u_closed: Column, as_of) -> Column:
-    """(start, closed) for a status from two uniforms, per the status's rule."""
-    base = _date(as_of)
-    r1, r2 = rounded(u_start, 100), rounded(u_closed, 100)
-    start = (F.when(status == "closed", F.add_months(base, -12 * r1))
-              .when(status == "design", F.date_sub(base, 2 * r1))
-              .when(status == "in-progress", F.date_add(base, 30 * r1))
-              .otherwise(F.date_add(base, r1)))
-    closed = (F.when(status == "closed", F.date_sub(base, 10 * r2))
-               .when(status == "in-progress", F.add_months(base, 12 * r2)))
-    return F.struct(start.alias("start"), closed.alias("closed"))
-
+def _experiment_dates(seed: int, as_of) -> Column:
+    """(start, closed) of a row's status, with the closing date after the start.
 
-def _first_valid_dates(df: DataFrame, seed: int, as_of, block: int) -> Column:
-    """The first drawn (start, closed) pair of a block of attempts that is valid."""
-    status, entity = F.col("experimentstatus"), F.col("entityid")
-    tries = [_draw_dates(status,
-                         uniform(seed, f"start:{a}", status, entity),
-                         uniform(seed, f"closed:{a}", status, entity), as_of)
-             for a in range(block * ATTEMPTS_PER_BLOCK, (block + 1) * ATTEMPTS_PER_BLOCK)]
-    ok = F.filter(F.array(*tries),
-                  lambda p: p["closed"].isNull() | (p["closed"] > p["start"]))
-    return F.get(ok, 0)
+    A closing date that isn't is drawn again while the start stays.  Drawing
+    again until a value fits is the same as drawing once among those that fit,
+    so the uniform is scaled to them.  No closing date can follow a closed
+    experiment's start on ``as_of``; that start isn't drawn.
+    """
+    status, base = F.col("experimentstatus"), _date(as_of)
+    key = [status, F.col("entityid")]
+    u, v = uniform(seed, "start", *key), uniform(seed, "closed", *key)
+    r = rounded(u, 100)
+    years = F.greatest(F.lit(1), rounded(u * 0.995 + 0.005, 100)).cast("int")
+    start = (F.when(status == "closed", F.add_months(base, -12 * years))
+              .when(status == "design", F.date_sub(base, 2 * r))
+              .when(status == "in-progress", F.date_add(base, 30 * r))
+              .otherwise(F.date_add(base, r)))
+    most = F.floor((F.datediff(base, start) - 1) / 10)
+    back = F.least(most, rounded(v * F.least(F.lit(1.0), (most + 0.5) / 100), 100)).cast("int")
+    least = F.floor(F.months_between(start, base) / 12) + 1
+    share = (least - 0.5) / 100
+    ahead = F.greatest(least, rounded(share + v * (1 - share), 100)).cast("int")
+    closed = (F.when(status == "closed", F.date_sub(base, 10 * back))
+               .when(status == "in-progress", F.add_months(base, 12 * ahead)))
+    return F.struct(start.alias("start"), closed.alias("closed"))
 
 
 def generate_experiments(spark: SparkSession, t: Tables, seed: int, as_of) -> DataFrame:
@@ -69,8 +68,7 @@ def generate_experiments(spark: SparkSession, t: Tables, seed: int, as_of) -> Da
 
     Per status, 1.5 times E entity ids are drawn with replacement from the E
     distinct ids and de-duplicated; each kept (entity, status) gets one
-    experiment.  A closing date not after the start is drawn again, start
-    included, until it is; ids are 1..rows.
+    experiment.  Closing dates come after their start; ids are 1..rows.
     """
     ents = dense_index(t["researchentity"], "entityid", "_e")
     e = ents.count()
@@ -86,17 +84,7 @@ def generate_experiments(spark: SparkSession, t: Tables, seed: int, as_of) -> Da
         "experimentstatus",
         F.floor(uniform(seed, "entity", F.col("id")) * F.lit(float(e))).cast("long").alias("_e"))
     kept = drawn.join(ents, "_e").select("entityid", "experimentstatus").distinct()
-    block = 0
-    dated = kept.withColumn("_dates", _first_valid_dates(kept, seed, as_of, block))
-    while not dated.where(F.col("_dates").isNull()).isEmpty():
-        block += 1
-        if block >= MAX_REDRAW_BLOCKS:
-            raise RuntimeError("no valid start and closing dates after "
-                               f"{block * ATTEMPTS_PER_BLOCK} draws")
-        done = dated.where(F.col("_dates").isNotNull())
-        redo = dated.where(F.col("_dates").isNull()).drop("_dates")
-        dated = done.unionByName(
-            redo.withColumn("_dates", _first_valid_dates(redo, seed, as_of, block)))
+    dated = kept.withColumn("_dates", _experiment_dates(seed, as_of))
     rows = dated.select("entityid", "experimentstatus",
                         F.col("_dates.start").alias("experimentstartdate"),
                         F.col("_dates.closed").alias("experimentcloseddate"))

@@ -13,9 +13,9 @@ from hypothesis import strategies as st
 from labledger.plans import writes
 from labledger.schemas import SCHEMAS
 
-ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-US = re.compile(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
-INT = re.compile(r"^[+-]?[0-9]+$")
+ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}")
+US = re.compile(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}")
+INT = re.compile(r"^[+-]?[0-9]+")
 TYPES = ["routine", "incident-based", "ad-hoc"]
 OUTCOMES = ["failed", "successful", "inconclusive"]
 
@@ -29,7 +29,7 @@ def trimmed(v):
 
 def as_int(v):
     v = trimmed(v)
-    return int(v) if v is not None and INT.match(v) else None
+    return int(v) if v is not None and INT.fullmatch(v) else None
 
 
 def as_date(v):
@@ -37,9 +37,9 @@ def as_date(v):
     if v is None:
         return None
     try:
-        if ISO.match(v):
+        if ISO.fullmatch(v):
             return dt.date.fromisoformat(v)
-        if US.match(v):
+        if US.fullmatch(v):
             m, d, y = (int(x) for x in v.split("/"))
             return dt.date(y, m, d)
     except ValueError:

@@ -101,7 +101,7 @@ def test_reset_keeps_history_and_stamp(spark, store):
     assert (stamped.stamped_on, stamped.stamped_by) == (TODAY, "auditor")
 
 
-def test_inserts_follow_recorded_rule_adoption(spark, store):
+def test_a_rule_that_is_not_adopted_stays_in_force(spark, store):
     from labledger.plans import checks
     changes.insert_values(spark, store, "researchentity", ["entityname", "approvedbyadministratorid"],
                           [("Lab A", 1)], 10, TODAY)
@@ -114,11 +114,21 @@ def test_inserts_follow_recorded_rule_adoption(spark, store):
     checks.record_adopted_rules(store, adoption, 12)
     cols = ["laboratoryid", "incidentreporteddate", "incidentoccurreddate", "threatlevel",
             "incidenttype", "incidentsummary"]
-    # Reported today breaks only the rule that was not adopted, so it is accepted.
-    changes.insert_values(spark, store, "incident", cols,
-                          [(1, TODAY, TODAY - dt.timedelta(days=1), 2, "spill", "s")], 13, TODAY)
-    assert store.read("incident").count() == 1
     with pytest.raises(changes.RuleViolation) as err:
         changes.insert_values(spark, store, "incident", cols,
-                              [(1, TODAY, TODAY, 2, "spill", "s")], 14, TODAY)
-    assert err.value.counts == {"incident_occurred_before_reported": 1}
+                              [(1, TODAY, TODAY, 2, "spill", "s")], 13, TODAY)
+    assert err.value.counts == {"incident_occurred_before_reported": 1,
+                                "incident_opened_after_reported": 1}
+
+
+def test_updates_check_keys_and_references(spark):
+    labs = spark.createDataFrame([(1, 1, 1, TODAY), (2, 3, 1, TODAY)],
+                                 "laboratoryid long, safetylevel int, managingentityid long, managedsincedate date")
+    parents = {"researchentity": spark.createDataFrame([(1,)], "entityid long")}
+    first = F.col("laboratoryid") == 1
+    with pytest.raises(changes.RuleViolation) as err:
+        changes.update_where("laboratory", labs, first, {"laboratoryid": F.lit(2)})
+    assert err.value.counts == {"duplicate_key:laboratoryid": 1}
+    out, bad = changes.update_where("laboratory", labs, first, {"managingentityid": F.lit(9)}, "reject", parents)
+    assert [list(r._rules) for r in bad.collect()] == [["orphan:managingentityid"]]
+    assert sorted(r.managingentityid for r in out.collect()) == [1, 1]

@@ -111,5 +111,5 @@ def test_quarantine_keeps_every_row_and_clean_tables_pass(spark):
     clean = dict(result.clean)
     for report in (checks.not_null_violations, checks.domain_violations, checks.range_violations,
                    checks.date_order_violations, checks.duplicate_key_violations,
-                   checks.length_bound_violations):
+                   checks.length_bound_violations, checks.orphan_reference_violations):
         assert report(clean).where("violations > 0").count() == 0, report.__name__

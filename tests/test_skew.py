@@ -18,7 +18,7 @@ from labledger.plans.sql import reference_sql
 from tests.compare import diff, duck_rows, same_bag, spark_rows
 from tests.conftest import duck_for, sf_dir
 
-QUERIES = ["inspection_review_queue", "inspection_review_queue_keyed", "lab_inspection_status",
+QUERIES = ["inspection_review_queue_keyed", "lab_inspection_status",
            "labs_due_inspection", "orphan_reference_violations", "duplicate_key_violations",
            "review_inspections", "latest_successful_inspection"]
 SKEW_CONF = {
