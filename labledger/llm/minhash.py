@@ -8,9 +8,10 @@ lie below the threshold.  What survives is compared exactly, on whole texts.
 
 Large groups of copies aren't expanded into pairs.  Equal shingle sets count
 as one document.  In each band the members are first compared with the
-smallest id alone; only members that this leaves in another component are
-compared with the rest of the band.  So no link between components is missed,
-and pairs within one are never listed.
+smallest id alone, then, while a band holds several components, with a few
+other members chosen by hash.  Only members that this leaves in another
+component are compared with the rest of the band.  So no link between
+components is missed, and pairs within one are never listed.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from labledger.llm.words import HASH_BITS, mix, shingle_sets, slices, split_word
 from labledger.session import materialize
 
 BANDS, BAND_ROWS = 30, 5
+#: Times that members of unconnected bands are compared with another single member.
+ROUNDS = 3
 #: Signature places compared between two looks at the posterior.
 BATCH = 15
 #: Chance at which a pair above the threshold may be dropped at each look.
@@ -164,17 +167,28 @@ def near_documents(docs: DataFrame, size: int = 5, percent: int = 80,
     first = _verify(shared.where("id != head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct(),
                     single, texts, size, percent)
 
-    group = components(first)
-    placed = (shared.join(group, "id", "left").withColumn("component", F.coalesce("component", "id"))
-              .join(group.select(F.col("id").alias("head"), F.col("component").alias("main")), "head", "left")
-              .withColumn("main", F.coalesce("main", "head")))
-    placed = materialize(placed.select("band", "id", "head", "component", "main"), "placed-bands")
-    apart = placed.where("component != main").select("band", F.col("id").alias("x"), F.col("component").alias("own"))
-    rest = placed.where("id != head").select("band", F.col("id").alias("y"), "component", "main")
+    links, open_bands = first, shared.select("band", "id")
+    for turn in range(ROUNDS + 1):
+        group = components(links)
+        members = open_bands.join(group, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        members = materialize(members, "band-members")
+        several = members.groupBy("band").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"),
+            F.min(F.struct(F.xxhash64("band", "id", F.lit(turn)), "id", "component")).alias("pick")) \
+            .where("low < high").select("band", F.col("pick.id").alias("head"), F.col("pick.component").alias("main"))
+        members = materialize(members.join(several, "band"), "open-bands")
+        open_bands = members.select("band", "id")
+        if turn == ROUNDS or open_bands.isEmpty():
+            break
+        pairs = members.where("component != main").select(
+            F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct()
+        links = links.unionByName(_verify(pairs, single, texts, size, percent))
+    apart = members.where("component != main").select("band", F.col("id").alias("x"), F.col("component").alias("own"))
+    rest = members.select("band", F.col("id").alias("y"), "component", "main")
     crossing = (apart.join(rest, "band")
                 .where("own != component and (component = main or x < y)")
                 .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-    links = first.unionByName(_verify(crossing, single, texts, size, percent))
+    links = links.unionByName(_verify(crossing, single, texts, size, percent))
 
     found = nodes.join(components(links).withColumnRenamed("id", "node"), "node", "left").select(
         *sets, F.coalesce("component", "node").alias("component"))
