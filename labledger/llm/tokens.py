@@ -9,6 +9,7 @@ select samples find any entry without unpacking the others, so no table of
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterator
 
@@ -28,7 +29,7 @@ FOOTER = "<8s7q"
 #: One of so many entries has its place in the high bits stored.
 SAMPLE = 256
 #: Distinct words whose ids a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 #: Ids read at once.
 READ_IDS = 4 << 20
 
@@ -91,6 +92,8 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
+        # Spark runs a worker per core; threads within one only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -108,9 +111,8 @@ class WordEncoder:
             self.known[hashes[i]] = np.array(ids, self.width).tobytes()
         plain = [i for i, w in enumerate(words) if "\x01" not in w] if odd else list(range(len(words)))
         runs = [plain[i:i + 500] for i in range(0, len(plain), 500)]
-        texts = [" \x01 ".join(words[i] for i in run) for run in runs]
-        for run, ids in zip(runs, self._ids(texts)):
-            ids = np.array(ids, self.width)
+        for run in runs:
+            ids = np.array(self._ids([" \x01 ".join(words[i] for i in run)])[0], self.width)
             cut = np.flatnonzero(ids == self.mark[0])
             begins, ends = np.append(0, cut + 1), np.append(cut, len(ids))
             if len(self.mark) != 1 or len(begins) != len(run):
@@ -163,7 +165,7 @@ def _writer(folder: str, tokenizer_file: str, end_id: int):
             texts = batch.column("text")
             nulls += batch.column("id").null_count
             doc_ids.append(batch.column("id").drop_null().to_numpy(zero_copy_only=False))
-            for i, j in slices(texts):
+            for i, j in slices(texts, most_bytes=4 << 20):
                 if out is None:
                     path, out = create_file(folder, ".ids")
                 ids, counts = encoder.encode(texts.slice(i, j - i))
