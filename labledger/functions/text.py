@@ -77,12 +77,17 @@ def holds_all_lexemes(arr: Column, terms: list[str]) -> Column:
 
 
 # A brace list of double-quoted items: {"January", "March"}
-BRACE_LIST_RE = r'^\{"[^"]*"(, *"[^"]*")*\}$'
+BRACE_LIST_RE = r'^\{"[^"]*"(, *"[^"]*")*\}\z'
+# The same with spaces anywhere between the signs: { "January" , "March" }
+SPACED_BRACE_LIST_RE = r'^ *\{ *"[^"]*"( *, *"[^"]*")* *\} *\z'
 
 
-def brace_list_items(c: Column) -> Column:
-    """Items of a ``{"a", "b"}`` text as a string array; null if malformed."""
-    return F.when(c.rlike(BRACE_LIST_RE),
+def brace_list_items(c: Column, spaced: bool = False) -> Column:
+    """Items of a ``{"a", "b"}`` text as a string array; null if malformed.
+
+    ``spaced`` also takes array literals with spaces around braces and commas.
+    """
+    return F.when(c.rlike(SPACED_BRACE_LIST_RE if spaced else BRACE_LIST_RE),
                   F.regexp_extract_all(c, F.lit(r'"([^"]*)"'), 1))
 
 

@@ -75,11 +75,18 @@ def test_lexeme_arrays_match_whole_elements(spark):
 def test_brace_lists(spark):
     cases = {'{"January", "March"}': ["January", "March"], '{"June"}': ["June"],
              '{"a","b"}': ["a", "b"], "January, March": None, "": None, None: None,
-             '{"x", y}': None}
+             '{"x", y}': None, '{"June"}\n': None, '{"June" }': None}
     rows = one_col(spark, list(cases)).select("v", brace_list_items(F.col("v")).alias("i")).collect()
     assert {r.v: r.i for r in rows} == cases
 
 
+def test_spaced_brace_lists(spark):
+    cases = {'{"January", "March" }': ["January", "March"], ' { "a" , "b"} ': ["a", "b"],
+             '{"June"}': ["June"], '{"June"}\n': None, '{"x", y }': None, None: None}
+    rows = one_col(spark, list(cases)).select("v", brace_list_items(F.col("v"), spaced=True).alias("i")).collect()
+    assert {r.v: r.i for r in rows} == cases
+
+
 def test_pass_cutoff_midnight_rule():
     assert pass_cutoff(dt.datetime(2026, 7, 1, 12)) == dt.date(2025, 7, 2)
     assert pass_cutoff(dt.datetime(2026, 7, 1, 0)) == dt.date(2025, 7, 1)
