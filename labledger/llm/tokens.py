@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,10 @@ MAGIC = b"TOKIDS01"
 FOOTER = "<8s7q"
 #: One of so many entries has its place in the high bits stored.
 SAMPLE = 256
-#: Distinct words whose ids a worker remembers.
-REMEMBERED = 300_000
+#: Distinct words whose ids a worker remembers before it starts anew.
+REMEMBERED = 2_000_000
+#: New words encoded at once.
+RUN = 500
 #: Ids read at once.
 READ_IDS = 4 << 20
 
@@ -88,7 +91,9 @@ class WordEncoder:
     """Encodes texts with a tokenizer that never joins text across white space.
 
     Each distinct word is encoded once and its ids are remembered; the ids of a
-    text are those of its words in order.
+    text are those of its words in order.  What is remembered lies in a few
+    flat arrays, about 20 bytes a word.  A tokenizer that lower-cases its input
+    gets one entry for all spellings of a word in A-Z and a-z.
     """
 
     def __init__(self, path: str):
@@ -97,50 +102,55 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[int, bytes] = {}
         self.width = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-        self.mark = self._ids(["\x01"])[0]
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        """Encode new words in long runs, told apart by a marker word between them."""
-        odd = [i for i, w in enumerate(words) if "\x01" in w]
-        for i, ids in zip(odd, self._ids([words[i] for i in odd])):
-            self.known[hashes[i]] = np.array(ids, self.width).tobytes()
-        plain = [i for i, w in enumerate(words) if "\x01" not in w] if odd else list(range(len(words)))
-        runs = [plain[i:i + 500] for i in range(0, len(plain), 500)]
-        for run in runs:
-            ids = np.array(self._ids([" \x01 ".join(words[i] for i in run)])[0], self.width)
-            cut = np.flatnonzero(ids == self.mark[0])
-            begins, ends = np.append(0, cut + 1), np.append(cut, len(ids))
-            if len(self.mark) != 1 or len(begins) != len(run):
-                for i, own in zip(run, self._ids([words[i] for i in run])):
-                    self.known[hashes[i]] = np.array(own, self.width).tobytes()
-                continue
-            for i, a, b in zip(run, begins, ends):
-                self.known[hashes[i]] = ids[a:b].tobytes()
+        self.mark = self._ids("\x01")
+        self.lower = bool(np.array_equal(self._ids(ascii_uppercase), self._ids(ascii_lowercase)))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.ids = np.zeros(0, self.width)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.width)
+
+    def _run(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a run of words, told apart by a marker word between them, and each word's number of ids."""
+        if len(self.mark) == 1 and not any(b"\x01" in word for word in words):
+            ids = self._ids(b" \x01 ".join(words).decode())
+            marks = np.flatnonzero(ids == self.mark[0])
+            if len(marks) == len(words) - 1:
+                return np.delete(ids, marks), np.diff(marks, prepend=-1, append=len(ids)) - 1
+        single = [self._ids(word.decode()) for word in words]
+        return np.concatenate(single), np.array([len(ids) for ids in single])
+
+    def _learn(self, keys: np.ndarray, words: list[bytes]) -> None:
+        runs = [self._run(words[i:i + RUN]) for i in range(0, len(words), RUN)]
+        sizes = np.concatenate([self.sizes, *[run[1] for run in runs]]).astype(np.int32)
+        self.ids = np.concatenate([self.ids, *[run[0] for run in runs]])
+        new = sizes[len(self.keys):]
+        starts = np.append(self.starts, len(self.ids) - new.sum() + np.cumsum(new) - new)
+        keys = np.append(self.keys, keys)
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.starts, self.sizes = keys[order], starts[order], sizes[order]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and how many each text has."""
-        words = split_words(texts, lower=False)
+        words = split_words(texts, lower=self.lower)
         unique, first, place = np.unique(words.hash, return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        keys = unique.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        raw, begin, end = words.data.tobytes(), words.start[first], words.end[first]
-        self._learn([keys[i] for i in new], [raw[begin[i]:end[i]].decode() for i in new])
-        found = [self.known[key] for key in keys]
-        sizes = np.array([len(x) for x in found], np.int64) // self.width.itemsize
-        flat = np.frombuffer(b"".join(found), self.width)
-        starts = np.cumsum(sizes) - sizes
-        each = sizes[place]
+        if len(self.keys) > REMEMBERED:
+            self._forget()
+        new = ~np.isin(unique, self.keys, assume_unique=True)
+        if new.any():
+            raw = words.data.tobytes()
+            self._learn(unique[new], [raw[a:b] for a, b in zip(words.start[first[new]].tolist(),
+                                                               words.end[first[new]].tolist())])
+        at = np.searchsorted(self.keys, unique)[place]
+        each = self.sizes[at].astype(np.int64)
         ends = np.cumsum(each)
         total = int(ends[-1]) if len(ends) else 0
-        at = np.repeat(starts[place] - (ends - each), each) + np.arange(total)
-        return flat[at], np.bincount(words.doc, each, len(texts)).astype(np.int64)
+        take = np.repeat(self.starts[at] - (ends - each), each) + np.arange(total)
+        return self.ids[take], np.bincount(words.doc, each, len(texts)).astype(np.int64)
 
 
 _encoders: dict[str, WordEncoder] = {}

@@ -210,3 +210,15 @@ def test_quality_is_learned_from_labels(spark, docs, nothing):
     scored = quality.score_quality(docs, model)
     assert scored.where("score between 0 and 1").count() == len(ODD) + 1
     assert quality.score_quality(nothing, quality.fit(nothing, texts.limit(0).withColumn("quality", F.lit(1)))).count() == 0
+
+
+def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch):
+    # Made-up texts: marker characters, spellings in both cases, composed and bare accents.
+    texts = ["", None, "a\x01b \x01 c", "Hello, hello WORLD don't\n\tworld", "Å Å å", "  ", "hello"]
+    encoder = tokens.WordEncoder(TOKENIZER)
+    monkeypatch.setattr(tokens, "REMEMBERED", 3)
+    for batch in (texts, texts[::-1], [None], texts):
+        ids, counts = encoder.encode(pa.array(batch, pa.string()))
+        own = np.split(ids, np.cumsum(counts)[:-1])
+        assert [x.tolist() for x in own] == [
+            encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in batch]
