@@ -6,6 +6,10 @@ within the radius must nearly agree on one of their blocks, so the blocks'
 tables name every item within it.  Each such pair is then compared exactly,
 by weighted shingles.
 
+A shingle that repeats votes with its full count and can flip many bits at
+once.  Pairs in which one does are therefore found without fingerprints: all
+windows that hold enough of the item's shingles are compared exactly.
+
 Windows without a single shingle of the benchmark can't be similar to any
 item and aren't fingerprinted, which leaves little but real leaks.
 """
@@ -25,8 +29,8 @@ from labledger.llm.words import shingles, slices, split_words
 
 #: Words of a shingle.
 SHINGLE = 5
-#: Bits in which fingerprints may differ.  Pairs of similarity 0.8 differ in 10 on average, and
-#: in more than this about once in 100,000.
+#: Bits in which fingerprints may differ.  Pairs of similarity 0.8 without repeated shingles differ
+#: in 10 on average, and in more than this about once in 100,000.
 RADIUS = 22
 #: Bytes of a fingerprint are its blocks.
 BLOCKS = 8
@@ -60,8 +64,11 @@ class Items:
         self.ids = ids
         self.count = np.bincount(owner, minlength=len(ids))
         self.first = np.cumsum(self.count) - self.count
-        order = np.argsort(self.hashes, kind="stable")
-        self.known, self.owner = self.hashes[order], owner[order]
+        order = np.lexsort((owner, self.hashes))
+        known, owner = self.hashes[order], owner[order]
+        again = np.concatenate([[False], (known[1:] == known[:-1]) & (owner[1:] == owner[:-1])])[:len(known)]
+        self.known, self.owner = known[~again], owner[~again]
+        self.repeats = np.bincount(owner[again], minlength=len(ids)) > 0
         self.prints = _fingerprints(_votes(self.hashes), self.first, self.first + self.count)
         whole = np.flatnonzero(self.count)
         near = RADIUS // BLOCKS
@@ -113,6 +120,44 @@ def _weights(pair: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.unique((pair.astype(np.uint64) << np.uint64(44)) | (hashes >> np.uint64(20)), return_counts=True)
 
 
+def _next_equal(hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """For each place, where the first shingle lies that repeats one from there on in its text."""
+    order = np.lexsort((hashes, doc))
+    a, b = order[:-1], order[1:]
+    same = (hashes[a] == hashes[b]) & (doc[a] == doc[b])
+    after = np.full(len(hashes), len(hashes))
+    after[a[same]] = b[same]
+    return np.minimum.accumulate(after[::-1])[::-1]
+
+
+def _repeating(hashes: np.ndarray, doc: np.ndarray, begin: np.ndarray, end: np.ndarray, hit: np.ndarray,
+               item: np.ndarray, items: Items, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows (first, last, item) that can be similar to an item, where one of both repeats a shingle.
+
+    Similar ones share at least ``need`` shingles, so ``need`` hits in a row lie within the window.
+    """
+    order = np.lexsort((hit, item))
+    hit, item = hit[order], item[order]
+    size = np.minimum(items.count[item], end[hit] - begin[hit])
+    need = np.maximum(np.ceil(least * (size + items.count[item]) / (1 + least) - 1e-6).astype(np.int64), 1)
+    final = np.arange(len(hit)) + need - 1
+    rows = np.flatnonzero(final < len(hit))
+    final = final[rows]
+    rows, final = (x[(item[final] == item[rows]) & (doc[hit[final]] == doc[hit[rows]])] for x in (rows, final))
+    item, size = item[rows], size[rows]
+    low = np.maximum(hit[final] - size + 1, begin[hit[rows]])
+    high = np.minimum(hit[rows], end[hit[rows]] - size)
+    # Both ascend within a text and item; what the run before has isn't taken again.
+    same = (item[1:] == item[:-1]) & (doc[low[1:]] == doc[low[:-1]])
+    low[1:] = np.where(same, np.maximum(low[1:], high[:-1] + 1), low[1:])
+    run, first = _ranges(low, np.maximum(high + 1, low))
+    last, item = first + size[run], item[run]
+    keep = items.repeats[item]
+    if len(first) and not keep.all():
+        keep = keep | (_next_equal(hashes, doc)[first] < last)
+    return first[keep], last[keep], item[keep]
+
+
 def _search(texts: pa.Array, items: Items, least: float) -> tuple[np.ndarray, ...]:
     """Best window of each (text, item) pair found: text, item, similarity, first word, words."""
     words = split_words(texts)
@@ -129,6 +174,17 @@ def _search(texts: pa.Array, items: Items, least: float) -> tuple[np.ndarray, ..
                          np.searchsorted(items.known, hashes, side="right"))
     sizes = items.count[items.owner[place]]
     sums, out = _votes(hashes), []
+
+    def compare(first: np.ndarray, last: np.ndarray, item: np.ndarray) -> None:
+        step = max(1, COMPARED // int(items.count[item].max(initial=1)))
+        for k in range(0, len(item), step):
+            a, b, t = first[k:k + step], last[k:k + step], item[k:k + step]
+            alike = _similarity(hashes, a, b, items, t)
+            good = alike >= least
+            a, b = a[good], b[good]
+            out.append((doc[a], t[good], alike[good], a - begin[a], b - a + SHINGLE - 1))
+
+    compare(*_repeating(hashes, doc, begin, end, hit, items.owner[place], items, least))
     for size in np.unique(sizes):
         hits = np.unique(hit[sizes == size])
         # Windows of this size that hold a hit; a shorter text is one window.
@@ -141,13 +197,7 @@ def _search(texts: pa.Array, items: Items, least: float) -> tuple[np.ndarray, ..
             a, b = starts[i:i + step], stops[i:i + step]
             window, item = items.within_radius(_fingerprints(sums, a, b))
             same = items.count[item] == size
-            window, item = window[same], item[same]
-            for k in range(0, len(item), step):
-                w, t = window[k:k + step], item[k:k + step]
-                alike = _similarity(hashes, a[w], b[w], items, t)
-                good = alike >= least
-                out.append((doc[a[w[good]]], t[good], alike[good], a[w[good]] - begin[a[w[good]]],
-                            b[w[good]] - a[w[good]] + SHINGLE - 1))
+            compare(a[window[same]], b[window[same]], item[same])
     if not out:
         return tuple(np.zeros(0, int) for _ in range(5))
     text, item, alike, first, count = (np.concatenate(x) for x in zip(*out))

@@ -142,6 +142,27 @@ def test_benchmark_items_are_found_in_texts(spark, docs, nothing):
     assert decontaminate.benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n, blanks", [(330, 30), (230, 20)])
+def test_items_are_found_where_a_shingle_repeats(n, blanks):
+    # Made-up items and copies of them in which a run of one word, such as a dotted line, took the place of some words.
+    random = np.random.default_rng(n)
+    whole = [[f"v{x}" for x in random.integers(0, 10 ** 6, n)] for _ in range(40)]
+    cut = [w[:50] + ["."] * blanks + w[50 + blanks:] for w in whole]
+
+    def runs(w):
+        return Counter(zip(*(w[i:] for i in range(5))))
+
+    for texts, held in ((whole, cut), (cut, whole)):
+        items = decontaminate.Items(list(range(40)), [" ".join(w) for w in held])
+        text, item, alike, first, count = decontaminate._search(
+            pa.array(["x y " + " ".join(w) + " z" for w in texts]), items, 0.8)
+        assert text.tolist() == item.tolist() == list(range(40))
+        for i in range(40):
+            words_found = ["x", "y", *texts[i], "z"][first[i]:first[i] + count[i]]
+            a, b = runs(words_found), runs(held[i])
+            assert math.isclose(alike[i], (a & b).total() / (a | b).total())
+
+
 def test_language_model_counts_and_probabilities(spark, docs, nothing):
     got = {r.id: r for r in language_model.score_texts(docs, F.col("doc_id") % 3 != 0).collect()}
     train = [i for i in [*range(len(ODD)), len(ODD) - 1] if i % 3]
