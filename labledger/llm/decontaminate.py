@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labledger.llm.words import shingles, slices, split_words
+from labledger.llm.words import Words, shingles, slices, split_words
 
 #: Words of a shingle.
 SHINGLE = 5
@@ -69,6 +69,13 @@ class Items:
         again = np.concatenate([[False], (known[1:] == known[:-1]) & (owner[1:] == owner[:-1])])[:len(known)]
         self.known, self.owner = known[~again], owner[~again]
         self.repeats = np.bincount(owner[again], minlength=len(ids)) > 0
+        # Items too short for a shingle, by their number of words: hashes of the whole items, and the items.
+        self.short, n_words = {}, np.bincount(words.doc, minlength=len(ids))
+        for n in np.unique(n_words[(n_words > 0) & (n_words < SHINGLE)]).tolist():
+            found, at = shingles(words, n)
+            whole = np.flatnonzero(n_words[words.doc[at]] == n)
+            whole = whole[np.argsort(found[whole], kind="stable")]
+            self.short[n] = found[whole], words.doc[at[whole]]
         self.prints = _fingerprints(_votes(self.hashes), self.first, self.first + self.count)
         whole = np.flatnonzero(self.count)
         near = RADIUS // BLOCKS
@@ -158,10 +165,22 @@ def _repeating(hashes: np.ndarray, doc: np.ndarray, begin: np.ndarray, end: np.n
     return first[keep], last[keep], item[keep]
 
 
+def _short_items(words: Words, items: Items) -> Iterator[tuple[np.ndarray, ...]]:
+    """Where texts hold all words of an item that is too short for a shingle, as ``_search`` returns it."""
+    offset = np.searchsorted(words.doc, words.doc)
+    for n, (known, item) in items.short.items():
+        hashes, at = shingles(words, n)
+        hit, place = _ranges(np.searchsorted(known, hashes, side="left"), np.searchsorted(known, hashes, side="right"))
+        at = at[hit]
+        yield words.doc[at], item[place], np.ones(len(at)), at - offset[at], np.full(len(at), n)
+
+
 def _search(texts: pa.Array, items: Items, least: float) -> tuple[np.ndarray, ...]:
     """Best window of each (text, item) pair found: text, item, similarity, first word, words."""
     words = split_words(texts)
     hashes, at = shingles(words, SHINGLE)
+    if not len(items.known):
+        hashes, at = hashes[:0], at[:0]
     doc = words.doc[at]
     found = np.minimum(np.searchsorted(items.known, hashes), len(items.known) - 1)
     leaky = np.unique(doc[items.known[found] == hashes])
@@ -173,7 +192,7 @@ def _search(texts: pa.Array, items: Items, least: float) -> tuple[np.ndarray, ..
     hit, place = _ranges(np.searchsorted(items.known, hashes, side="left"),
                          np.searchsorted(items.known, hashes, side="right"))
     sizes = items.count[items.owner[place]]
-    sums, out = _votes(hashes), []
+    sums, out = _votes(hashes), list(_short_items(words, items)) if items.short else []
 
     def compare(first: np.ndarray, last: np.ndarray, item: np.ndarray) -> None:
         step = max(1, COMPARED // int(items.count[item].max(initial=1)))
@@ -228,9 +247,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0
     document if that is shorter, has at least ``similarity`` with it: shared
     over joint runs of five words, with repeats counted.  The most similar
     window is returned, the first of equals.  Words lie between ASCII white
-    space, A-Z are lower-cased.  Null or empty texts hold nothing; items of
-    fewer than five words can't be told from ordinary text and are never
-    found.  Equal items are all reported.  Other columns are ignored.
+    space, A-Z are lower-cased.  Null or empty texts hold nothing.  An item of
+    fewer than five words is held where all its words stand in a row, which
+    ordinary text may do by chance; ``n_words`` tells such rows.  Equal items
+    are all reported.  Other columns are ignored.
 
     Documents are only read; the benchmark goes to every task, in passes of a
     bounded size if it is large.
@@ -246,6 +266,6 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0
     for part in range(passes):
         held = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == part).collect()
         index = Items([x.id for x in held], [x.text for x in held])
-        if len(index.known):
+        if len(index.known) or index.short:
             out = out.unionByName(rows.mapInArrow(partial(_match, items=index, least=similarity), schema))
     return out

@@ -132,12 +132,16 @@ def test_embeddings_equal_brute_force(spark):
 
 def test_benchmark_items_are_found_in_texts(spark, docs, nothing):
     item = " ".join(BASE.split()[20:50])
-    items = spark.createDataFrame([(1, item), (2, item), (3, "one"), (4, None), (5, sentence(20))],
-                                  "item_id long, text string")
+    benchmark = [(1, item), (2, item), (3, "one"), (4, None), (5, sentence(20)), (6, " ".join(BASE.split()[7:9])),
+                 (7, " ".join(BASE.split()[116:])), (8, "")]
+    items = spark.createDataFrame(benchmark, "item_id long, text string")
     got = decontaminate.benchmark_leaks(docs, items).where("similarity = 1").collect()
     assert {(r.id, r.item_id) for r in got} == {
-        (i, k) for i, x in enumerate(ODD) if item in " ".join(split(x)) for k in (1, 2)}
-    assert {r.first_word for r in got if r.id == 6} == {20}
+        (i, k) for i, x in enumerate(ODD) for k, t in benchmark if t and f" {t} " in f" {' '.join(split(x))} "}
+    assert {(r.item_id, r.first_word, r.n_words) for r in got if r.id == 6} == {
+        (1, 20, 30), (2, 20, 30), (6, 7, 2), (7, 116, 4)}
+    short = decontaminate.benchmark_leaks(docs, items.where("item_id = 3")).collect()
+    assert {(r.id, r.item_id) for r in short} == {(3, 3), (4, 3)}
     assert decontaminate.benchmark_leaks(nothing, items).count() == 0
     assert decontaminate.benchmark_leaks(docs, items.limit(0)).count() == 0
 
