@@ -226,6 +226,23 @@ def test_personal_data_forms_and_patterns(spark, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_personal_data_is_found_in_ordinary_phrases(spark):
+    # Invented contact details.
+    new = {"call me at 555 010 7777": ("phone", "555 010 7777"),
+           "so 555 010 8888, is where you reach us": ("phone", "555 010 8888"),
+           "please write to jane at example dot com": ("email", "jane at example dot com"),
+           "write to Joe [at] example.org.": ("email", "Joe [at] example.org"),
+           "the login came from 2001:db8::17 again": ("ip", "2001:db8::17"),
+           "write to 555 010 9999": None, "look at 555 010 6666": None, "we met at noon dot com": None}
+    texts = [t for i in range(10, 22) for t in (
+        f"call me at +1 555 010 00{i}", f"+1 555 010 01{i} is where you reach us", f"Write to ann{i}@example.com",
+        f"a login came from 10.0.0.{i} today", "we met at noon", "look at this", "it is here", "to be from there")]
+    got = personal_data.find_personal_data(
+        spark.createDataFrame(list(enumerate([*new, *texts])), "doc_id long, text string")).collect()
+    found = {r.id: [(s.kind, [*new, *texts][r.id][s.start:s.end]) for s in r.found] for r in got if r.found}
+    assert found == {i: [x] for i, x in enumerate(new.values()) if x}
+
+
 def test_quality_is_learned_from_labels(spark, docs, nothing):
     rows = [(i, sentence(40) if i % 2 else " ".join([RANDOM.choice(VOCABULARY)] * 40)) for i in range(400)]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
