@@ -10,6 +10,7 @@ select samples find any entry without unpacking the others, so no table of
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
@@ -93,7 +94,8 @@ class WordEncoder:
     Each distinct word is encoded once and its ids are remembered; the ids of a
     text are those of its words in order.  What is remembered lies in a few
     flat arrays, about 20 bytes a word.  A tokenizer that lower-cases its input
-    gets one entry for all spellings of a word in A-Z and a-z.
+    gets one entry for all spellings of a word in A-Z and a-z, except for words
+    with the text of an added token, whose case may count.
     """
 
     def __init__(self, path: str):
@@ -105,6 +107,8 @@ class WordEncoder:
         self.width = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         self.mark = self._ids("\x01")
         self.lower = bool(np.array_equal(self._ids(ascii_uppercase), self._ids(ascii_lowercase)))
+        added = {x.content.encode().lower() for x in self.tokenizer.get_added_tokens_decoder().values() if x.content}
+        self.added = re.compile(b"|".join(map(re.escape, sorted(added)))) if added else None
         self._forget()
 
     def _forget(self) -> None:
@@ -137,6 +141,11 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and how many each text has."""
         words = split_words(texts, lower=self.lower)
+        if self.lower and self.added:
+            places = [x.start() for x in self.added.finditer(words.data.tobytes().lower())]
+            if places:
+                special = np.searchsorted(words.start, places, side="right") - 1
+                words.hash[special] = split_words(texts, lower=False).hash[special]
         unique, first, place = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.keys) > REMEMBERED:
             self._forget()

@@ -256,7 +256,8 @@ def test_quality_is_learned_from_labels(spark, docs, nothing):
 
 def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch):
     # Made-up texts: marker characters, spellings in both cases, composed and bare accents.
-    texts = ["", None, "a\x01b \x01 c", "Hello, hello WORLD don't\n\tworld", "Å Å å", "  ", "hello"]
+    texts = ["", None, "a\x01b \x01 c", "Hello, hello WORLD don't\n\tworld", "Å Å å", "  ", "hello",
+             "<|ENDOFTEXT|> <|endoftext|> x<|EndOfText|>", "<|endoftext|>", "X<|endoftext|>"]
     encoder = tokens.WordEncoder(TOKENIZER)
     monkeypatch.setattr(tokens, "REMEMBERED", 3)
     for batch in (texts, texts[::-1], [None], texts):
