@@ -47,11 +47,12 @@ def run_open_incident_queue(spark: SparkSession, source_dir: str, t: Mapping[str
     empty.write.mode("append").parquet(sink)
 
     def add(batch: DataFrame, _: int) -> None:
-        span = batch.agg(F.min("incidentreporteddate"), F.max("incidentreporteddate")).first()
-        if span[0] is None:
+        date = F.col("incidentreporteddate")
+        first, last, rows = batch.agg(F.min(date), F.max(date), F.count(F.lit(1))).first()
+        if not rows:
             return
         queued = (spark.read.schema(empty.schema).parquet(sink)
-                  .where(F.col("incidentreporteddate").between(*span)).select("incidentid"))
+                  .where(date.between(first, last) | date.isNull()).select("incidentid"))
         fresh = open_incident_queue_updates(batch, t).join(queued, "incidentid", "left_anti")
         fresh.write.mode("append").parquet(sink)
 

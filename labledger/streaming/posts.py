@@ -46,11 +46,12 @@ def unseen_posts(store: Store, batch: DataFrame) -> DataFrame:
     A post keeps its time when it is delivered again, so only the record of the
     batch's own span of time is read, cut down to the batch's ids.
     """
-    span = batch.agg(F.min("posted_at"), F.max("posted_at")).first()
-    if not store.paths(PROCESSED) or span[0] is None:
+    time = F.col("posted_at")
+    first, last, rows = batch.agg(F.min(time), F.max(time), F.count(F.lit(1))).first()
+    if not store.paths(PROCESSED) or not rows:
         return batch
     ids = batch.select("post_id").distinct()
-    seen = store.read(PROCESSED).where(F.col("posted_at").between(*span)).select("post_id").join(ids, "post_id", "left_semi").distinct()
+    seen = store.read(PROCESSED).where(time.between(first, last) | time.isNull()).select("post_id").join(ids, "post_id", "left_semi").distinct()
     return batch.join(seen, "post_id", "left_anti")
 
 

@@ -3,6 +3,7 @@
 import collections
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -95,6 +96,25 @@ def test_incident_queue_stream_equals_batch_and_resumes(spark, folder):
     assert bag(got, expected.columns) == bag(expected, expected.columns)
 
 
+def test_incidents_without_a_date_are_queued_once(spark, folder):
+    t = load_tables(spark, ROOT)
+    sink, checkpoint = new_run_dir(spark, "queue-sink"), new_run_dir(spark, "queue-cp")
+    data = pq.read_table(os.path.join(ROOT, "incident.parquet"))
+    at = data.schema.get_field_index("incidentreporteddate")
+    data = data.set_column(at, data.schema.field(at), pa.nulls(data.num_rows, data.schema.field(at).type))
+    for name in ("a", "b"):
+        write_files([(os.path.join(folder, f"{name}.parquet"), data)])
+        incident_queue.run_open_incident_queue(spark, folder, t, sink, checkpoint).awaitTermination()
+    expected = queues.open_incident_queue_keyed(t).select("incidentid")
+    assert bag(spark.read.parquet(sink), ["incidentid"]) == bag(expected, ["incidentid"])
+
+
+def test_posts_without_a_time_are_seen_again(spark):
+    posts = spark.createDataFrame([(1, None), (2, None)], "post_id long, posted_at timestamp")
+    store = SimpleNamespace(paths=lambda name: ["handled"], read=lambda name: posts.where("post_id = 1"))
+    assert [r.post_id for r in post_streams.unseen_posts(store, posts).collect()] == [2]
+
+
 def test_form_post_stream_equals_whole_batch(spark, folder):
     files = split_files("form_posts", "post_id", 3, folder)
     write_files(files)
