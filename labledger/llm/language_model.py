@@ -126,20 +126,21 @@ def _total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["block", "range", "totals", "tokens", "vocabulary"])
 
 
-def read_through(counts: list[np.ndarray], tokens: int, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+def read_through(counts: list[np.ndarray], holds: list[np.ndarray], tokens: int,
+                 vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     """Log10 probability of each token: by its own count alone, and by the automaton.
 
     ``counts[n - 1]`` holds the corpus count of the n-gram ending at each
-    token.  The state before a token is the longest seen sequence that ends
+    token, ``holds[n - 1]`` whether one lies within the token's text.  The state before a token is the longest seen sequence that ends
     there, which a few words fix, so all steps are taken at once: from the
     root state up, a state either has an arc for the token, or its failure arc
     scales what the shorter state gives.
     """
     alone = (counts[0] + ADDED) / (tokens + ADDED * (vocabulary + 1))
     chance = alone
-    for shorter, longer in zip(counts, counts[1:]):
+    for shorter, longer, within in zip(counts, counts[1:], holds[1:]):
         # The first token follows an end mark, as the last token of the block is one.
-        state = np.roll(shorter, 1)
+        state = np.where(within, np.roll(shorter, 1), 0)
         failure = PRIOR / (state + PRIOR) * chance
         chance = np.where(longer > 0, longer / (state + PRIOR) + failure, np.where(state > 0, failure, chance))
     return np.log10(alone), np.log10(chance)
@@ -154,7 +155,7 @@ def _score(batches: Iterator[pa.RecordBatch], order: int, tokens: int, vocabular
             totals = np.frombuffer(b"".join(x["totals"] for x in parts), np.uint64)
             del parts
             counts = found.spread(totals.astype(np.float64))
-            base, full = read_through(counts, tokens, vocabulary)
+            base, full = read_through(counts, found.holds, tokens, vocabulary)
             n = found.docs.num_rows
             yield pa.record_batch(
                 [found.docs.column("id").combine_chunks(), found.docs.column("train").combine_chunks(),

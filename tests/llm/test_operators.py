@@ -181,6 +181,27 @@ def test_language_model_counts_and_probabilities(spark, docs, nothing):
     assert language_model.score_texts(nothing, F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("order", [2, 3])
+def test_language_model_reads_each_text_from_its_own_start(docs, order):
+    got = {r.id: r.score for r in language_model.score_texts(docs, F.lit(True), order=order).collect()}
+    texts = [[None, *split(x), None] for x in ODD + ODD[-1:]]
+    counts = Counter(tuple(t[i:i + n]) for t in texts for n in range(1, order + 1)
+                     for i in range(n == 1, len(t) - n + 1))
+    total = sum(n for k, n in counts.items() if len(k) == 1)
+    kinds = sum(len(k) == 1 for k in counts)
+    for i, t in enumerate(texts[:-1]):
+        score = 0
+        for at in range(1, len(t)):
+            chance = (counts[t[at],] + language_model.ADDED) / (total + language_model.ADDED * (kinds + 1))
+            for n in range(2, min(order, at + 1) + 1):
+                state = counts[tuple(t[at - n + 1:at])]
+                if state:
+                    chance = (counts[tuple(t[at - n + 1:at + 1])] + language_model.PRIOR * chance) / (
+                        state + language_model.PRIOR)
+            score += math.log10(chance)
+        assert math.isclose(got[i], score, rel_tol=1e-9)
+
+
 def test_mix_meets_targets_and_limits(spark, docs, nothing):
     many = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"),
                                     F.when(F.col("id") < 60, "a").when(F.col("id") < 3000, "b").alias("source"))
