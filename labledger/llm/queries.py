@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labledger.llm import (decontaminate, embeddings, hilbert, language_model, minhash, mixing,
+from labledger.llm import (decontaminate, embeddings, fill_middle, hilbert, language_model, minhash, mixing,
                            personal_data, quality, tokens, warc)
 from labledger.session import new_run_dir
 
@@ -102,3 +102,13 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     model = quality.fit(docs, _table(spark, root, "labels").where(~held_out))
     return quality.score_quality(docs, model, ["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.GOOD).cast("int").alias("predicted"))
+
+
+def middles_filled_in(spark: SparkSession, root: str) -> DataFrame:
+    """Rearrange all documents for filling in the middle, and restore each from its result."""
+    done = fill_middle.fill_in_middle(_table(spark, root, "documents").select("doc_id", "text"))
+    return done.select(
+        "doc_id", F.col("fim_units").alias("n"), F.col("fim_form").alias("form"),
+        F.col("fim_prefix_chars").alias("prefix_chars"), F.col("fim_middle_chars").alias("middle_chars"),
+        F.sha2("fim_output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restore_text(F.col("fim_output"), F.col("fim_form")), 256).alias("restored_sha256"))
