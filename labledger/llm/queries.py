@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labledger.llm import (decontaminate, embeddings, fill_middle, hilbert, language_model, minhash, mixing,
-                           personal_data, quality, tokens, warc)
+from labledger.llm import (decontaminate, divergence, embeddings, fill_middle, hilbert, language_model, minhash,
+                           mixing, personal_data, quality, tokens, warc)
 from labledger.session import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -112,3 +112,8 @@ def middles_filled_in(spark: SparkSession, root: str) -> DataFrame:
         F.col("fim_prefix_chars").alias("prefix_chars"), F.col("fim_middle_chars").alias("middle_chars"),
         F.sha2("fim_output", 256).alias("output_sha256"),
         F.sha2(fill_middle.restore_text(F.col("fim_output"), F.col("fim_form")), 256).alias("restored_sha256"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the sources of all documents by their words, within each language."""
+    return divergence.audit_sources(_table(spark, root, "documents"))
