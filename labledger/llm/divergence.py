@@ -86,12 +86,12 @@ def _probability(uses: str, total: str) -> Column:
     return (share + 1).cast("long")
 
 
-def _levels(places: np.ndarray, uses: np.ndarray, size: int) -> tuple[list[int], np.ndarray]:
-    """The counts of one source in a block, and for each the bitset of its terms."""
+def _levels(places: np.ndarray, uses: np.ndarray, terms: slice) -> tuple[list[int], np.ndarray]:
+    """The counts of one source in a block that has ``terms``, and for each the bitset of its terms."""
     held, at = np.unique(uses, return_inverse=True)
     bits = np.zeros((len(held) + 1, BLOCK), bool)
     bits[at, places] = True
-    bits[-1, :size] = ~bits[:-1, :size].any(0)
+    bits[-1, terms] = ~bits[:-1, terms].any(0)
     return [*held.tolist(), 0], np.packbits(bits, axis=1).view(np.uint64)
 
 
@@ -99,12 +99,13 @@ def _compare_sources(block: pa.Table) -> pa.Table:
     """The differences of all pairs of sources over the terms of one block."""
     block = block.sort_by("source")
     names = block.column("source").to_pylist()
-    terms, first = block.column("terms")[0].as_py(), block.column("block")[0].as_py() * BLOCK
-    size = min(max(terms - first, 0), BLOCK)
+    terms, first, number = (block.column(c)[0].as_py() for c in ("terms", "first", "block"))
+    # A language's first and last block can hold terms of its neighbours too.
+    here = slice(max(first - number * BLOCK, 0), min(first + terms - number * BLOCK, BLOCK))
     bits, share, starts = [], [], [0]
     for total, held in zip(block.column("total").to_pylist(), block.column("held").to_pylist()):
         held = held or []
-        counts, sets = _levels(np.array([h["place"] for h in held], np.int64), np.array([h["uses"] for h in held], np.int64), size)
+        counts, sets = _levels(np.array([h["place"] for h in held], np.int64), np.array([h["uses"] for h in held], np.int64), here)
         bits.append(sets)
         share += [1 + SCALE * (c + PRIOR) // (total + PRIOR * terms) if terms else 0 for c in counts]
         starts.append(len(share))
@@ -141,24 +142,23 @@ def audit_sources(docs: DataFrame, least_docs: int = 30, top: int = 50, text_col
     texts give no rows.  All arithmetic is on whole numbers.
     """
     counts = materialize(term_counts(docs, text_col, lang_col, source_col), "term-counts")
+    # A term's row holds an entry per source at most.
     kept = counts.where("term is not null").groupBy("lang", "term").agg(
-        F.sum("uses").alias("lang_uses"), F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs).drop("docs")
+        F.sum("uses").alias("lang_uses"), F.sum("docs").alias("docs"),
+        F.collect_list(F.struct("source", "uses")).alias("held")).where(F.col("docs") >= least_docs).drop("docs")
     numbered = assign_identity(kept, "number", ["lang", F.col("lang_uses").desc(), "term"], start=0)
-    # One row per language, so this stays small.
+    held = numbered.select("lang", "term", "number", "lang_uses", F.explode("held").alias("_")).select("*", "_.*").drop("_")
     langs = numbered.groupBy("lang").agg(F.min("number").alias("first"), F.count(F.lit(1)).alias("terms"),
                                          F.sum("lang_uses").alias("lang_total"))
-    held = materialize(counts.where("term is not null").select("lang", "source", "term", "uses")
-                       .join(numbered, ["lang", "term"]), "kept-terms")
     totals = held.groupBy("lang", "source").agg(F.sum("uses").alias("total"))
     groups = materialize(
         counts.where("term is null").select("lang", "source").join(totals, ["lang", "source"], "left")
         .join(langs, "lang", "left").fillna(0, ["total", "first", "terms", "lang_total"]), "sources")
 
-    placed = held.join(langs.select("lang", "first"), "lang").withColumn("at", F.col("number") - F.col("first"))
-    sets = placed.groupBy("lang", "source", F.expr(f"at div {BLOCK}").alias("block")).agg(
-        F.collect_list(F.struct((F.col("at") % BLOCK).alias("place"), "uses")).alias("held"))
-    blocks = groups.select("lang", "source", "total", "terms", F.explode(F.expr(
-        f"sequence(0L, greatest(terms - 1, 0L) div {BLOCK})")).alias("block"))
+    sets = held.groupBy("lang", "source", F.expr(f"number div {BLOCK}").alias("block")).agg(
+        F.collect_list(F.struct((F.col("number") % BLOCK).alias("place"), "uses")).alias("held"))
+    blocks = groups.select("lang", "source", "total", "first", "terms", F.explode(F.expr(
+        f"sequence(first div {BLOCK}, greatest(first + terms - 1, first) div {BLOCK})")).alias("block"))
     sums = (blocks.join(sets, ["lang", "source", "block"], "left").groupBy("lang", "block")
             .applyInArrow(_compare_sources, "lang string, a string, b string, value long")
             .groupBy("lang", "a", "b").agg(F.sum("value").alias("value")))

@@ -77,5 +77,5 @@ def test_large_counts_and_no_rows(spark):
 def test_levels_cover_each_term_once(size):
     import numpy as np
 
-    counts, sets = divergence._levels(np.arange(size // 2), np.arange(size // 2) % 7 + 1, size)
+    counts, sets = divergence._levels(np.arange(size // 2), np.arange(size // 2) % 7 + 1, slice(0, size))
     assert np.bitwise_count(sets).sum() == size and counts[-1] == 0
