@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labledger.operators.sampling import sample_rows
-from labledger.plans import checks, lookups, posts, queues, summaries, synth, workflows, writes
+from labledger.plans import (
+    checks, history, lookups, maintenance, posts, queues, summaries, synth, trends, workflows, writes,
+)
 from labledger.schemas import SCHEMAS
 from labledger.session import materialize, new_run_dir
 from labledger.sources.store import Store, open_store
@@ -39,6 +41,11 @@ AUDIT_DATE = dt.date(2026, 7, 1)
 GENERATION_DATE = dt.date(2026, 7, 1)
 EXTENDED_CERTIFICATIONS = "Safety1 Safety2 HazardousMaterials"
 SAMPLE_SIZE, SAMPLE_SEED = 1000, 7
+# People, entities and materials are generated in this multiple of the given ones.
+GROWTH = 10
+
+# Months of the compliance trend.
+TREND_START, TREND_END = dt.date(2017, 1, 1), dt.date(2026, 6, 30)
 
 # Inspection keys carry the same names in the change rows.
 INSPECTION_KEY_FROM = {k: k for k in writes.INSPECTION_KEY}
@@ -304,6 +311,46 @@ def published_summary(store: Store, batch_id: int) -> DataFrame:
     return out
 
 
+# ------------------------------------------------------------------ upkeep
+
+def sync_extended_registrations(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the laboratories into the extended registrations, auditing the inserted ones."""
+    result = maintenance.sync_extended_registrations(load_tables(spark, root))
+    inserted = result.table.where(F.col("change") == "inserted").drop("change")
+    _new_store(spark, root).publish(1, {
+        "laboratory_with_array": ("snapshot", result.table.drop("change")),
+        "laboratory_audit": ("append", inserted.withColumns({
+            "username": F.lit(AUDIT_USER), "addedtime": F.lit(AUDIT_DATE)})),
+        "refused_laboratories": ("append", result.refused),
+    })
+    return result.table
+
+
+def standardize_domain_values(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the tables with misspelt values corrected; return what was replaced."""
+    result = maintenance.standardize_domain_values(load_tables(spark, root))
+    _new_store(spark, root).publish(1, {name: ("snapshot", df) for name, df in result.tables.items()})
+    return result.replaced
+
+
+# ------------------------------------------------------------------ trends
+
+def experiment_status_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.experiment_status_history(load_tables(spark, root))
+
+
+def monthly_compliance_report(spark: SparkSession, root: str) -> DataFrame:
+    return trends.monthly_compliance_report(load_tables(spark, root), TREND_START, TREND_END)
+
+
+def incident_followup_inspections(spark: SparkSession, root: str) -> DataFrame:
+    return trends.incident_followup_inspections(load_tables(spark, root))
+
+
+def entity_material_holdings(spark: SparkSession, root: str) -> DataFrame:
+    return trends.entity_material_holdings(load_tables(spark, root))
+
+
 # ------------------------------------------------------------------ quality
 
 def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -382,21 +429,37 @@ def randomize_columns(spark: SparkSession, root: str) -> DataFrame:
     return synth.randomize_columns(load_tables(spark, root), 16)
 
 
+def _growth(t, names: list[str]) -> dict[str, int]:
+    return {name: GROWTH * t[name].count() for name in names}
+
+
+def generate_entities(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return synth.generate_entities(spark, t, 17, GENERATION_DATE, _growth(t, ["researchentity"])["researchentity"])
+
+
+def generate_staff(spark: SparkSession, root: str) -> DataFrame:
+    return synth.generate_staff(spark, _growth(load_tables(spark, root), list(synth.STAFF)), 18)
+
+
+def generate_materials(spark: SparkSession, root: str) -> DataFrame:
+    return synth.generate_materials(spark, 19, _growth(load_tables(spark, root), ["bioagent"])["bioagent"])
+
+
 def seed_store(spark: SparkSession, root: str) -> DataFrame:
-    """Publish a related, rule-abiding store grown from the given tables.
+    """Publish a generated, related, rule-abiding store the size of the given tables.
 
-    People, entities and materials are the given rows that pass every rule
-    (entities only with a kept approver); everything else is generated.
     Returns each published table with its rows and its rule violations.
     """
     given = load_tables(spark, root)
-    clean = checks.quarantine_tables(given).clean
-    admins = clean["administrator"]
-    entities = clean["researchentity"].join(
-        admins.select(F.col("administratorid").alias("approvedbyadministratorid")),
-        "approvedbyadministratorid", "left_semi")
-    base = dict(clean, researchentity=entities)
-    tables = synth.seed_store_tables(spark, base, 1, GENERATION_DATE)
+    counts = {name: given[name].count() for name in [*synth.STAFF, "researchentity", "bioagent"]}
+    return publish_seed_store(spark, counts, 1)
+
+
+def publish_seed_store(spark: SparkSession, counts: dict[str, int], seed: int) -> DataFrame:
+    """Publish a generated store with ``counts`` people, entities and materials; all else follows from these."""
+    parents = synth.generate_parents(spark, counts, seed + 10, GENERATION_DATE)
+    tables = synth.seed_store_tables(spark, parents, seed, GENERATION_DATE, AUDIT_USER)
     store = Store(spark, new_run_dir(spark, "seed-store"), fresh=True)
     store.publish(0, {name: ("snapshot", df) for name, df in tables.items()})
     stored = store.tables()

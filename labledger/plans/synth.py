@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ from labledger.functions.random import pick, rounded, uniform
 from labledger.functions.text import lexemes
 from labledger.operators.identity import assign_identity, dense_index
 from labledger.operators.sampling import count_copies, expand_copies, sample_distinct_pairs
-from labledger.schemas import INCIDENT_TYPES, INSPECTION_OUTCOMES, INSPECTION_TYPES, UNITS_OF_MEASURE
+from labledger.schemas import (
+    BIOAGENT_CATEGORIES, INCIDENT_TYPES, INSPECTION_OUTCOMES, INSPECTION_TYPES, SCHEMAS, UNITS_OF_MEASURE,
+)
 
 Tables = Mapping[str, DataFrame]
 
@@ -32,10 +35,104 @@ GENERATED_SCHEDULE = ["January", "March", "June", "September"]
 INVESTIGATION_OUTCOMES = ["open", "closed"]
 
 
+# Invented names are made of these syllables: every consonant before every vowel.
+SYLLABLES = [c + v for c in "bdfgklmnprstvz" for v in "aeiou"]
+# Syllables of a person's name.
+SHORT, LONG = 2, 4
+# Days before the generation date on which entities were approved.
+APPROVAL_DAYS = 3650
+# Columns of the people of each role: id, first name, last name.
+STAFF = {role: SCHEMAS[role].names[:3] for role in ["administrator", "inspector", "facilitator"]}
+
+
 def _date(d) -> Column:
     return F.lit(d).cast("date")
 
 
+def _spelled(number: Column, syllables: int) -> Column:
+    """A number as a capitalised word; different numbers below 70 to the power of ``syllables`` differ."""
+    base = len(SYLLABLES)
+    return F.initcap(F.concat(*[pick(SYLLABLES, (F.floor(number / F.lit(base ** k)) % base + 0.5) / base)
+                                for k in range(syllables)]))
+
+
+def unique_word(number: Column, count: int, seed: int) -> Column:
+    """An invented word for each number from 1 to ``count``, never the same twice.
+
+    Numbers are scrambled by steps of a size that shares no factor with the
+    number of words, which maps them one to one, so nothing has to be compared.
+    """
+    syllables = 3
+    while len(SYLLABLES) ** syllables < count:
+        syllables += 1
+    words = len(SYLLABLES) ** syllables
+    step = int(words * 0.618) + seed % 1000
+    while math.gcd(step, words) != 1:
+        step += 1
+    scrambled = (number.cast("decimal(38,0)") * F.lit(step) + F.lit(seed)) % F.lit(words)
+    return _spelled(scrambled.cast("long"), syllables)
+
+
+def _person(seed: int, *key: Column) -> tuple[Column, Column]:
+    """An invented first and last name; names may repeat."""
+    return tuple(_spelled(F.floor(uniform(seed, part, *key) * float(len(SYLLABLES) ** n)), n)
+                 for part, n in (("first name", SHORT), ("last name", LONG)))
+
+
+def _numbered(spark: SparkSession, count: int, id_col: str) -> DataFrame:
+    return spark.range(1, count + 1).withColumnRenamed("id", id_col)
+
+
+def generate_entities(spark: SparkSession, t: Tables, seed: int, as_of, n: int) -> DataFrame:
+    """``n`` research entities with unique names and invented contacts, each
+    approved by one of the given administrators."""
+    rows, key = _numbered(spark, n, "entityid"), F.col("entityid")
+    first, last = _person(seed, F.lit("contact"), key)
+    digits = F.lpad(F.floor(uniform(seed, "phone", key) * 1e7).cast("string"), 7, "0")
+    rows = rows.select(
+        "entityid", F.concat(unique_word(key, n, seed), F.lit(" Institute")).alias("entityname"),
+        first.alias("contactfirstname"), last.alias("contactlastname"),
+        F.concat(F.lit("+1 555 "), digits).alias("contactphonenumber"),
+        F.concat(F.lower(last), F.lit("@example.org")).alias("contactemailaddress"),
+        F.date_sub(_date(as_of), F.floor(uniform(seed, "approved", key) * APPROVAL_DAYS).cast("int")).alias("approvedbydate"))
+    admins = dense_index(t["administrator"], "administratorid")
+    return _pick_id(rows, uniform(seed, "approver", key), admins, "administratorid", "approvedbyadministratorid",
+                    admins.count()).select(*SCHEMAS["researchentity"].names)
+
+
+def generate_materials(spark: SparkSession, seed: int, n: int) -> DataFrame:
+    """``n`` catalog entries of regulated materials with unique names, half of them with a strain."""
+    key = F.col("agentid")
+    strain = uniform(seed, "strain", key)
+    return _numbered(spark, n, "agentid").select(
+        "agentid", F.concat(unique_word(key, n, seed), F.lit(" agent")).alias("agentname"),
+        F.when(strain < 0.5, F.concat(F.lit("strain "), F.floor(strain * 2e6).cast("string"))).alias("strainname"),
+        pick(BIOAGENT_CATEGORIES, uniform(seed, "category", key)).alias("category"))
+
+
+def generate_staff(spark: SparkSession, counts: Mapping[str, int], seed: int) -> DataFrame:
+    """``role, id, firstname, lastname``: as many people of each role as ``counts`` says."""
+    parts = []
+    for role, count in counts.items():
+        first, last = _person(seed, F.lit(role), F.col("id"))
+        parts.append(_numbered(spark, count, "id").select(
+            F.lit(role).alias("role"), "id", first.alias("firstname"), last.alias("lastname")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def generate_parents(spark: SparkSession, counts: Mapping[str, int], seed: int, as_of) -> dict[str, DataFrame]:
+    """People, entities and materials, as many rows of each table as ``counts`` says."""
+    staff = generate_staff(spark, {role: counts[role] for role in STAFF}, seed)
+    out = {role: staff.where(F.col("role") == role).select(
+        *[F.col(c).alias(name) for c, name in zip(["id", "firstname", "lastname"], names)])
+        for role, names in STAFF.items()}
+    out["administrator"] = out["administrator"].withColumn("adminname", F.struct(
+        F.col("adminfirstname").alias("firstname"), F.col("adminlastname").alias("lastname")))
+    out["researchentity"] = generate_entities(spark, out, seed + 1, as_of, counts["researchentity"])
+    out["bioagent"] = generate_materials(spark, seed + 2, counts["bioagent"])
+    return out
+
+
 def _experiment_dates(seed: int, as_of) -> Column:
     """(start, closed) of a row's status, with the closing date after the start.
 
@@ -230,12 +327,13 @@ def randomize_columns(t: Tables, seed: int) -> DataFrame:
         pick(UNITS_OF_MEASURE, uniform(seed, "unit", *key)).alias("agentunitofmeasure"))
 
 
-def seed_store_tables(spark: SparkSession, t: Tables, seed: int, as_of) -> dict[str, DataFrame]:
+def seed_store_tables(spark: SparkSession, t: Tables, seed: int, as_of, username: str) -> dict[str, DataFrame]:
     """A complete related set: the given people, entities and materials, plus
     generated experiments, links, laboratories, inspections and incidents.
 
     Generated tables refer only to generated or given rows, so every foreign
-    key holds, and every value lies in its allowed list or range.
+    key holds, and every value lies in its allowed list or range.  Each
+    extended registration gets an audit row with ``username`` and ``as_of``.
     """
     labs = generate_labs(t, seed + 3, as_of, extended=True)
     base = {name: t[name] for name in
@@ -249,5 +347,6 @@ def seed_store_tables(spark: SparkSession, t: Tables, seed: int, as_of) -> dict[
     incidents = derive_incidents(dict(t2, laboratoryinspection=inspections), seed + 5)
     return dict(base, experiment=experiments, experiment_bioagent=links,
                 laboratory=t2["laboratory"], laboratory_with_array=labs,
+                laboratory_audit=labs.withColumns({"username": F.lit(username), "addedtime": _date(as_of)}),
                 laboratoryinspection=inspections, incident=incidents)
 

@@ -97,13 +97,17 @@ class Store:
                 source: str | None = None) -> None:
         """Write each (kind, DataFrame) under the batch, then record them all.
 
-        ``source`` names where the batch came from, for ``is_handled``.
+        ``source`` names where the batch came from, for ``is_handled``; a
+        batch whose source was handled is a replay and changes nothing.  Any
+        other use of a published batch id is an error.
 
         The folders are written as concurrent Spark jobs; the manifest rows
         are written only after every folder is complete.
         """
-        if self.is_published(batch_id):
+        if source is not None and self.is_handled(source):
             return
+        if self.is_published(batch_id):
+            raise ValueError(f"batch {batch_id} is already published in {self.root}")
         entries = [(name, kind, f"{self.root}/{name}/batch={batch_id}")
                    for name, (kind, _) in frames.items()]
 

@@ -1,5 +1,7 @@
 """The versioned store: entry order, idempotent batches, state visible to a new reader."""
 
+import pytest
+
 from labledger.session import new_run_dir
 from labledger.sources.store import Store
 
@@ -18,10 +20,13 @@ def test_snapshot_append_upsert_order_and_replay(spark):
     store.publish(1, {"t": ("append", df([(3, "c")]))})
     store.publish(2, {"t": ("upsert:k", df([(2, "B"), (4, "d")]))})
     assert rows(store.read("t")) == [(1, "a"), (2, "B"), (3, "c"), (4, "d")]
-    # Re-publishing a batch id changes nothing.
-    store.publish(2, {"t": ("upsert:k", df([(1, "zzz")]))})
+    # A used batch id is refused and changes nothing.
+    with pytest.raises(ValueError):
+        store.publish(2, {"t": ("upsert:k", df([(1, "zzz")]))})
     assert rows(store.read("t")) == [(1, "a"), (2, "B"), (3, "c"), (4, "d")]
-    store.publish(3, {"t": ("append", df([(5, "e")]))})
+    store.publish(3, {"t": ("append", df([(5, "e")]))}, source="stream#0")
+    # The same source again is a replay, whatever batch id it comes with.
+    store.publish(9, {"t": ("append", df([(5, "e")]))}, source="stream#0")
     store.publish(4, {"t": ("upsert:k", df([(5, "E")]))})
     assert store.deltas_since_snapshot("t") == 2
     store.compact("t", 5)

@@ -2,10 +2,13 @@
 
 import collections
 import datetime as dt
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
 
+from labledger import jobs
+from labledger.operators.changes import row_checks
 from labledger.operators.sampling import sample_rows
 from labledger.plans import synth
 from labledger.schemas import INCIDENT_TYPES, INSPECTION_OUTCOMES, INSPECTION_TYPES, UNITS_OF_MEASURE
@@ -157,3 +160,34 @@ def test_sample_is_uniform_over_copies(spark):
     mean = sum(hot) / len(hot)
     assert 5.2 < mean < 6.8  # expected 8 * 30 / 40 = 6
     assert max(hot) <= 8 and all(len(sample_rows(df, 8, s).collect()) == 8 for s in range(3))
+
+
+def test_generated_parents_have_unique_names_and_keep_all_lengths(spark):
+    counts = {"administrator": 60, "inspector": 50, "facilitator": 40, "researchentity": 8000, "bioagent": 9000}
+    tables = synth.generate_parents(spark, counts, 3, AS_OF)
+    spread = synth.generate_parents(spark, counts, 3, AS_OF)
+    other = synth.generate_parents(spark, counts, 4, AS_OF)
+    for name, count in counts.items():
+        rows = bag(tables[name])
+        assert len(rows) == count and rows == bag(spread[name].repartition(7)) and rows != bag(other[name])
+        broken = tables[name].where(reduce(lambda a, b: a | b, [F.coalesce(bad, F.lit(False)) for _, bad in row_checks(name)]))
+        assert broken.count() == 0
+    entities = tables["researchentity"]
+    assert entities.select(F.lower(F.trim("entityname"))).distinct().count() == counts["researchentity"]
+    assert tables["bioagent"].select("agentname").distinct().count() == counts["bioagent"]
+    assert {r[0] for r in entities.select("approvedbyadministratorid").distinct().collect()} == set(range(1, 61))
+    assert entities.where(F.greatest(*[F.col(c).isNull().cast("int") for c in entities.columns]) == 1).count() == 0
+
+
+@pytest.mark.parametrize("count", [1, 70 ** 3, 70 ** 3 + 1])
+def test_unique_words_never_repeat(spark, count):
+    rows = spark.range(max(1, count - 100_000), count + 1)
+    assert rows.select(synth.unique_word(F.col("id"), count, 5)).distinct().count() == rows.count()
+
+
+def test_seed_store_of_ten_times_the_entities_breaks_no_rule(spark):
+    counts = {"administrator": 5, "inspector": 30, "facilitator": 4, "researchentity": 300, "bioagent": 40}
+    report = {r.table_name: r for r in jobs.publish_seed_store(spark, counts, 1).collect()}
+    assert {name: report[name].rows for name in counts} == counts
+    assert report["laboratory"].rows == report["laboratory_audit"].rows == 300
+    assert report["incident"].rows > 0 and all(r.violations == 0 for r in report.values())
