@@ -4,7 +4,8 @@ Documents of poor quality go, one of each group of near-duplicates stays,
 documents that hold benchmark items go, sources are mixed to their target
 weights, and what is left is written as token ids.  Each stage takes and
 returns a table with the columns of ``documents``; the last one lists the
-documents as written.
+documents as written.  Columns may be null and have any names besides
+``doc_id``, ``text`` and ``source``.  Tables without rows give none.
 """
 
 from __future__ import annotations
@@ -20,36 +21,64 @@ from labledger.session import materialize, new_run_dir
 TOKENIZER = "word_bpe_49k.json"
 
 
-def _row() -> Column:
+#: Benchmark items of fewer words stand in ordinary texts too.
+TELLING_WORDS = 5
+
+
+def _renamed(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with names that no operator adds, whatever columns there are, and these names by the old ones."""
+    names = {c: f"column{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
+def _row(names: dict[str, str]) -> Column:
     """Tells documents apart even where ids are null or repeat with other texts."""
-    return F.xxhash64("doc_id", "text")
+    return F.xxhash64(names["doc_id"], names["text"])
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep what the classifier, trained on the folder's labels, finds good."""
-    model = quality.fit(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return quality.score_quality(docs, model).where(F.col("score") >= quality.GOOD).select(*docs.columns)
+    """Keep what the classifier, trained on the folder's labels, finds good.
+
+    Labels must mark some of the documents good and some poor.  Without that
+    nothing can be told, so this is an error unless there are no documents.
+    """
+    weights, bias = quality.fit(docs, spark.read.parquet(f"{root}/labels.parquet"))
+    if not weights.any() and not docs.isEmpty():
+        raise ValueError(f"the labels in {root} don't mark both good and poor documents")
+    texts, names = _renamed(docs)
+    scored = quality.score_quality(texts, (weights, bias), text_col=names["text"])
+    return scored.where(F.col("score") >= quality.GOOD).drop("score").toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group; texts without words are no duplicates."""
-    groups = minhash.near_documents(docs.select(_row().alias("row"), "text"), id_col="row")
-    kept = groups.where("kept").select(F.col("id").alias("_row"))
-    return (docs.withColumn("_row", _row()).join(kept, "_row", "left_semi")
-            .dropDuplicates(["_row"]).select(*docs.columns))
+    """Keep one document of each group; texts without words are no duplicates, but repeated rows are."""
+    texts, names = _renamed(docs)
+    texts = texts.withColumn("row", _row(names))
+    groups = minhash.near_documents(texts.select("row", F.col(names["text"]).alias("text")), id_col="row")
+    return (texts.join(groups.where("kept").select(F.col("id").alias("row")), "row", "left_semi")
+            .dropDuplicates(["row"]).drop("row").toDF(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents that hold no benchmark item."""
-    leaks = decontaminate.benchmark_leaks(docs.select(_row().alias("row"), "text"),
+    """Keep documents that hold no benchmark item.
+
+    An item of few words only counts where it is the whole text.
+    """
+    texts, names = _renamed(docs)
+    texts = texts.withColumn("row", _row(names))
+    leaks = decontaminate.benchmark_leaks(texts.select("row", F.col(names["text"]).alias("text")),
                                           spark.read.parquet(f"{root}/benchmark.parquet"), id_col="row")
-    leaks = leaks.select(F.col("id").alias("_row")).distinct()
-    return docs.withColumn("_row", _row()).join(leaks, "_row", "left_anti").select(*docs.columns)
+    longest = leaks.groupBy(F.col("id").alias("row")).agg(F.max("n_words").alias("longest"))
+    leaked = (F.col("longest") >= TELLING_WORDS) | (F.col("longest") >= mixing.word_count(F.col(names["text"])))
+    return (texts.join(longest, "row", "left").where(~F.coalesce(leaked, F.lit(False)))
+            .drop("row", "longest").toDF(*docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or drop documents so that sources meet their target weights."""
-    return mixing.emit_copies(mixing.mix_sources(docs)).select(*docs.columns)
+    texts, names = _renamed(docs)
+    mixed = mixing.mix_sources(texts, id_col=names["doc_id"], text_col=names["text"], source_col=names["source"])
+    return mixing.emit_copies(mixed).toDF(*docs.columns)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
