@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from labledger.operators.sampling import sample_rows
 from labledger.plans import (
-    checks, history, lookups, maintenance, posts, queues, summaries, synth, trends, workflows, writes,
+    checks, history, loading, lookups, maintenance, posts, queues, summaries, synth, trends, workflows, writes,
 )
 from labledger.schemas import SCHEMAS
 from labledger.session import materialize, new_run_dir
@@ -44,6 +44,9 @@ SAMPLE_SIZE, SAMPLE_SEED = 1000, 7
 # People, entities and materials are generated in this multiple of the given ones.
 GROWTH = 10
 
+# Year for which inspections are planned.
+PLANNED_YEAR = 2027
+
 # Months of the compliance trend.
 TREND_START, TREND_END = dt.date(2017, 1, 1), dt.date(2026, 6, 30)
 
@@ -333,8 +336,39 @@ def standardize_domain_values(spark: SparkSession, root: str) -> DataFrame:
     return result.replaced
 
 
+def merge_duplicate_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the tables with entities of one name merged; return the staying entities."""
+    result = maintenance.merge_duplicate_entities(load_tables(spark, root))
+    _new_store(spark, root).publish(1, {name: ("snapshot", df) for name, df in result.tables.items()})
+    return result.entities
+
+
+def plan_inspections(spark: SparkSession, root: str) -> DataFrame:
+    """Append next year's routine inspections to the inspection table and return them."""
+    planned = materialize(maintenance.plan_inspections(load_tables(spark, root), PLANNED_YEAR), "planned-inspections")
+    _new_store(spark, root).publish(1, {"laboratoryinspection": ("append", planned)})
+    return planned
+
+
+def load_constrained_store(spark: SparkSession, root: str) -> DataFrame:
+    """Publish a new store of the rows that keep all constraints, and the refused ones; count both."""
+    result = loading.load_constrained(load_tables(spark, root))
+    store = Store(spark, new_run_dir(spark, "constrained-store"), fresh=True)
+    store.publish(0, {**{name: ("snapshot", df) for name, df in result.tables.items()},
+                      "refused_rows": ("snapshot", result.refused)})
+    return result.summary
+
+
 # ------------------------------------------------------------------ trends
 
+def inspection_lapses(spark: SparkSession, root: str) -> DataFrame:
+    return trends.inspection_lapses(load_tables(spark, root), TREND_START, TREND_END)
+
+
+def incident_materials(spark: SparkSession, root: str) -> DataFrame:
+    return trends.incident_materials(load_tables(spark, root))
+
+
 def experiment_status_history(spark: SparkSession, root: str) -> DataFrame:
     return history.experiment_status_history(load_tables(spark, root))
 

@@ -108,7 +108,7 @@ def adopted_rules(store: Store) -> DataFrame:
 
 # ------------------------------------------------------------------ quarantine
 
-def _parents_first() -> list[str]:
+def parents_first() -> list[str]:
     """The tables in an order in which every table follows those it refers to."""
     order: list[str] = []
     while len(order) < len(COMPLIANCE_TABLES):
@@ -138,7 +138,7 @@ def quarantine_tables(t: Tables) -> Quarantine:
     """
     clean: dict[str, DataFrame] = {}
     bad_parts = []
-    for name in _parents_first():
+    for name in parents_first():
         cols = SCHEMAS[name].names
         rows = t[name].groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
         flags = []

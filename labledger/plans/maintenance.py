@@ -1,7 +1,8 @@
-"""Bulk upkeep of the stored tables: bringing one in line with another, and correcting spellings."""
+"""Bulk upkeep of the stored tables: syncing, correcting spellings, merging duplicates, planning a year."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labledger.functions.columns import first_failure
+from labledger.operators.identity import assign_identity, dense_index
 from labledger.schemas import DOMAINS, SCHEMAS
 from labledger.session import materialize
 
@@ -100,3 +102,72 @@ def standardize_domain_values(t: Tables) -> Corrections:
                       .groupBy("column_name", "old_value", "new_value").agg(F.count(F.lit(1)).alias("changed_rows"))
                       .select(F.lit(table).alias("table_name"), "column_name", "old_value", "new_value", "changed_rows"))
     return Corrections(tables, reduce(DataFrame.unionByName, counts))
+
+
+@dataclass
+class Merged:
+    """``tables`` are the updated tables; ``entities`` has one row per staying entity with what names it now."""
+    tables: dict[str, DataFrame]
+    entities: DataFrame
+
+
+#: Columns that name a research entity, and what their rows are counted as.
+OWNED = {"laboratory": ("managingentityid", "laboratories"),
+         "laboratory_with_array": ("managingentityid", "registrations"),
+         "experiment": ("entityid", "experiments")}
+
+
+def merge_duplicate_entities(t: Tables) -> Merged:
+    """Merge entities of the same name, apart from case and outer spaces, into the one with the lowest id.
+
+    Blank and missing names match nothing.  Rows that name a merged entity
+    name the staying one afterwards; all else stays as stored.
+    """
+    entities = t["researchentity"]
+    name = F.lower(F.trim("entityname"))
+    groups = (entities.where(name != "").groupBy(name.alias("name"))
+              .agg(F.min("entityid").alias("stays"), F.array_sort(F.collect_set("entityid")).alias("ids"))
+              .where(F.size("ids") > 1).select("stays", F.array_remove("ids", F.col("stays")).alias("merged")))
+    groups = materialize(groups, "merged-entities")
+    moved = groups.select("stays", F.explode("merged").alias("gone"))
+    tables = {"researchentity": entities.join(moved, entities["entityid"] == moved["gone"], "left_anti")}
+    out = tables["researchentity"].join(groups, F.col("entityid") == F.col("stays"), "left").select(
+        "entityid", "entityname", F.coalesce("merged", F.array().cast("array<bigint>")).alias("merged_entityids"))
+    for table, (column, count) in OWNED.items():
+        rows = t[table]
+        tables[table] = rows.join(moved, rows[column] == moved["gone"], "left").select(
+            *[F.coalesce("stays", column).alias(c) if c == column else F.col(c) for c in rows.columns])
+        named = tables[table].groupBy(F.col(column).alias("entityid")).agg(F.count(F.lit(1)).alias(count))
+        out = out.join(named, "entityid", "left")
+    return Merged(tables, out.fillna(0, [count for _, count in OWNED.values()]))
+
+
+MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November",
+          "December"]
+
+
+def plan_inspections(t: Tables, year: int) -> DataFrame:
+    """Routine inspections of all laboratories that have none in ``year``, in their scheduled months.
+
+    A laboratory without a scheduled month gets one inspection in a month that
+    its id decides.  All planned inspections are numbered by month and dealt to
+    the inspectors in turn, so neither in a month nor in the year has one
+    inspector two more than another.  Without inspectors nothing is planned.
+    """
+    visited = t["laboratoryinspection"].where(F.col("scheduleddate").between(
+        dt.date(year, 1, 1), dt.date(year, 12, 31))).select("laboratoryid").distinct()
+    labs = t["laboratory"].select("laboratoryid").distinct().join(visited, "laboratoryid", "left_anti")
+    number = F.array_position(F.array(*map(F.lit, MONTHS)), F.col("name")).cast("int")
+    named = (t["laboratory_with_array"].select("laboratoryid", F.explode("inspectionschedule").alias("name"))
+             .where(F.col("name").isin(*MONTHS)).select("laboratoryid", number.alias("month")).distinct())
+    key = F.xxhash64("laboratoryid")
+    planned = labs.join(named, "laboratoryid", "left").withColumn(
+        "month", F.coalesce("month", F.pmod(key, F.lit(12)).cast("int") + 1))
+    inspectors = dense_index(t["inspector"], "inspectorid", "turn")
+    dealt = assign_identity(planned, "turn", ["month", "laboratoryid"], start=0).withColumn(
+        "turn", F.pmod("turn", F.lit(max(inspectors.count(), 1)).cast("long")))
+    return dealt.join(inspectors, "turn").select(
+        "laboratoryid", "inspectorid",
+        F.make_date(F.lit(year), "month", F.pmod(F.shiftrightunsigned(key, 8), F.lit(28)).cast("int") + 1).alias("scheduleddate"),
+        F.lit("routine").alias("inspectiontype"), F.lit(None).cast("string").alias("inspectionoutcome"),
+        F.lit(None).cast("string").alias("inspectionnotes"), F.lit(None).cast("long").alias("reviewedbyfacilitatorid"))

@@ -125,3 +125,72 @@ def entity_material_holdings(t: Tables) -> DataFrame:
             .join(t["bioagent"].select("agentid", "agentname", "category"), "agentid", "left")
             .select("entityid", "entityname", "agentid", "agentname", "category", "agentunitofmeasure",
                     "total_quantity", "experiments"))
+
+
+def last_valid_day(date: Column) -> Column:
+    """The last day on which an inspection of ``date`` is less than a year old; a leap day counts to 28 February."""
+    later = F.add_months(date, 12)
+    return F.when(F.add_months(later, -12) < date, later).otherwise(F.date_sub(later, 1))
+
+
+def inspection_lapses(t: Tables, first: dt.date, last: dt.date) -> DataFrame:
+    """Each longest run of days from ``first`` to ``last`` on which a laboratory had no valid passing inspection.
+
+    A lapse ends before a passing inspection or with the period, and begins
+    where all earlier inspections have expired.  Only the distinct days of a
+    laboratory's inspections are put in order.  Incidents are counted per day
+    before they meet the lapses, of which there is at most one a year.
+    """
+    labs = t["laboratory"].select("laboratoryid", F.greatest(
+        F.lit(first), F.coalesce("managedsincedate", F.lit(first))).alias("begin")).distinct()
+    passing = (t["laboratoryinspection"].where(is_passing(t["laboratoryinspection"]))
+               .where(F.col("scheduleddate") <= F.lit(last)).select("laboratoryid", F.col("scheduleddate").alias("day"))
+               .distinct().join(labs, "laboratoryid"))
+    ends = labs.withColumn("day", F.date_add(F.lit(last), 1))
+    before = Window.partitionBy("laboratoryid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    expired = F.date_add(F.max(last_valid_day(F.col("day"))).over(before), 1)
+    lapses = passing.unionByName(ends).select(
+        "laboratoryid", F.greatest("begin", expired).alias("lapse_start"), F.date_sub("day", 1).alias("lapse_end")) \
+        .where(F.col("lapse_start") <= F.col("lapse_end"))
+    reported = (t["incident"].select("incidentid", "laboratoryid", F.col("incidentreporteddate").alias("day")).distinct()
+                .groupBy("laboratoryid", "day").agg(F.count(F.lit(1)).alias("incidents")))
+    return (lapses.join(reported, "laboratoryid", "left")
+            .groupBy("laboratoryid", "lapse_start", "lapse_end")
+            .agg(F.sum(F.when(F.col("day").between(F.col("lapse_start"), F.col("lapse_end")), F.col("incidents"))
+                       .otherwise(0)).alias("incidents"))
+            .select("laboratoryid", "lapse_start", "lapse_end",
+                    (F.datediff("lapse_end", "lapse_start") + 1).alias("days"), "incidents"))
+
+
+def incident_materials(t: Tables) -> DataFrame:
+    """The materials that the owner of each incident's laboratory was working with on the day.
+
+    How many experiments of an owner use a material changes only where one
+    starts or has ended.  These changes and the days of incidents are put in
+    order per owner and material, and a running sum tells the number on each
+    day, so incidents never meet single experiments.
+    """
+    started = t["experiment"].where(
+        F.col("experimentstatus").isin("in-progress", "on-hold", "closed") & F.col("experimentstartdate").isNotNull()
+        & (F.col("experimentcloseddate").isNull() | (F.col("experimentcloseddate") >= F.col("experimentstartdate"))))
+    used = t["experiment_bioagent"].select("experimentid", "agentid").distinct().join(
+        started.select("experimentid", "entityid", "experimentstartdate", "experimentcloseddate").distinct(), "experimentid")
+    turns = F.explode(F.array(
+        F.struct(F.col("experimentstartdate").alias("day"), F.lit(1).alias("change")),
+        F.struct(F.date_add("experimentcloseddate", 1).alias("day"), F.lit(-1).alias("change"))))
+    changes = (used.select("entityid", "agentid", turns.alias("_")).select("entityid", "agentid", "_.*")
+               .where("day is not null").groupBy("entityid", "agentid", "day").agg(F.sum("change").alias("change")))
+    owners = t["laboratory"].select("laboratoryid", F.col("managingentityid").alias("entityid")).distinct()
+    incidents = t["incident"].select(
+        "incidentid", "laboratoryid", "incidenttype",
+        F.coalesce("incidentoccurreddate", "incidentreporteddate").alias("day")).distinct().join(owners, "laboratoryid")
+    asked = incidents.select("entityid", "day").distinct().join(changes.select("entityid", "agentid").distinct(), "entityid")
+    so_far = Window.partitionBy("entityid", "agentid").orderBy(F.unix_date("day")).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = (changes.withColumn("asked", F.lit(False))
+               .unionByName(asked.withColumns({"change": F.lit(0).cast("long"), "asked": F.lit(True)}))
+               .withColumn("experiments", F.sum("change").over(so_far)).where("asked and experiments > 0")
+               .select("entityid", "day", "agentid", "experiments"))
+    return (incidents.join(running, ["entityid", "day"])
+            .join(t["bioagent"].select("agentid", "agentname", "category"), "agentid", "left")
+            .select("incidentid", "laboratoryid", "incidenttype", "agentid", "agentname", "category", "experiments"))

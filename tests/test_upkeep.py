@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labledger import jobs
-from labledger.plans import checks, maintenance
+from labledger.plans import checks, loading, maintenance
 from labledger.schemas import DOMAINS, SCHEMAS
 from labledger.sources.store import Store
 from labledger.sources.tables import load_tables
@@ -92,3 +92,71 @@ def test_allowed_spelling(spark, column, stored, meant):
     values = next(v for _, c, v in DOMAINS if c == column)
     row = spark.createDataFrame([(stored,)], f"{column} string")
     assert row.select(maintenance.allowed_spelling(column, values)).first()[0] == meant
+
+
+def test_merged_entities_leave_no_reference_behind(spark, stores):
+    """Letters beyond ASCII match in either case; blank names don't match each other."""
+    names = [(1, "Aal Lab"), (2, " ÖKO lab"), (3, "öko Lab "), (4, ""), (5, " "), (6, "öko lab"), (7, "aal  lab"), (9, None)]
+    t = {"researchentity": spark.createDataFrame([(i, n, *[None] * 6) for i, n in names], SCHEMAS["researchentity"]),
+         "laboratory": spark.createDataFrame([(i, 1, i % 8, DAY) for i in range(24)], SCHEMAS["laboratory"]),
+         "laboratory_with_array": spark.createDataFrame([(1, 1, 6, DAY, None, ["a"])], SCHEMAS["laboratory_with_array"]),
+         "experiment": spark.createDataFrame([(1, 3, "design", DAY, None), (2, 77, "x", None, None)], SCHEMAS["experiment"])}
+    result = maintenance.merge_duplicate_entities(t)
+    got = {r.entityid: tuple(r)[2:] for r in result.entities.collect()}
+    assert got == {1: ([], 3, 0, 0), 2: ([3, 6], 9, 1, 1), 4: ([], 3, 0, 0), 5: ([], 3, 0, 0), 7: ([], 3, 0, 0), 9: ([], 0, 0, 0)}
+    assert {r.entityid for r in result.tables["experiment"].collect()} == {2, 77}
+    again = maintenance.merge_duplicate_entities(result.tables)
+    assert bag(again.entities.drop("merged_entityids")) == bag(result.entities.drop("merged_entityids"))
+    assert again.entities.where(F.size("merged_entityids") > 0).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_planned_inspections_share_the_work(spark, stores, folder):
+    root = sf_dir(folder)
+    planned = jobs.plan_inspections(spark, root)
+    rows, t = planned.collect(), load_tables(spark, root)
+    inspectors = [r.inspectorid for r in t["inspector"].collect()]
+    for month in [None, *range(1, 13)]:
+        dealt = Counter(r.inspectorid for r in rows if month in (None, r.scheduleddate.month))
+        assert max(dealt[i] for i in inspectors) - min(dealt[i] for i in inspectors) <= 1 and set(dealt) <= set(inspectors)
+    months = {}
+    for r in t["laboratory_with_array"].collect():
+        months[r.laboratoryid] = {m for m in r.inspectionschedule or [] if m in maintenance.MONTHS}
+    for r in t["laboratory"].collect():
+        mine = [x.scheduleddate for x in rows if x.laboratoryid == r.laboratoryid]
+        wanted = months.get(r.laboratoryid)
+        assert len(mine) == (len(wanted) if wanted else 1)
+        assert not wanted or {maintenance.MONTHS[d.month - 1] for d in mine} == wanted
+    after = stores[0].tables()
+    assert after["laboratoryinspection"].count() == t["laboratoryinspection"].count() + len(rows)
+    assert maintenance.plan_inspections(after, 2027).count() == 0
+    spread = {name: t[name].repartition(7) for name in ("laboratory", "laboratory_with_array", "laboratoryinspection", "inspector")}
+    assert bag(maintenance.plan_inspections(spread, 2027)) == bag(planned)
+
+
+def test_constrained_load_leaves_no_violation(spark):
+    t = load_tables(spark, sf_dir("odd"))
+    result = loading.load_constrained(t)
+    for report in (checks.not_null_violations, checks.domain_violations, checks.range_violations, checks.date_order_violations,
+                   checks.duplicate_key_violations, checks.orphan_reference_violations, checks.length_bound_violations):
+        assert report(result.tables).where("violations > 0").count() == 0
+    refused = Counter()
+    for r in result.refused.collect():
+        refused[r.table_name, r.reason] += r.copies
+    for r in result.summary.collect():
+        assert r.source_rows == t[r.table_name].count() == r.loaded + r.broke_rule + r.lost_parent + r.repeated
+        assert r.loaded == result.tables[r.table_name].count()
+        assert all(r[reason] == refused[r.table_name, reason] for reason in loading.OUTCOMES[1:])
+
+
+def test_constrained_load_of_single_rows(spark):
+    """A refused entity takes its laboratories along; of equal names the lowest id stays, of copies one."""
+    rows = {"administrator": [(1, "A", "B", None)],
+            "researchentity": [(3, "Same", None, None, None, None, 1, DAY), (2, "Same", None, None, None, None, 1, DAY),
+                               (4, "Lost", None, None, None, None, 9, DAY), (5, None, None, None, None, None, 9, DAY)],
+            "laboratory": [(1, 1, 2, DAY), (1, 1, 2, DAY), (1, 2, 2, DAY), (2, 1, 3, DAY), (3, 1, 4, DAY), (4, 7, 4, DAY)]}
+    t = {name: spark.createDataFrame(rows.get(name, []), SCHEMAS[name]) for name in checks.COMPLIANCE_TABLES}
+    result = loading.load_constrained(t)
+    got = {r.table_name: tuple(r)[1:] for r in result.summary.collect()}
+    assert (got["researchentity"], got["laboratory"], got["incident"]) == ((4, 1, 1, 1, 1), (6, 1, 1, 2, 2), (0, 0, 0, 0, 0))
+    assert [r.entityid for r in result.tables["researchentity"].collect()] == [2]
