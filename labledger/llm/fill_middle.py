@@ -119,7 +119,7 @@ def _restore(outputs: pa.Array, form: np.ndarray, marks: list[np.ndarray]) -> pa
 
 
 def _in_slices(texts: pa.Array, work, kind: pa.DataType) -> pa.Array:
-    parts = [work(slice(i, j), texts.slice(i, j - i)) for i, j in slices(texts)]
+    parts = [work(slice(i, j), texts.slice(i, j - i)) for i, j in slices(texts, most_bytes=2 << 20)]
     return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
 
