@@ -40,22 +40,29 @@ def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     are generated directly: with independent uniforms V_i,
     1 - u_(k) = prod_{i<=k} V_i ** (1 / (m - i + 1)),
     so only the ``min(m, n)`` smallest are ever produced.
+
+    Rows are drawn by 96 bits of hashes of their content, and only the drawn
+    ones are fetched whole, in a second pass.
     """
-    cols = df.columns
+    cols, key = df.columns, ["_h", "_h2"]
     if n <= 0:
         return df.limit(0)
-    groups = count_copies(df).withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
+    hashed = df.select("*", F.xxhash64(*cols).alias("_h"), F.hash(*cols).alias("_h2"))
+    groups = hashed.groupBy(*key).agg(F.count(F.lit(1)).alias(COPIES))
     k = F.explode(F.sequence(F.lit(1).cast("long"),
                              F.least(F.col(COPIES), F.lit(n).cast("long")))).alias("_k")
-    cand = groups.select(*cols, COPIES, "_h", k)
+    cand = groups.select(*key, COPIES, k)
     term = F.log(uniform_open(seed, "sample", F.col("_h"), F.col("_k"))) / (
         F.col(COPIES) - F.col("_k") + 1).cast("double")
     # The window is keyed like the aggregate above, so it adds no shuffle, and
-    # a partition holds at most n candidates.
-    upto = (Window.partitionBy(*cols).orderBy("_k")
+    # a group holds at most n candidates.
+    upto = (Window.partitionBy(*key).orderBy("_k")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     keyed = cand.withColumn("_u", F.lit(1.0) - F.exp(F.sum(term).over(upto)))
-    return keyed.orderBy("_u", "_h", "_k").limit(n).select(*cols)
+    drawn = (keyed.orderBy("_u", "_h", "_h2", "_k").limit(n)
+             .groupBy(*key).agg(F.count(F.lit(1)).alias("_drawn")))
+    return (hashed.join(drawn, key).groupBy(*cols).agg(F.max("_drawn").alias("_drawn"))
+            .select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_drawn")))).select(*cols))
 
 
 def expand_copies(grouped: DataFrame, index_col: str, chunk: int = 1 << 16) -> DataFrame:

@@ -81,10 +81,12 @@ def typed_form_posts(posts: DataFrame) -> DataFrame:
 def route_posts(t: Tables, route: str) -> DataFrame:
     """Typed posts of one route: only the fields that route sends are parsed.
 
-    The route filter is applied before de-duplication so it reaches the scan.
+    The route filter and the choice of fields come before de-duplication, so
+    both reach the scan.
     """
     fields = ROUTE_FIELDS[route]
     posts = t["form_posts"].where(F.col("route") == F.lit(route))
-    once = once_per_post(posts)
+    # Copies of a post are equal, so they are equal in these fields too.
+    once = once_per_post(posts.select(*HEADER, F.struct(*[F.col("form")[f].alias(f) for f in fields]).alias("form")))
     extra = [is_blank(F.col("form")["enddate"]).alias("enddate_blank")] if "enddate" in fields else []
     return once.select(*HEADER, *[_parse(f).alias(f) for f in fields], *extra)
