@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
 
 
 def create_file(folder: str, suffix: str):
@@ -23,3 +25,10 @@ def open_file(path: str):
     """Open a file for random access."""
     store, inner = fs.FileSystem.from_uri(path)
     return store.open_input_file(inner)
+
+
+def reading_tasks(spark: SparkSession, size: int | None) -> int:
+    """How many tasks should share reading ``size`` bytes: Spark's own readers would use as many."""
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes").lower()
+    number, unit = re.fullmatch(r"([0-9]+)([kmgtp]?)b?", setting).groups()
+    return max(1, -(-(size or 0) // (int(number) << 10 * " kmgtp".index(unit or " "))))

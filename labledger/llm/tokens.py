@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labledger.llm.files import create_file, open_file
+from labledger.llm.files import create_file, open_file, reading_tasks
 from labledger.llm.words import slices, split_words
 from labledger.session import materialize
 
@@ -275,7 +275,9 @@ def read_token_files(files: DataFrame) -> DataFrame:
     """``id``, ``start`` and ``ids`` of every document in the files.
 
     ``start`` counts the ids of all documents before it; ``ids`` are
-    little-endian unsigned 32-bit integers.
+    little-endian unsigned 32-bit integers.  Files are dealt to as many tasks
+    as their size asks for.
     """
-    return (files.select("path", "start", "part").repartitionByRange("part").select("path", "start")
+    tasks = reading_tasks(files.sparkSession, 4 * (files.agg(F.sum("ids")).first()[0] or 0))
+    return (files.select("path", "start", "part").repartitionByRange(tasks, "part").select("path", "start")
             .mapInArrow(_read, "id long, start long, ids binary"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labledger.llm.files import create_file, open_file
+from labledger.llm.files import create_file, open_file, reading_tasks
 from labledger.session import materialize
 
 #: Archives are closed beyond this size.
@@ -194,9 +194,11 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
     """The records that the rows of ``index`` name, each fetched by its byte range.
 
     Rows are dealt out and sorted by archive and offset, so each task reads
-    forward through neighbouring ranges.  A payload that doesn't match its
+    forward through neighbouring ranges, and there are as many tasks as the
+    bytes to read ask for.  A payload that doesn't match its
     digest fails the read.  A revisit record has no payload of its own.
     """
+    tasks = reading_tasks(index.sparkSession, index.agg(F.sum("length")).first()[0])
     places = (index.select("archive", "offset", "length")
-              .repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset"))
+              .repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset"))
     return places.mapInArrow(_reader(with_payload), RECORDS)
