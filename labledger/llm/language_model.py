@@ -3,12 +3,12 @@
 The model is a weighted automaton.  Its states are the word sequences seen in
 training, shorter than the model's order; a state has an arc for every word
 seen after it, and a failure arc to the state that forgets its oldest word.
-Reading a text from left to right, each word takes its arc, or pays failure
-arcs until a state has one.
+One pass from left to right carries the state: each word takes its arc, or
+pays failure arcs until a state has one.
 
 The automaton grows with the corpus, so no task holds it whole.  Texts are
 packed into blocks; each block asks for the counts of the sequences it holds,
-gets back its own slice of the automaton, and reads its texts through that.
+builds its own slice of the automaton from them, and reads its texts through it.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,11 @@ from labledger.llm.words import mix, slices, split_words
 from labledger.session import materialize
 
 #: Text of a block, and texts in it.
-BLOCK_BYTES, BLOCK_DOCS = 5 << 20, 20_000
+BLOCK_BYTES, BLOCK_DOCS = 4 << 20, 20_000
+#: Blocks whose n-grams would fill one range of keys.
+RANGE_BLOCKS = 2
+#: Tokens read at a time, as Python numbers.
+STEP = 1 << 16
 #: Added to each word's count.
 ADDED = 0.1
 #: Weight of the shorter context, in observations of the longer one.
@@ -34,6 +39,21 @@ PRIOR = 8.0
 END = np.uint64(0x5DEECE66D1234567)
 
 
+def squeeze(values: np.ndarray, rising: bool = False) -> bytes:
+    """Whole numbers in few bytes: equal bytes of all values side by side, ``rising`` ones as their steps."""
+    if rising:
+        values = np.diff(values, prepend=np.uint64(0))
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def expand(packed: bytes, rising: bool = False) -> np.ndarray:
+    """The numbers given to ``squeeze``."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    values = np.ascontiguousarray(planes.T).view("<u8").ravel()
+    return np.cumsum(values, dtype=np.uint64) if rising else values
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in batches:
@@ -99,8 +119,8 @@ def _count(batches: Iterator[pa.RecordBatch], order: int, shift: int) -> Iterato
             cuts = np.flatnonzero(np.diff(ranges, prepend=-1))
             ends = np.append(cuts[1:], len(counts))
             yield pa.record_batch([pa.array(np.full(len(cuts), block)), pa.array(ranges[cuts]),
-                                   pa.array([found.keys[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
-                                   pa.array([counts[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary())],
+                                   pa.array([squeeze(found.keys[a:b], True) for a, b in zip(cuts, ends)], pa.binary()),
+                                   pa.array([squeeze(counts[a:b]) for a, b in zip(cuts, ends)], pa.binary())],
                                   names=["block", "range", "keys", "counts"])
 
 
@@ -109,41 +129,63 @@ def _total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for number, asked in zip(batch.column("range").to_pylist(), batch.column("asked")):
             asked = asked.as_py()
-            keys = np.frombuffer(b"".join(x["keys"] for x in asked), np.uint64)
-            counts = np.frombuffer(b"".join(x["counts"] for x in asked), np.uint32)
+            parts = [expand(x["keys"], True) for x in asked]
+            sizes, keys = np.array([len(x) for x in parts]), np.concatenate(parts)
+            counts = np.concatenate([expand(x["counts"]) for x in asked])
+            del parts
             unique, place = np.unique(keys, return_inverse=True)
             totals = np.bincount(place, counts, len(unique)).astype(np.uint64)
             single = (unique & np.uint64(3)) == 1
             each = totals[place]
-            sizes = np.array([len(x["keys"]) // 8 for x in asked])
             ends = np.cumsum(sizes)
             first = np.arange(len(asked)) == 0
             yield pa.record_batch(
                 [pa.array([x["block"] for x in asked]), pa.array(np.full(len(asked), number)),
-                 pa.array([each[a:b].tobytes() for a, b in zip(ends - sizes, ends)], pa.binary()),
+                 pa.array([squeeze(each[a:b]) for a, b in zip(ends - sizes, ends)], pa.binary()),
                  pa.array(np.where(first, int(totals[single].sum()), 0)),
                  pa.array(np.where(first, int((totals[single] > 0).sum()), 0))],
                 names=["block", "range", "totals", "tokens", "vocabulary"])
 
 
-def read_through(counts: list[np.ndarray], holds: list[np.ndarray], tokens: int,
-                 vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
-    """Log10 probability of each token: by its own count alone, and by the automaton.
+class Automaton:
+    """The part of the model that one block's texts can reach.
 
     ``counts[n - 1]`` holds the corpus count of the n-gram ending at each
-    token, ``holds[n - 1]`` whether one lies within the token's text.  The state before a token is the longest seen sequence that ends
-    there, which a few words fix, so all steps are taken at once: from the
-    root state up, a state either has an arc for the token, or its failure arc
-    scales what the shorter state gives.
+    token, ``holds[n - 1]`` whether one lies within the token's text.
+    ``arcs[d]`` has each token's weight from the state of ``d`` words before
+    it (0: no such arc), ``failures[d]`` what leaving that state costs; both
+    are log10 probabilities.  A state not seen in training costs nothing.
     """
-    alone = (counts[0] + ADDED) / (tokens + ADDED * (vocabulary + 1))
-    chance = alone
-    for shorter, longer, within in zip(counts, counts[1:], holds[1:]):
-        # The first token follows an end mark, as the last token of the block is one.
-        state = np.where(within, np.roll(shorter, 1), 0)
-        failure = PRIOR / (state + PRIOR) * chance
-        chance = np.where(longer > 0, longer / (state + PRIOR) + failure, np.where(state > 0, failure, chance))
-    return np.log10(alone), np.log10(chance)
+
+    def __init__(self, counts: list[np.ndarray], holds: list[np.ndarray], tokens: int, vocabulary: int):
+        self.known = counts[0] > 0
+        chance = (counts[0] + ADDED) / (tokens + ADDED * (vocabulary + 1))
+        self.arcs, self.failures = [np.log10(chance)], [np.zeros(len(chance))]
+        for shorter, longer, within in zip(counts, counts[1:], holds[1:]):
+            # The first token follows an end mark, as the last token of the block is one.
+            state = np.where(within, np.roll(shorter, 1), 0)
+            chance = (longer + PRIOR * chance) / (state + PRIOR)
+            self.arcs.append(np.where(longer > 0, np.log10(chance), 0))
+            self.failures.append(np.log10(PRIOR / (state + PRIOR)))
+
+    def read(self) -> np.ndarray:
+        """Log10 probability of each token, in one pass that carries the state's length."""
+        out, longest = np.empty(len(self.known)), len(self.arcs) - 1
+        state = longest
+        for at in range(0, len(out), STEP):
+            part = slice(at, at + STEP)
+            arcs, failures = (zip(*[x[part].tolist() for x in side]) for side in (self.arcs, self.failures))
+            scores = []
+            for arc, failure, known in zip(arcs, failures, self.known[part].tolist()):
+                score = 0.0
+                while state and not arc[state]:
+                    score += failure[state]
+                    state -= 1
+                scores.append(score + arc[state])
+                if known and state < longest:
+                    state += 1
+            out[part] = scores
+        return out
 
 
 def _score(batches: Iterator[pa.RecordBatch], order: int, tokens: int, vocabulary: int) -> Iterator[pa.RecordBatch]:
@@ -152,10 +194,11 @@ def _score(batches: Iterator[pa.RecordBatch], order: int, tokens: int, vocabular
         for texts, parts in zip(batch.column("texts"), batch.column("parts")):
             found = Sequences(texts.as_py(), order)
             parts = sorted(parts.as_py(), key=lambda x: x["range"])
-            totals = np.frombuffer(b"".join(x["totals"] for x in parts), np.uint64)
+            totals = np.concatenate([expand(x["totals"]) for x in parts])
             del parts
             counts = found.spread(totals.astype(np.float64))
-            base, full = read_through(counts, found.holds, tokens, vocabulary)
+            model = Automaton(counts, found.holds, tokens, vocabulary)
+            base, full = model.arcs[0], model.read()
             n = found.docs.num_rows
             yield pa.record_batch(
                 [found.docs.column("id").combine_chunks(), found.docs.column("train").combine_chunks(),
@@ -165,7 +208,7 @@ def _score(batches: Iterator[pa.RecordBatch], order: int, tokens: int, vocabular
                 names=["id", "train", "n_tokens", "n_known", "base_score", "score"])
 
 
-def score_texts(docs: DataFrame, train: Column, order: int = 2,
+def score_texts(docs: DataFrame, train: Column, order: int = 3,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, train, n_tokens, n_known, train_tokens, base_score, score`` for every row.
 
@@ -177,7 +220,7 @@ def score_texts(docs: DataFrame, train: Column, order: int = 2,
     single tokens and by n-grams of up to ``order`` (at most 3) tokens.  Other
     columns are ignored.
 
-    Counts move between tasks as sorted arrays: once from the blocks to the
+    Counts move between tasks as packed arrays: once from the blocks to the
     ranges of keys that sum them, once back.  A frequent n-gram is sent once
     per block, and no range grows with the corpus.
     """
@@ -185,8 +228,8 @@ def score_texts(docs: DataFrame, train: Column, order: int = 2,
                        F.coalesce(train, F.lit(False)).alias("train"))
     blocks = materialize(rows.mapInArrow(_pack, "texts binary")
                          .withColumn("block", F.monotonically_increasing_id()), "text-blocks")
-    # As many ranges as blocks, so that neither grows.
-    bits = max(0, blocks.count() - 1).bit_length()
+    # Ranges grow in number with the blocks, not in size.
+    bits = (blocks.count() // RANGE_BLOCKS).bit_length()
     asked = blocks.select("block", "texts").mapInArrow(
         partial(_count, order=order, shift=64 - bits), "block long, range long, keys binary, counts binary")
     ranges = asked.groupBy("range").agg(F.collect_list(F.struct("block", "keys", "counts")).alias("asked"))
