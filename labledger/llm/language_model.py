@@ -82,30 +82,43 @@ class Sequences:
         self.sizes = counts + 1
         self.doc = np.repeat(np.arange(n), self.sizes)
         within = np.arange(len(self.doc)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        del words
         keys, self.holds = [], []
         for size in range(1, order + 1):
             total = np.zeros(len(self.doc), np.uint64)
             for back in range(size - 1, -1, -1):
                 total = mix(total + np.roll(tokens, back)[1:])
-            keys.append((total & ~np.uint64(3)) | np.uint64(size))
             self.holds.append(within >= size - 2)
-        every = np.concatenate([k[h] for k, h in zip(keys, self.holds)])
-        self.keys, self.place = np.unique(every, return_inverse=True)
+            keys.append(((total & ~np.uint64(3)) | np.uint64(size))[self.holds[-1]])
+        del total, tokens, within
+        # Lengths share no keys, so each is sorted alone.
+        kinds = []
+        for size in range(order):
+            found, place = np.unique(keys[size], return_inverse=True)
+            keys[size] = None
+            kinds.append((found, place.astype(np.int32)))
+        self.keys = np.concatenate([found for found, _ in kinds])
+        rank = np.empty(len(self.keys), np.int32)
+        by_key = np.argsort(self.keys, kind="stable")
+        rank[by_key] = np.arange(len(rank), dtype=np.int32)
+        self.keys = self.keys[by_key]
+        starts = np.cumsum([0, *[len(found) for found, _ in kinds]])
+        self.place = [rank[start:][place] for start, (_, place) in zip(starts, kinds)]
 
     def training_counts(self) -> np.ndarray:
         learns = self.docs.column("train").to_numpy()[self.doc]
-        return np.bincount(self.place, np.concatenate([learns[h] for h in self.holds]),
-                           len(self.keys)).astype(np.uint32)
+        counts = np.zeros(len(self.keys), np.uint32)
+        for place, holds in zip(self.place, self.holds):
+            counts += np.bincount(place[learns[holds]], minlength=len(counts)).astype(np.uint32)
+        return counts
 
     def spread(self, per_key: np.ndarray) -> list[np.ndarray]:
         """Values of the n-grams ending at each token, by length; 0 where there is none."""
-        out, at = [], 0
-        for holds in self.holds:
+        out = []
+        for place, holds in zip(self.place, self.holds):
             values = np.zeros(len(holds), per_key.dtype)
-            n = int(holds.sum())
-            values[holds] = per_key[self.place[at:at + n]]
+            values[holds] = per_key[place]
             out.append(values)
-            at += n
         return out
 
 
@@ -122,6 +135,7 @@ def _count(batches: Iterator[pa.RecordBatch], order: int, shift: int) -> Iterato
                                    pa.array([squeeze(found.keys[a:b], True) for a, b in zip(cuts, ends)], pa.binary()),
                                    pa.array([squeeze(counts[a:b]) for a, b in zip(cuts, ends)], pa.binary())],
                                   names=["block", "range", "keys", "counts"])
+            del found, counts, ranges
 
 
 def _total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,6 +159,7 @@ def _total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(np.where(first, int(totals[single].sum()), 0)),
                  pa.array(np.where(first, int((totals[single] > 0).sum()), 0))],
                 names=["block", "range", "totals", "tokens", "vocabulary"])
+            del asked, keys, counts, unique, place, totals, each
 
 
 class Automaton:
@@ -194,9 +209,10 @@ def _score(batches: Iterator[pa.RecordBatch], order: int, tokens: int, vocabular
         for texts, parts in zip(batch.column("texts"), batch.column("parts")):
             found = Sequences(texts.as_py(), order)
             parts = sorted(parts.as_py(), key=lambda x: x["range"])
-            totals = np.concatenate([expand(x["totals"]) for x in parts])
+            totals = np.concatenate([expand(x["totals"]) for x in parts]).astype(np.float64)
             del parts
-            counts = found.spread(totals.astype(np.float64))
+            counts = found.spread(totals)
+            del totals
             model = Automaton(counts, found.holds, tokens, vocabulary)
             base, full = model.arcs[0], model.read()
             n = found.docs.num_rows
@@ -206,6 +222,7 @@ def _score(batches: Iterator[pa.RecordBatch], order: int, tokens: int, vocabular
                  pa.array(np.bincount(found.doc, counts[0] > 0, n).astype(np.int64)),
                  pa.array(np.bincount(found.doc, base, n)), pa.array(np.bincount(found.doc, full, n))],
                 names=["id", "train", "n_tokens", "n_known", "base_score", "score"])
+            del found, counts, model, base, full
 
 
 def score_texts(docs: DataFrame, train: Column, order: int = 3,
