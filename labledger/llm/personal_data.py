@@ -154,39 +154,49 @@ def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
             .groupBy("phrase").agg(F.count(F.lit(1)).alias("seen")))
 
 
-def score_patterns(mentions: DataFrame, texts: DataFrame) -> DataFrame:
-    """``cue, kind, confidence`` of the patterns that introduce identifiers.
-
-    ``mentions`` has ``cue``, ``value``, ``kind`` (null if unexplained) and
-    ``fits`` (kinds an unexplained value could be of) for every value and pattern.
-    A pattern of one side occurs wherever its words do, one of both sides where a
-    value lies between them.  Patterns that could mark nothing aren't scored.
-    """
-    pairs = materialize(mentions.groupBy("cue", "value", "kind", "fits").agg(F.count(F.lit(1)).alias("n")), "pattern-values")
-    able = materialize(
-        pairs.groupBy("cue").agg(F.count_distinct("value").alias("support"), F.sum("n").alias("held"),
-                                 F.max(F.col("kind").isNull()).alias("open"))
-        .where((F.col("support") >= SUPPORT) & F.col("open"))
-        .select("cue", "held", F.when(F.startswith("cue", F.lit(_VALUE)) | F.endswith("cue", F.lit(_VALUE)),
-                                      F.translate("cue", _VALUE, "")).alias("phrase")), "pattern-phrases")
-    counts = count_phrases(texts, able.where("phrase is not null").select("phrase").distinct())
-    seen = able.where("phrase is null").select("cue", F.col("held").alias("seen")).unionByName(
-        able.join(counts, "phrase").select("cue", "seen"))
-    graph = materialize(pairs.join(seen, "cue"), "pattern-graph")
-    seeds = pairs.where("kind is not null").select("value", "kind", F.lit(1.0).alias("score")).distinct()
+def _rounds(graph: DataFrame, seeds: DataFrame, purpose: str) -> DataFrame:
+    """``cue, kind, confidence`` of good patterns, scored in turns with the values they introduce."""
     scores = seeds
     for _ in range(ROUNDS):
         patterns = materialize(
             graph.drop("kind").join(scores, "value").groupBy("cue", "kind")
             .agg(F.count_distinct("value").alias("support"),
                  (F.sum(F.col("n") * F.col("score")) / F.max("seen")).alias("confidence"))
-            .where((F.col("support") >= SUPPORT) & (F.col("confidence") >= CONFIDENCE)), "patterns")
+            .where((F.col("support") >= SUPPORT) & (F.col("confidence") >= CONFIDENCE)), purpose)
         found = (graph.where("kind is null").drop("kind").join(patterns, "cue").where(F.array_contains("fits", F.col("kind")))
                  .groupBy("value", "kind").agg(F.least(F.max("confidence"), F.lit(1.0)).alias("score")))
         scores = seeds.unionByName(found)
     return patterns.select("cue", "kind", F.least("confidence", F.lit(1.0)).alias("confidence"))
 
 
+def score_patterns(mentions: DataFrame, texts: DataFrame) -> DataFrame:
+    """``cue, kind, confidence`` of the patterns that introduce identifiers.
+
+    ``mentions`` has ``cue``, ``value``, ``kind`` (null if unexplained) and
+    ``fits`` (kinds an unexplained value could be of) for every value and pattern.
+    A pattern of one side occurs wherever its words do, one of both sides where a
+    value lies between them.  Patterns that could mark nothing aren't scored.
+
+    A pattern occurs at least as often as it stands by a value.  Scores that take
+    this for all its occurrences are never too low, so only the words of
+    patterns that are good by them need to be counted in the texts.
+    """
+    pairs = materialize(mentions.groupBy("cue", "value", "kind", "fits").agg(F.count(F.lit(1)).alias("n")), "pattern-values")
+    able = pairs.groupBy("cue").agg(F.count_distinct("value").alias("support"), F.sum("n").alias("seen"),
+                                    F.max(F.col("kind").isNull()).alias("open")) \
+        .where((F.col("support") >= SUPPORT) & F.col("open")).select("cue", "seen")
+    seeds = pairs.where("kind is not null").select("value", "kind", F.lit(1.0).alias("score")).distinct()
+    graph = materialize(pairs.join(able, "cue"), "pattern-graph")
+    hopeful = _rounds(graph, seeds, "hopeful-patterns").select("cue").distinct()
+    graph = materialize(graph.join(hopeful, "cue", "left_semi"), "pattern-graph")
+    one_sided = F.startswith("cue", F.lit(_VALUE)) | F.endswith("cue", F.lit(_VALUE))
+    phrases = hopeful.where(one_sided).select("cue", F.translate("cue", _VALUE, "").alias("phrase"))
+    counts = count_phrases(texts, phrases.select("phrase").distinct())
+    seen = phrases.join(counts, "phrase").select("cue", F.col("seen").alias("in_texts"))
+    counted = graph.join(seen, "cue", "left").withColumn("seen", F.coalesce("in_texts", "seen")).drop("in_texts")
+    return _rounds(materialize(counted, "counted-patterns"), seeds, "patterns")
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, spans, found`` for every row of ``docs``.
 
