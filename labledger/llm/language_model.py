@@ -29,6 +29,9 @@ from labledger.session import materialize
 BLOCK_BYTES, BLOCK_DOCS = 4 << 20, 20_000
 #: Blocks whose n-grams would fill one range of keys.
 RANGE_BLOCKS = 2
+#: Low key bits without hash in n-grams of several words, which make most of what is moved.  The
+#: 56 others confuse one in 7,000 unseen n-grams with a seen one among ten trillion.
+SPARE_BITS = 8
 #: Tokens read at a time, as Python numbers.
 STEP = 1 << 16
 #: Added to each word's count.
@@ -89,7 +92,8 @@ class Sequences:
             for back in range(size - 1, -1, -1):
                 total = mix(total + np.roll(tokens, back)[1:])
             self.holds.append(within >= size - 2)
-            keys.append(((total & ~np.uint64(3)) | np.uint64(size))[self.holds[-1]])
+            spare = SPARE_BITS if size > 1 else 2
+            keys.append(((total >> np.uint64(spare) << np.uint64(spare)) | np.uint64(size))[self.holds[-1]])
         del total, tokens, within
         # Lengths share no keys, so each is sorted alone.
         kinds = []
