@@ -7,15 +7,19 @@ pair's similarity, and the pair is dropped once it is practically certain to
 lie below the threshold.  What survives is compared exactly, on whole texts.
 
 Large groups of copies aren't expanded into pairs.  Equal shingle sets count
-as one document.  In each band the members are first compared with the
-smallest id alone, then, while a band holds several components, with a few
-other members chosen by hash.  Only members that this leaves in another
-component are compared with the rest of the band.  So no link between
-components is missed, and pairs within one are never listed.
+as one document.  In each band the members are first compared with a few of
+them only, the same few wherever possible, which connects most groups.  Only
+members that this leaves in another component are compared with the rest of
+the band.  That takes much longer signatures, computed for these bands alone,
+and goes block by block: a block holds the signatures of some members, and
+only pairs that stay likely to be similar leave the comparison of two blocks.
+So no link between components is missed, and pairs are never listed to be
+compared.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -28,39 +32,58 @@ from labledger.llm.links import components
 from labledger.llm.words import HASH_BITS, mix, shingle_sets, slices, split_words
 from labledger.session import materialize
 
-BANDS, BAND_ROWS = 30, 5
-#: Times that members of unconnected bands are compared with another single member.
-ROUNDS = 3
+#: Places of the signature that every document gets, and of the longer one for bands left open.
+PLACES, LONG_PLACES = 150, 1024
 #: Signature places compared between two looks at the posterior.
-BATCH = 15
-#: Chance at which a pair above the threshold may be dropped at each look.
+BATCH, LONG_BATCH = 15, 128
+#: Chance at which a pair above the threshold may be dropped, by the bands and at each look.
 MISS = 1e-5
+#: Each puts ids in another order (by exclusive or); the first of a band in each is compared with all its members.
+HEADS = (0, 0x5555555555555555, 0x2AAAAAAAAAAAAAAA)
+#: Mean number of members in a block; one takes a kilobyte.
+BLOCK = 64
 
 _random = np.random.default_rng(9)
-_FACTORS = _random.integers(0, 1 << 62, BANDS * BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
-_SHIFTS = _random.integers(0, 1 << 62, BANDS * BAND_ROWS, np.uint64)
+_FACTORS = _random.integers(0, 1 << 62, PLACES, np.uint64) * np.uint64(2) + np.uint64(1)
+_SHIFTS = _random.integers(0, 1 << 62, PLACES, np.uint64)
+_LONG_FACTORS = _random.integers(0, 1 << 31, LONG_PLACES, np.uint32) * np.uint32(2) + np.uint32(1)
+_LONG_SHIFTS = _random.integers(0, 1 << 32, LONG_PLACES, np.uint32)
 
 
-def least_agreement(similarity: float, miss: float = MISS) -> list[int]:
+def band_shape(similarity: float) -> tuple[int, int]:
+    """Number of bands, and of places in each, that miss a pair at ``similarity`` with chance ``MISS`` at most.
+
+    Bands are as long, and so as selective, as the signature allows.
+    """
+    for rows in range(PLACES, 0, -1):
+        differ = max(1 - similarity ** rows, 1e-300)
+        if differ < 1 and (bands := math.ceil(math.log(MISS) / math.log(differ))) * rows <= PLACES:
+            return bands, rows
+    raise ValueError(f"signatures of {PLACES} places can't find pairs of similarity {similarity}")
+
+
+def least_agreement(similarity: float, batch: int = BATCH, places: int = PLACES) -> list[int]:
     """For each batch end, the fewest equal places that keep a pair.
 
-    Places hold the last byte of a minimum, so unequal ones agree by chance
-    once in 256.  The prior over similarities is uniform.
+    Places hold one byte of a minimum, so unequal ones agree by chance once in
+    256.  The prior over similarities is uniform.
     """
     grid = np.linspace(0, 1, 4001)
     agree = np.clip(grid + (1 - grid) / 256, 1e-12, 1 - 1e-12)
     out = []
-    for seen in range(BATCH, BANDS * BAND_ROWS + 1, BATCH):
+    for end in range(batch, places + batch, batch):
+        seen = min(end, places)
         for equal in range(seen + 1):
             log = equal * np.log(agree) + (seen - equal) * np.log(1 - agree)
             weight = np.exp(log - log.max())
-            if weight[grid >= similarity].sum() >= miss * weight.sum():
+            if weight[grid >= similarity].sum() >= MISS * weight.sum():
                 out.append(equal)
                 break
     return out
 
 
-def _sign(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], size: int, shape: tuple[int, int]) -> Iterator[pa.RecordBatch]:
+    n_bands, rows = shape
     for batch in batches:
         texts = batch.column("text")
         for i, j in slices(texts):
@@ -77,12 +100,12 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             if len(full):
                 keys[0][full] = np.add.reduceat(spread, starts)
                 keys[1][full] = np.add.reduceat(mix(spread + np.uint64(1)), starts)
-            bands = np.zeros((len(full), BANDS), np.uint64)
-            for row in range(BAND_ROWS):
-                bands = mix(bands + minima[:, row::BAND_ROWS])
-            bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
+            bands = np.zeros((len(full), n_bands), np.uint64)
+            for row in range(rows):
+                bands = mix(bands + minima[:, row:n_bands * rows:rows])
+            bands = mix(bands + np.arange(n_bands, dtype=np.uint64))
             offsets = np.zeros(j - i + 1, np.int32)
-            offsets[1:] = np.cumsum(counts > 0) * BANDS
+            offsets[1:] = np.cumsum(counts > 0) * n_bands
             raw = minima.astype(np.uint8).tobytes()
             signatures = np.full(j - i, None, object)
             signatures[full] = [raw[k:k + len(_FACTORS)] for k in range(0, len(raw), len(_FACTORS))]
@@ -94,17 +117,58 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
                 names=["id", "n_shingles", "set_a", "set_b", "signature", "bands"])
 
 
+def _sign_long(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The longer signatures of texts with shingles.  Few texts at a time stay in the processor's cache."""
+    for batch in batches:
+        for i, j in slices(batch.column("text"), 64, 1 << 18):
+            found, bounds = shingle_sets(split_words(batch.column("text").slice(i, j - i)), size, j - i)
+            full = np.flatnonzero(np.diff(bounds))
+            if not len(full):
+                continue
+            spread, starts = mix(found).astype(np.uint32), bounds[:-1][full]
+            places = np.empty((len(full), LONG_PLACES), np.uint8)
+            for k, (factor, shift) in enumerate(zip(_LONG_FACTORS, _LONG_SHIFTS)):
+                places[:, k] = np.minimum.reduceat(spread * factor + shift, starts) >> np.uint32(8)
+            yield pa.record_batch([batch.column("id").slice(i, j - i).take(pa.array(full)),
+                                   pa.array([row.tobytes() for row in places], pa.binary())], names=["id", "long"])
+
+
+def _unrefuted(u: np.ndarray, v: np.ndarray, x: np.ndarray, y: np.ndarray, least: list[int], step: int) -> np.ndarray:
+    """Positions of the pairs ``u[x], v[y]`` that no batch of their signatures rules out."""
+    alive, equal = np.arange(len(x)), np.zeros(len(x), np.int64)
+    for look, needed in enumerate(least):
+        part = slice(look * step, (look + 1) * step)
+        equal[alive] += (u[x[alive], part] == v[y[alive], part]).sum(axis=1)
+        alive = alive[equal[alive] >= needed]
+    return alive
+
+
 def _plausible(batches: Iterator[pa.RecordBatch], least: list[int]) -> Iterator[pa.RecordBatch]:
     """Keep pairs that no batch of their signatures rules out."""
     for batch in batches:
         u, v = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
                 for c in ("sig_a", "sig_b"))
-        alive, equal = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-        for look, needed in enumerate(least):
-            part = slice(look * BATCH, (look + 1) * BATCH)
-            equal[alive] += (u[alive, part] == v[alive, part]).sum(axis=1)
-            alive = alive[equal[alive] >= needed]
-        yield batch.select(["a", "b"]).take(pa.array(alive))
+        rows = np.arange(batch.num_rows)
+        yield batch.select(["a", "b"]).take(pa.array(_unrefuted(u, v, rows, rows, least, BATCH)))
+
+
+def _crossing(batches: Iterator[pa.RecordBatch], least: list[int]) -> Iterator[pa.RecordBatch]:
+    """Pairs of different components, between the two blocks of each row, that may be similar."""
+    for batch in batches:
+        sides = []
+        for column in (batch.column("block_a"), batch.column("block_b")):
+            members = column.flatten()
+            signatures = np.frombuffer(b"".join(members.field("long").to_pylist()), np.uint8)
+            sides.append((np.append(0, np.cumsum(column.value_lengths().to_numpy())), members.field("id").to_numpy(),
+                          members.field("component").to_numpy(), signatures.reshape(-1, LONG_PLACES)))
+        (cuts_a, ids_a, own_a, u), (cuts_b, ids_b, own_b, v) = sides
+        found = []
+        for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:]):
+            x, y = np.nonzero(own_a[i:j, None] != own_b[None, k:m])
+            kept = _unrefuted(u[i:j], v[k:m], x, y, least, LONG_BATCH)
+            found.append(np.stack([ids_a[i:j][x[kept]], ids_b[k:m][y[kept]]]))
+        a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+        yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -124,11 +188,8 @@ def _similar(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iter
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
-def _verify(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links among candidate ``pairs``: signatures first, then whole texts."""
-    sides = [signed.select(F.col("id").alias(x), F.col("signature").alias(f"sig_{x}")) for x in "ab"]
-    likely = materialize(pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(
-        partial(_plausible, least=least_agreement(percent / 100)), "a long, b long"), "likely-pairs")
+def _confirmed(likely: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The links among ``likely`` pairs, by their whole texts."""
     needed = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     held = texts.join(needed, "id", "left_semi")
     sides = [held.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
@@ -136,6 +197,35 @@ def _verify(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int, pe
         partial(_similar, size=size, percent=percent), "a long, b long"), "document-links")
 
 
+def _likely_within_bands(shared: DataFrame, labels: DataFrame, texts: DataFrame, size: int,
+                         percent: int) -> DataFrame:
+    """Pairs of different components that share a band and may be similar.
+
+    A band's members outside its largest component are compared with all
+    members.  Both are dealt into blocks by a hash of their ids, so no task
+    holds a band, and a pair of blocks is one row.  Bands of two have been
+    compared already.
+    """
+    members = materialize(shared.where("size > 2").select("band", "id").join(labels, "id"), "band-members")
+    several = (members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
+               .where("n > main.n"))
+    outside = F.col("component") != F.col("main.component")
+    n_blocks = F.ceil(F.when(outside, F.col("n") - F.col("main.n")).otherwise(F.col("main.n")) / BLOCK)
+    members = members.join(several, "band").select(
+        "band", "id", "component", outside.alias("outside"), F.pmod(F.xxhash64("id"), n_blocks).alias("block"))
+    members = materialize(members, "open-bands")
+    signed = texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(
+        partial(_sign_long, size=size), "id long, long binary").dropDuplicates(["id"])
+    blocks = materialize(members.join(signed, "id").groupBy("band", "outside", "block").agg(
+        F.collect_list(F.struct("id", "component", "long")).alias("members")), "blocks")
+    a = blocks.where("outside").select("band", F.col("block").alias("x"), F.col("members").alias("block_a"))
+    b = blocks.select("band", "outside", F.col("block").alias("y"), F.col("members").alias("block_b"))
+    likely = a.join(b, "band").where("not outside or x <= y").select("block_a", "block_b").mapInArrow(
+        partial(_crossing, least=least_agreement(percent / 100, LONG_BATCH, LONG_PLACES)), "a long, b long")
+    return materialize(likely.distinct(), "likely-pairs")
+
+
 def near_documents(docs: DataFrame, size: int = 5, percent: int = 80,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, n_shingles, component, kept`` for every row of ``docs``.
@@ -152,7 +242,7 @@ def near_documents(docs: DataFrame, size: int = 5, percent: int = 80,
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = materialize(rows.mapInArrow(
-        partial(_sign, size=size),
+        partial(_sign, size=size, shape=band_shape(percent / 100)),
         "id long, n_shingles long, set_a long, set_b long, signature binary, bands array<long>"), "signatures")
     sets = ["set_a", "set_b"]
     found = signed.where("n_shingles > 0 and id is not null")
@@ -161,37 +251,28 @@ def near_documents(docs: DataFrame, size: int = 5, percent: int = 80,
     single = materialize(single.select("id", "signature", "bands"), "distinct-signatures")
 
     member = single.select("id", F.explode("bands").alias("band"))
-    heads = member.groupBy("band").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = materialize(member.join(heads.select("band", "head"), "band"), "shared-bands")
+    heads = member.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.array(*(
+        F.min(F.col("id").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)) for x in HEADS)).alias("heads")).where("size > 1")
+    shared = materialize(member.join(heads, "band"), "shared-bands")
     texts = rows.where("id is not null").join(single.select("id"), "id", "left_semi")
-    first = _verify(shared.where("id != head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct(),
-                    single, texts, size, percent)
-
-    links, open_bands = first, shared.select("band", "id")
-    for turn in range(ROUNDS + 1):
-        group = components(links)
-        members = open_bands.join(group, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        members = materialize(members, "band-members")
-        several = members.groupBy("band").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min(F.struct(F.xxhash64("band", "id", F.lit(turn)), "id", "component")).alias("pick")) \
-            .where("low < high").select("band", F.col("pick.id").alias("head"), F.col("pick.component").alias("main"))
-        members = materialize(members.join(several, "band"), "open-bands")
-        open_bands = members.select("band", "id")
-        if turn == ROUNDS or open_bands.isEmpty():
-            break
-        pairs = members.where("component != main").select(
-            F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct()
-        links = links.unionByName(_verify(pairs, single, texts, size, percent))
-    apart = members.where("component != main").select("band", F.col("id").alias("x"), F.col("component").alias("own"))
-    rest = members.select("band", F.col("id").alias("y"), "component", "main")
-    crossing = (apart.join(rest, "band")
-                .where("own != component and (component = main or x < y)")
-                .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-    links = links.unionByName(_verify(crossing, single, texts, size, percent))
-
-    found = nodes.join(components(links).withColumnRenamed("id", "node"), "node", "left").select(
-        *sets, F.coalesce("component", "node").alias("component"))
+    pairs = shared.select("id", F.explode("heads").alias("head")).where("id != head").select(
+        F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct()
+    sides = [single.select(F.col("id").alias(x), F.col("signature").alias(f"sig_{x}")) for x in "ab"]
+    likely = materialize(pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(
+        partial(_plausible, least=least_agreement(percent / 100)), "a long, b long"), "likely-pairs")
+    group = components(_confirmed(likely, texts, size, percent))
+    labels = materialize(single.select("id").join(group, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component")), "labels")
+
+    likely = _likely_within_bands(shared, labels, texts, size, percent)
+    ends = [labels.select(F.col("id").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab"]
+    joined = components(_confirmed(likely, texts, size, percent).join(ends[0], "a").join(ends[1], "b").select(
+        F.col("component_a").alias("a"), F.col("component_b").alias("b")))
+    labels = labels.join(joined.select(F.col("id").alias("component"), F.col("component").alias("whole")),
+                         "component", "left").select(
+        F.col("id").alias("node"), F.coalesce("whole", "component").alias("component"))
+
+    found = nodes.join(labels, "node").select(*sets, "component")
     return (signed.select("id", "n_shingles", *sets).join(found, sets, "left")
             .select("id", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id")).alias("component"))

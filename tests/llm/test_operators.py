@@ -286,3 +286,45 @@ def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch):
         own = np.split(ids, np.cumsum(counts)[:-1])
         assert [x.tolist() for x in own] == [
             encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in batch]
+
+
+@pytest.mark.parametrize("percent", [50, 60, 80])
+def test_near_documents_miss_no_link_of_a_large_crowd(spark, percent):
+    """Variants of one text that mostly lie just below the threshold, with links between a few of them."""
+    draw = random.Random(percent)
+    words = [f"v{i}" for i in range(300)]
+    changed = round(300 * (1 - (2 * percent / (100 + percent)) ** 0.5) * 1.15)
+    texts = []
+    for i in range(240):
+        own = list(words)
+        for at in draw.sample(range(300), changed):
+            own[at] = f"x{i}-{at}"
+        texts.append(own)
+        if i % 12 == 0:
+            texts.append(own[:-3] + ["end", "of", f"text{i}"])
+    draw.shuffle(texts)
+    sets = [set(t) for t in texts]
+    group = list(range(len(texts)))
+
+    def root(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        shared = len(sets[a] & sets[b])
+        if 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
+            low, high = sorted((root(a), root(b)))
+            group[high] = low
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.id: r.component for r in minhash.near_documents(rows, size=1, percent=percent).collect()}
+    assert 20 < len(set(got.values())) < len(texts)
+    assert got == {i: root(i) for i in range(len(texts))}
+
+
+def test_bands_find_pairs_at_every_threshold():
+    for similarity in (0.3, 0.5, 0.6, 0.8, 0.95, 1.0):
+        bands, rows = minhash.band_shape(similarity)
+        assert bands * rows <= minhash.PLACES and (1 - similarity ** rows) ** bands <= minhash.MISS
+    with pytest.raises(ValueError):
+        minhash.band_shape(0.01)
