@@ -32,23 +32,27 @@ def _star(edges: DataFrame, small: bool) -> DataFrame:
     return out.where("a != b").distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each larger end ``a`` has one edge only, so that ``b`` is the smallest id it reaches."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("larger"), F.lit(0).alias("smaller")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("larger"), F.lit(1).alias("smaller")))
+    ends = ends.groupBy("node").agg(F.sum("larger").alias("larger"), F.max("smaller").alias("smaller"))
+    return ends.where("larger > 0 and larger + smaller > 1").count() == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id, component`` for every id in ``links`` (columns ``a``, ``b``).
 
     ``component`` is the smallest id that links reach.  Alternating star steps
     turn each component into a star around that id, in a number of rounds that
-    grows with the logarithm of the longest chain.  Each round is written to
-    the shared folder.  Self-links and nulls are ignored; no links give no rows.
+    grows with the logarithm of the longest chain; links that are such stars
+    already take none.  Each round is written to the shared folder.  Self-links
+    and nulls are ignored; no links give no rows.
     """
     edges = materialize(links.where("a != b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = None
-    while True:
+    while not _are_stars(edges):
         edges = materialize(_star(_star(edges, small=False), small=True), "links")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == state or not now[0]:
-            break
-        state = now
     roots = edges.select(F.col("b").alias("id")).distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
         roots.select("id", F.col("id").alias("component")))
