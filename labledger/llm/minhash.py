@@ -10,11 +10,9 @@ Large groups of copies aren't expanded into pairs.  Equal shingle sets count
 as one document.  In each band the members are first compared with a few of
 them only, the same few wherever possible, which connects most groups.  Only
 members that this leaves in another component are compared with the rest of
-the band.  That takes much longer signatures, computed for these bands alone,
-and goes block by block: a block holds the signatures of some members, and
-only pairs that stay likely to be similar leave the comparison of two blocks.
-So no link between components is missed, and pairs are never listed to be
-compared.
+the band.  That goes block by block, on whole shingle sets: only the
+components that links join leave the comparison of two blocks.  So no link
+between components is missed, and pairs are never listed.
 """
 
 from __future__ import annotations
@@ -32,22 +30,22 @@ from labledger.llm.links import components
 from labledger.llm.words import HASH_BITS, mix, shingle_sets, slices, split_words
 from labledger.session import materialize
 
-#: Places of the signature that every document gets, and of the longer one for bands left open.
-PLACES, LONG_PLACES = 150, 1024
+#: Places of a document's signature.
+PLACES = 150
 #: Signature places compared between two looks at the posterior.
-BATCH, LONG_BATCH = 15, 128
+BATCH = 15
 #: Chance at which a pair above the threshold may be dropped, by the bands and at each look.
 MISS = 1e-5
 #: Each puts ids in another order (by exclusive or); the first of a band in each is compared with all its members.
 HEADS = (0, 0x5555555555555555, 0x2AAAAAAAAAAAAAAA)
-#: Mean number of members in a block; one takes a kilobyte.
-BLOCK = 64
+#: Mean number of shingles in a block, and what a member with fewer counts as.
+BLOCK, LEAST_LOAD = 1 << 17, 256
+#: Shingles whose holders are counted at once.
+WIDTH = 2048
 
 _random = np.random.default_rng(9)
 _FACTORS = _random.integers(0, 1 << 62, PLACES, np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _random.integers(0, 1 << 62, PLACES, np.uint64)
-_LONG_FACTORS = _random.integers(0, 1 << 31, LONG_PLACES, np.uint32) * np.uint32(2) + np.uint32(1)
-_LONG_SHIFTS = _random.integers(0, 1 << 32, LONG_PLACES, np.uint32)
 
 
 def band_shape(similarity: float) -> tuple[int, int]:
@@ -62,7 +60,7 @@ def band_shape(similarity: float) -> tuple[int, int]:
     raise ValueError(f"signatures of {PLACES} places can't find pairs of similarity {similarity}")
 
 
-def least_agreement(similarity: float, batch: int = BATCH, places: int = PLACES) -> list[int]:
+def least_agreement(similarity: float) -> list[int]:
     """For each batch end, the fewest equal places that keep a pair.
 
     Places hold one byte of a minimum, so unequal ones agree by chance once in
@@ -71,8 +69,7 @@ def least_agreement(similarity: float, batch: int = BATCH, places: int = PLACES)
     grid = np.linspace(0, 1, 4001)
     agree = np.clip(grid + (1 - grid) / 256, 1e-12, 1 - 1e-12)
     out = []
-    for end in range(batch, places + batch, batch):
-        seen = min(end, places)
+    for seen in range(BATCH, PLACES + 1, BATCH):
         for equal in range(seen + 1):
             log = equal * np.log(agree) + (seen - equal) * np.log(1 - agree)
             weight = np.exp(log - log.max())
@@ -117,58 +114,63 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int, shape: tuple[int, int])
                 names=["id", "n_shingles", "set_a", "set_b", "signature", "bands"])
 
 
-def _sign_long(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The longer signatures of texts with shingles.  Few texts at a time stay in the processor's cache."""
-    for batch in batches:
-        for i, j in slices(batch.column("text"), 64, 1 << 18):
-            found, bounds = shingle_sets(split_words(batch.column("text").slice(i, j - i)), size, j - i)
-            full = np.flatnonzero(np.diff(bounds))
-            if not len(full):
-                continue
-            spread, starts = mix(found).astype(np.uint32), bounds[:-1][full]
-            places = np.empty((len(full), LONG_PLACES), np.uint8)
-            for k, (factor, shift) in enumerate(zip(_LONG_FACTORS, _LONG_SHIFTS)):
-                places[:, k] = np.minimum.reduceat(spread * factor + shift, starts) >> np.uint32(8)
-            yield pa.record_batch([batch.column("id").slice(i, j - i).take(pa.array(full)),
-                                   pa.array([row.tobytes() for row in places], pa.binary())], names=["id", "long"])
-
-
-def _unrefuted(u: np.ndarray, v: np.ndarray, x: np.ndarray, y: np.ndarray, least: list[int], step: int) -> np.ndarray:
-    """Positions of the pairs ``u[x], v[y]`` that no batch of their signatures rules out."""
-    alive, equal = np.arange(len(x)), np.zeros(len(x), np.int64)
-    for look, needed in enumerate(least):
-        part = slice(look * step, (look + 1) * step)
-        equal[alive] += (u[x[alive], part] == v[y[alive], part]).sum(axis=1)
-        alive = alive[equal[alive] >= needed]
-    return alive
-
-
 def _plausible(batches: Iterator[pa.RecordBatch], least: list[int]) -> Iterator[pa.RecordBatch]:
     """Keep pairs that no batch of their signatures rules out."""
     for batch in batches:
         u, v = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
                 for c in ("sig_a", "sig_b"))
-        rows = np.arange(batch.num_rows)
-        yield batch.select(["a", "b"]).take(pa.array(_unrefuted(u, v, rows, rows, least, BATCH)))
+        alive, equal = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
+        for look, needed in enumerate(least):
+            part = slice(look * BATCH, (look + 1) * BATCH)
+            equal[alive] += (u[alive, part] == v[alive, part]).sum(axis=1)
+            alive = alive[equal[alive] >= needed]
+        yield batch.select(["a", "b"]).take(pa.array(alive))
 
 
-def _crossing(batches: Iterator[pa.RecordBatch], least: list[int]) -> Iterator[pa.RecordBatch]:
-    """Pairs of different components, between the two blocks of each row, that may be similar."""
+def _shingled(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The whole shingle set of each text, as packed hashes."""
     for batch in batches:
-        sides = []
-        for column in (batch.column("block_a"), batch.column("block_b")):
-            members = column.flatten()
-            signatures = np.frombuffer(b"".join(members.field("long").to_pylist()), np.uint8)
-            sides.append((np.append(0, np.cumsum(column.value_lengths().to_numpy())), members.field("id").to_numpy(),
-                          members.field("component").to_numpy(), signatures.reshape(-1, LONG_PLACES)))
-        (cuts_a, ids_a, own_a, u), (cuts_b, ids_b, own_b, v) = sides
-        found = []
-        for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:]):
-            x, y = np.nonzero(own_a[i:j, None] != own_b[None, k:m])
-            kept = _unrefuted(u[i:j], v[k:m], x, y, least, LONG_BATCH)
-            found.append(np.stack([ids_a[i:j][x[kept]], ids_b[k:m][y[kept]]]))
-        a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-        yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+        for i, j in slices(batch.column("text")):
+            found, bounds = shingle_sets(split_words(batch.column("text").slice(i, j - i)), size, j - i)
+            ends = pa.py_buffer((bounds * found.itemsize).astype(np.int32))
+            packed = pa.Array.from_buffers(pa.binary(), j - i, [None, ends, pa.py_buffer(found)])
+            yield pa.record_batch([batch.column("id").slice(i, j - i), packed], names=["id", "shingles"])
+
+
+def _shared_shingles(sets: list[bytes], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each set marked ``left`` shares with each marked ``right``."""
+    found = np.frombuffer(b"".join(sets), np.uint64)
+    order = np.argsort(found)
+    holder = np.repeat(np.arange(len(sets)), [len(x) // found.itemsize for x in sets])[order]
+    found = found[order]
+    place = np.cumsum(np.append(False, found[1:] != found[:-1]))
+    several = np.bincount(place) > 1
+    holder, place = holder[several[place]], (np.cumsum(several) - 1)[place[several[place]]]
+    shared = np.zeros((left.sum(), right.sum()))
+    for start in range(0, several.sum(), WIDTH):
+        i, j = np.searchsorted(place, [start, start + WIDTH])
+        holds = np.zeros((len(sets), WIDTH), np.float32)
+        holds[holder[i:j], place[i:j] - start] = 1
+        shared += holds[left] @ holds[right].T
+    return shared
+
+
+def _joined(cell: pa.Table, percent: int) -> pa.Table:
+    """Components that links between the ``left`` and ``right`` members join, a row for each member at most."""
+    left, right, component = (cell.column(c).to_numpy() for c in ("left", "right", "component"))
+    sets = cell.column("shingles").to_pylist()
+    sizes = np.array([len(x) // 8 for x in sets])
+    shared = _shared_shingles(sets, left, right)
+    linked = 100 * shared >= percent * (sizes[left][:, None] + sizes[right] - shared)
+    lowest, before, none = component.copy(), None, np.iinfo(np.int64).max
+    while before is None or (lowest != before).any():
+        before = lowest.copy()
+        reached = np.where(linked, lowest[right], none).min(axis=1, initial=none)
+        lowest[left] = np.minimum(lowest[left], reached)
+        reached = np.where(linked, lowest[left][:, None], none).min(axis=0, initial=none)
+        lowest[right] = np.minimum(lowest[right], reached)
+    a, b = np.unique(np.stack([component, lowest])[:, component != lowest], axis=1)
+    return pa.table({"a": a, "b": b})
 
 
 def _similar(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -197,33 +199,39 @@ def _confirmed(likely: DataFrame, texts: DataFrame, size: int, percent: int) ->
         partial(_similar, size=size, percent=percent), "a long, b long"), "document-links")
 
 
-def _likely_within_bands(shared: DataFrame, labels: DataFrame, texts: DataFrame, size: int,
+def _joined_within_bands(shared: DataFrame, labels: DataFrame, texts: DataFrame, size: int,
                          percent: int) -> DataFrame:
-    """Pairs of different components that share a band and may be similar.
+    """Pairs of components that links between members of a band join.
 
     A band's members outside its largest component are compared with all
-    members.  Both are dealt into blocks by a hash of their ids, so no task
-    holds a band, and a pair of blocks is one row.  Bands of two have been
-    compared already.
+    members.  Both are dealt into blocks by a hash of their ids, those outside
+    first, and each two blocks to be compared are a group of their own, so no
+    task holds a band.  Outside members of one block are compared along with
+    the first block of the largest component.  Bands of two have been compared
+    already.
     """
     members = materialize(shared.where("size > 2").select("band", "id").join(labels, "id"), "band-members")
-    several = (members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-               .groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
-               .where("n > main.n"))
-    outside = F.col("component") != F.col("main.component")
-    n_blocks = F.ceil(F.when(outside, F.col("n") - F.col("main.n")).otherwise(F.col("main.n")) / BLOCK)
-    members = members.join(several, "band").select(
-        "band", "id", "component", outside.alias("outside"), F.pmod(F.xxhash64("id"), n_blocks).alias("block"))
-    members = materialize(members, "open-bands")
-    signed = texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(
-        partial(_sign_long, size=size), "id long, long binary").dropDuplicates(["id"])
-    blocks = materialize(members.join(signed, "id").groupBy("band", "outside", "block").agg(
-        F.collect_list(F.struct("id", "component", "long")).alias("members")), "blocks")
-    a = blocks.where("outside").select("band", F.col("block").alias("x"), F.col("members").alias("block_a"))
-    b = blocks.select("band", "outside", F.col("block").alias("y"), F.col("members").alias("block_b"))
-    likely = a.join(b, "band").where("not outside or x <= y").select("block_a", "block_b").mapInArrow(
-        partial(_crossing, least=least_agreement(percent / 100, LONG_BATCH, LONG_PLACES)), "a long, b long")
-    return materialize(likely.distinct(), "likely-pairs")
+    several = (members.groupBy("band", "component").agg(F.sum(F.greatest("n_shingles", F.lit(LEAST_LOAD))).alias("load"))
+               .groupBy("band").agg(F.max(F.struct("load", "component")).alias("main"), F.sum("load").alias("load"))
+               .where("load > main.load")
+               .select("band", F.col("main.component").alias("main"),
+                       F.ceil((F.col("load") - F.col("main.load")) / BLOCK).alias("n_outside"),
+                       F.ceil(F.col("main.load") / BLOCK).alias("n_main")))
+    outside, dealt = F.col("component") != F.col("main"), F.xxhash64("id")
+    last = F.col("n_outside") - 1 + F.when(outside, F.col("n_main")).otherwise(0)
+    cells = members.join(several, "band").select(
+        "band", "id", "component", "n_outside",
+        F.when(outside, F.pmod(dealt, "n_outside")).otherwise(
+            F.col("n_outside") + F.pmod(dealt, "n_main")).alias("block"),
+        F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other")).where("block != other")
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    cells = materialize(cells.select(
+        "band", "id", "component", low.alias("low"), high.alias("high"), (F.col("block") == low).alias("left"),
+        ((F.col("block") == high) | (high == F.col("n_outside"))).alias("right")), "open-bands")
+    sets = texts.join(cells.select("id").distinct(), "id", "left_semi").mapInArrow(
+        partial(_shingled, size=size), "id long, shingles binary").dropDuplicates(["id"])
+    return cells.join(sets, "id").drop("id").groupBy("band", "low", "high").applyInArrow(
+        lambda cell: _joined(cell, percent), "a long, b long")
 
 
 def near_documents(docs: DataFrame, size: int = 5, percent: int = 80,
@@ -248,7 +256,7 @@ def near_documents(docs: DataFrame, size: int = 5, percent: int = 80,
     found = signed.where("n_shingles > 0 and id is not null")
     nodes = found.groupBy(sets).agg(F.min("id").alias("node"))
     single = found.join(nodes, sets).where("id = node").dropDuplicates(["id"])
-    single = materialize(single.select("id", "signature", "bands"), "distinct-signatures")
+    single = materialize(single.select("id", "n_shingles", "signature", "bands"), "distinct-signatures")
 
     member = single.select("id", F.explode("bands").alias("band"))
     heads = member.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.array(*(
@@ -261,13 +269,10 @@ def near_documents(docs: DataFrame, size: int = 5, percent: int = 80,
     likely = materialize(pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(
         partial(_plausible, least=least_agreement(percent / 100)), "a long, b long"), "likely-pairs")
     group = components(_confirmed(likely, texts, size, percent))
-    labels = materialize(single.select("id").join(group, "id", "left").select(
-        "id", F.coalesce("component", "id").alias("component")), "labels")
+    labels = materialize(single.select("id", "n_shingles").join(group, "id", "left").select(
+        "id", "n_shingles", F.coalesce("component", "id").alias("component")), "labels")
 
-    likely = _likely_within_bands(shared, labels, texts, size, percent)
-    ends = [labels.select(F.col("id").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab"]
-    joined = components(_confirmed(likely, texts, size, percent).join(ends[0], "a").join(ends[1], "b").select(
-        F.col("component_a").alias("a"), F.col("component_b").alias("b")))
+    joined = components(_joined_within_bands(shared, labels, texts, size, percent))
     labels = labels.join(joined.select(F.col("id").alias("component"), F.col("component").alias("whole")),
                          "component", "left").select(
         F.col("id").alias("node"), F.coalesce("whole", "component").alias("component"))

@@ -322,6 +322,18 @@ def test_near_documents_miss_no_link_of_a_large_crowd(spark, percent):
     assert got == {i: root(i) for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("own_words, joined", [(1, 39), (30, 0)])
+def test_a_crowd_compared_within_a_band_gives_no_more_rows_than_members(own_words, joined):
+    """All 780 pairs of these sets are links, or none is though all are close."""
+    common = np.arange(200, dtype=np.uint64)
+    sets = [np.append(common, np.arange(own_words, dtype=np.uint64) + np.uint64(1000 * i)).tobytes()
+            for i in range(1, 41)]
+    cell = pa.table({"left": [i < 20 for i in range(40)], "right": [True] * 40, "component": range(100, 140),
+                     "shingles": pa.array(sets, pa.binary())})
+    got = minhash._joined(cell, 80).to_pydict()
+    assert len(got["a"]) == joined and set(got["b"]) <= {100}
+
+
 def test_bands_find_pairs_at_every_threshold():
     for similarity in (0.3, 0.5, 0.6, 0.8, 0.95, 1.0):
         bands, rows = minhash.band_shape(similarity)
