@@ -8,6 +8,7 @@ run and a dirty run have the same shape.  Rules come from
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -132,33 +133,36 @@ def quarantine_tables(t: Tables) -> Quarantine:
     quarantined copies always add up to the stored rows.  Distinct rows sharing
     a key are all quarantined, since none can be preferred.  Parents are
     split before their children, and a reference must lead to a clean parent,
-    so the clean tables hold no orphans.  Missing values are found on distinct
-    values first, so the join back meets a small side.  Each table is assessed
-    once and written, then split.
+    so the clean tables hold no orphans.  Distinct rows are written once, and
+    so are the few missing values and shared keys found in them.  Their sizes
+    are then known, so small ones are sent to the rows, not rows to them.  Each
+    table is assessed once and written, then split.
     """
     clean: dict[str, DataFrame] = {}
     bad_parts = []
     for name in parents_first():
         cols = SCHEMAS[name].names
-        rows = t[name].groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-        flags = []
+        rows = materialize(t[name].groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")), "distinct-rows")
+        broken = []
         for child, col, parent, key in FOREIGN_KEYS:
             if child != name:
                 continue
-            values = t[child].where(F.col(col).isNotNull()).select(col).distinct()
-            missing = (values.join(clean[parent].select(F.col(key).alias(col)), col, "left_anti")
-                       .withColumn(f"_orphan_{col}", F.lit(True)))
-            rows = rows.join(missing, col, "left")
-            flags.append((f"orphan:{col}", F.col(f"_orphan_{col}")))
+            values = rows.where(F.col(col).isNotNull()).select(col).distinct()
+            missing = values.join(clean[parent].select(F.col(key).alias(col)), col, "left_anti")
+            broken.append((f"orphan:{col}", [col], missing))
         for table, keys in KEYS:
             if table != name or keys == cols:
                 continue
-            flag = "_dup_" + "_".join(keys)
             shared = (rows.where(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys)))
                       .groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-                      .where("_n > 1").select(*keys, F.lit(True).alias(flag)))
-            rows = rows.join(shared, keys, "left")
-            flags.append((f"duplicate_key:{','.join(keys)}", F.col(flag)))
+                      .where("_n > 1").select(*keys))
+            broken.append((f"duplicate_key:{','.join(keys)}", keys, shared))
+        with ThreadPoolExecutor(max_workers=len(broken) or 1) as pool:
+            found = list(pool.map(lambda rule: materialize(rule[2], "broken-values"), broken))
+        flags = []
+        for i, ((rule, on, _), values) in enumerate(zip(broken, found)):
+            rows = rows.join(values.withColumn(f"_broken_{i}", F.lit(True)), on, "left")
+            flags.append((rule, F.col(f"_broken_{i}")))
         failures = quality.row_failures(row_checks(name) + flags)
         assessed = materialize(rows.select(*cols, "_copies", failures.alias("_rules")), "assessed")
         clean[name] = assessed.where(F.size("_rules") == 0).select(*cols)

@@ -10,7 +10,7 @@ from labledger.plans import checks
 from labledger.schemas import COMPLIANCE_TABLES, SCHEMAS
 from labledger.sources.store import Store
 from labledger.sources.tables import load_tables
-from labledger.session import new_run_dir
+from labledger.session import materialize, new_run_dir
 from tests.conftest import sf_dir
 
 
@@ -113,3 +113,17 @@ def test_quarantine_keeps_every_row_and_clean_tables_pass(spark):
                    checks.date_order_violations, checks.duplicate_key_violations,
                    checks.length_bound_violations, checks.orphan_reference_violations):
         assert report(clean).where("violations > 0").count() == 0, report.__name__
+
+
+def test_assessing_a_table_moves_no_whole_rows(spark, monkeypatch):
+    """Rows meet the few values that break a rule where they are."""
+    plans = {}
+
+    def written(df, purpose):
+        plans.setdefault(purpose, []).append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, purpose)
+
+    monkeypatch.setattr(checks, "materialize", written)
+    checks.quarantine_tables(load_tables(spark, sf_dir("sf0.001")))
+    assert len(plans["assessed"]) == len(COMPLIANCE_TABLES)
+    assert not any("Exchange hashpartitioning" in plan for plan in plans["assessed"])
