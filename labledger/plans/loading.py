@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from labledger.operators.changes import row_checks
@@ -43,41 +43,56 @@ def load_constrained(t: Tables) -> Loaded:
     has its key or unique name (``repeated``).  Of rows with one key the lowest
     is loaded, of equal names that with the lowest id.  Copies of a row are
     counted, not kept apart, so a row that repeats very often is one row here.
+
+    Each table is checked once and written with what comes of its rows, apart by
+    outcome.  Only rows whose key is stored more than once need comparing, and
+    they alone are read again for it.  Rows are counted while they are written.
     """
     loaded, refused, summary = {}, [], []
     for name in parents_first():
         columns = SCHEMAS[name].names
+        unique = [keys for table, keys in KEYS if table == name]
         rows = t[name].groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
         broken = F.array_compact(F.array(*[F.when(bad, rule) for rule, bad in row_checks(name)]))
         lost = []
         for child, column, parent, key in FOREIGN_KEYS:
             if child == name:
-                held = loaded[parent].select(F.col(key).alias(column)).distinct().withColumn(f"_has_{column}", F.lit(True))
+                held = loaded[parent].select(F.col(key).alias(column), F.lit(True).alias(f"_has_{column}"))
                 rows = rows.join(held, column, "left")
                 lost.append(F.when(F.col(column).isNotNull() & F.col(f"_has_{column}").isNull(), f"orphan:{column}"))
         orphan = F.array_compact(F.array(*lost)) if lost else F.array().cast("array<string>")
-        checked = materialize(rows.select(F.struct(*columns).alias("row"), "copies", broken.alias("broken"),
-                                          orphan.alias("orphan")), "checked-rows")
-        chosen = checked.where((F.size("broken") == 0) & (F.size("orphan") == 0)).select("row.*")
-        for table, keys in KEYS:
-            if table == name:
-                chosen = _keep_one(chosen, keys, columns).select("row.*")
-        loaded[name] = materialize(chosen, "loaded-rows")
+        for i, keys in enumerate(unique):
+            shared = materialize(t[name].groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+                                 .select(*keys), "shared-keys")
+            rows = rows.join(shared.withColumn(f"_shared_{i}", F.lit(True)), keys, "left")
+        is_shared = F.coalesce(*[F.col(f"_shared_{i}") for i in range(len(unique))], F.lit(False))
+        outcome = (F.when(F.size("broken") > 0, "broke_rule").when(F.size("orphan") > 0, "lost_parent")
+                   .when(F.col("shared"), "shared").otherwise("loaded"))
+        seen = Observation()
+        checked = materialize(
+            rows.select(F.struct(*columns).alias("row"), "copies", broken.alias("broken"), orphan.alias("orphan"),
+                        is_shared.alias("shared")).withColumn("outcome", outcome).drop("shared")
+            .observe(seen, F.sum("copies").alias("source_rows"),
+                     *[F.sum(F.when(F.col("outcome") == o, F.col("copies"))).alias(o) for o in OUTCOMES[:3]]),
+            "checked-rows", by=["outcome"])
+        rivals = checked.where("outcome = 'shared'")
+        chosen = rivals.select("row.*")
+        for keys in unique:
+            chosen = _keep_one(chosen, keys, columns).select("row.*")
+        chosen = materialize(chosen, "chosen-rows")
+        loaded[name] = checked.where("outcome = 'loaded'").select("row.*").unionByName(chosen)
         # What is loaded has a key without nulls that no other loaded row has.
-        key = next(keys for table, keys in KEYS if table == name)
-        match = loaded[name].select(F.struct(*columns).alias("chosen"), *[F.col(c).alias(f"_{c}") for c in key])
-        same = reduce(lambda a, b: a & b, [F.col("row")[c] == F.col(f"_{c}") for c in key])
-        found = checked.join(match, same & F.col("row").eqNullSafe(F.col("chosen")), "left")
-        taken = F.when((F.size("broken") == 0) & (F.size("orphan") == 0) & F.col("chosen").isNotNull(), 1).otherwise(0)
-        reason = F.when(F.size("broken") > 0, "broke_rule").when(F.size("orphan") > 0, "lost_parent").otherwise("repeated")
-        rest = found.withColumns({"copies": F.col("copies") - taken, "reason": reason}).where("copies > 0").select(
-            F.lit(name).alias("table_name"), "reason", F.concat("broken", "orphan").alias("rules"), "copies",
-            F.to_json("row").alias("row"))
-        refused.append(materialize(rest, "refused-rows"))
-        counts = refused[-1].select("reason", "copies").unionByName(
-            loaded[name].select(F.lit("loaded").alias("reason"), F.lit(1).cast("long").alias("copies")))
-        summary.append(counts.groupBy().agg(*[
-            F.coalesce(F.sum(F.when(F.col("reason") == o, F.col("copies"))), F.lit(0)).alias(o) for o in OUTCOMES])
-            .select(F.lit(name).alias("table_name"), reduce(lambda a, b: a + b, map(F.col, OUTCOMES)).alias("source_rows"),
-                    *OUTCOMES))
+        match = chosen.select(F.struct(*columns).alias("chosen"), *[F.col(c).alias(f"_{c}") for c in unique[0]])
+        same = reduce(lambda a, b: a & b, [F.col("row")[c] == F.col(f"_{c}") for c in unique[0]])
+        repeated = rivals.join(match, same & F.col("row").eqNullSafe(F.col("chosen")), "left").withColumns({
+            "copies": F.col("copies") - F.when(F.col("chosen").isNotNull(), 1).otherwise(0),
+            "outcome": F.lit("repeated")}).where("copies > 0")
+        refused += [part.select(F.lit(name).alias("table_name"), F.col("outcome").alias("reason"),
+                                F.concat("broken", "orphan").alias("rules"), "copies", F.to_json("row").alias("row"))
+                    for part in (checked.where(F.col("outcome").isin("broke_rule", "lost_parent")), repeated)]
+        n = {count: F.lit(rows or 0).cast("long") for count, rows in seen.get.items()}
+        summary.append(chosen.groupBy().agg((n["loaded"] + F.count(F.lit(1))).alias("loaded")).select(
+            F.lit(name).alias("table_name"), n["source_rows"].alias("source_rows"), "loaded",
+            n["broke_rule"].alias("broke_rule"), n["lost_parent"].alias("lost_parent"),
+            (n["source_rows"] - F.col("loaded") - n["broke_rule"] - n["lost_parent"]).alias("repeated")))
     return Loaded(loaded, reduce(DataFrame.unionByName, refused), reduce(DataFrame.unionByName, summary))

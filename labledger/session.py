@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -69,14 +70,17 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, purpose: str = "materialized"):
+def materialize(df, purpose: str = "materialized", by: Sequence[str] = ()):
     """Write ``df`` as Parquet under the shared root and read it back.
 
+    Rows are kept apart by the values of the columns ``by``, so that a filter
+    on these reads only the rows it wants.
+
     This cuts the lineage in one job (a checkpoint computes the plan twice
     unless it is cached first), and the written table survives the loss of
     any executor, which cached or locally checkpointed blocks do not.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
