incident_materials: leave out days without use before the running sum

Symptom: every day with an incident was paired with every material that the laboratory's owner ever used, and all pairs were shuffled and sorted for a running sum that dropped most of them.
Evidence: on ten times the sf0.1 tables the profiler counted 5,405,547 rows and 75 MB sent to the window, of which 934,475 rows were of use; 150 MB shuffled in all, 398 JVM CPU seconds a GB.
Fix: the first and last use of each material is known from the changes, so days outside are dropped in the join. Incidents without a day are dropped first, which lets Spark read and shuffle the incidents once instead of twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 376 -> 283 s, shuffle 1.41 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.10 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 1192 -> 965 s, shuffle 10.21 -> 7.45 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.59 GB, longest task 28 -> 8 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 374 -> 274 s, shuffle 1.09 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.10 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 336 -> 138 MB.

@@ -168,7 +168,8 @@ def incident_materials(t: Tables) -> DataFrame:
     How many experiments of an owner use a material changes only where one
     starts or has ended.  These changes and the days of incidents are put in
     order per owner and material, and a running sum tells the number on each
-    day, so incidents never meet single experiments.
+    day, so incidents never meet single experiments.  Days before a material's
+    first use or after its last are left out before that.
     """
     started = t["experiment"].where(
         F.col("experimentstatus").isin("in-progress", "on-hold", "closed") & F.col("experimentstartdate").isNotNull()
@@ -183,8 +184,12 @@ def incident_materials(t: Tables) -> DataFrame:
     owners = t["laboratory"].select("laboratoryid", F.col("managingentityid").alias("entityid")).distinct()
     incidents = t["incident"].select(
         "incidentid", "laboratoryid", "incidenttype",
-        F.coalesce("incidentoccurreddate", "incidentreporteddate").alias("day")).distinct().join(owners, "laboratoryid")
-    asked = incidents.select("entityid", "day").distinct().join(changes.select("entityid", "agentid").distinct(), "entityid")
+        F.coalesce("incidentoccurreddate", "incidentreporteddate").alias("day")).where("day is not null").distinct().join(
+            owners, "laboratoryid")
+    spans = changes.groupBy("entityid", "agentid").agg(
+        F.min("day").alias("first"), F.max("day").alias("last"), F.sum("change").alias("unended"))
+    asked = (incidents.select("entityid", "day").distinct().join(spans, "entityid")
+             .where("day >= first and (day < last or unended > 0)").select("entityid", "day", "agentid"))
     so_far = Window.partitionBy("entityid", "agentid").orderBy(F.unix_date("day")).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     running = (changes.withColumn("asked", F.lit(False))

@@ -8,7 +8,7 @@ from labledger.schemas import SCHEMAS
 
 def tables(spark, **rows):
     return {name: spark.createDataFrame(rows.get(name, []), SCHEMAS[name])
-            for name in ("laboratory", "laboratoryinspection", "incident")}
+            for name in {"laboratory", "laboratoryinspection", "incident", *rows}}
 
 
 def inspection(lab, day, outcome="successful", kind="routine"):
@@ -58,3 +58,34 @@ def test_followups_of_a_busy_laboratory(spark):
         date = next((d for d in days if d >= day + dt.timedelta(days=i)), None)
         assert got[i] == ((date, (date - day).days - i, ["failed", "successful"]) if date else (None, None, []))
     assert [got[i] for i in (900, 901, 902)] == [(day, 0, []), (None, None, []), (None, None, [])]
+
+
+def rows_shuffled_for_window(df):
+    """Rows that the plan of a collected query without adaptive execution sent to its window."""
+    def below(node, name):
+        if node.nodeName() == name:
+            return node
+        children = node.children()
+        return next(filter(None, (below(children.apply(i), name) for i in range(children.size()))), None)
+
+    window = below(df._jdf.queryExecution().executedPlan(), "Window")
+    return below(window, "Exchange").metrics().apply("shuffleRecordsWritten").value()
+
+
+def test_materials_are_sought_only_on_days_between_their_first_and_last_use(spark):
+    """One material is used from January 10 to 12 and one since February 1; incidents happen daily, one on no known day."""
+    first = dt.date(2020, 1, 1)
+    days = [first + dt.timedelta(i) for i in range(41)]
+    happened = [(i, 1, day, None, None, "spill", *[None] * 5) for i, day in enumerate([*days, None])]
+    experiments = [(1, 5, "closed", days[9], days[11]), (2, 5, "on-hold", days[31], None), (3, None, "closed", days[0], None)]
+    t = tables(spark, laboratory=[(1, 1, 5, None), (2, 1, None, None)], incident=happened + happened[:12], experiment=experiments + experiments[:1],
+               experiment_bioagent=[(1, 7, None, None), (1, 7, None, "kg"), (2, 8, None, None), (3, 8, None, None)], bioagent=[(7, "A", None, "other")])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = trends.incident_materials(t)
+        got = sorted((r.incidentid, r.agentid, r.agentname, r.experiments) for r in found.collect())
+        shuffled = rows_shuffled_for_window(found)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert got == [(i, 7, "A", 1) for i in (9, 10, 11)] + [(i, 8, None, 1) for i in range(31, 41)]
+    assert shuffled <= len(got) + 4  # and the days on which the number of experiments changes
